@@ -226,3 +226,69 @@ def win_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.win_factor_summary(winner_loser_deltas(spark, data_dir))
 
 
+
+
+# --- jobs that write ------------------------------------------------------------
+
+def _store(spark: SparkSession, data_dir: str, job: str):
+    from matchlens.sources.history_store import HistoryStore
+    from matchlens.sources.workspace import job_folder
+    return HistoryStore(spark, job_folder(spark, job), base_dir=data_dir)
+
+
+def match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all landed responses into the histories of ``data_dir`` (appended in a
+    new run folder; the given tables stay as they are) and return the appended rows."""
+    from matchlens.plans.ingest import ingest
+    return ingest(_store(spark, data_dir, "ingest"), T.responses(spark, data_dir))
+
+
+def hourly_ingest_run(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """One scheduled run; by default the latest run present in the responses."""
+    from matchlens.plans.ingest import hourly_run
+    responses = T.responses(spark, data_dir)
+    if batch_id is None:
+        batch_id = responses.agg({"batch_id": "max"}).first()[0]
+    return hourly_run(_store(spark, data_dir, "hourly-run"), T.match_index(spark, data_dir), responses, batch_id)
+
+
+def participant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchlens.plans.upsert import ParticipantTable
+    from matchlens.sources.workspace import job_folder
+    table = ParticipantTable(spark, job_folder(spark, "participants"))
+    return table.merge(PP.ingest_rows(T.responses(spark, data_dir)))
+
+
+def match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchlens.plans.refresh import refresh
+    from matchlens.sources.workspace import job_folder
+    return refresh(spark, T.histories(spark, data_dir), job_folder(spark, "refresh"))
+
+
+def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every landed response, then refresh the marts over the grown history."""
+    from matchlens.plans.ingest import ingest
+    from matchlens.plans.refresh import refresh
+    from matchlens.sources.workspace import job_folder
+    store = _store(spark, data_dir, "cycle")
+    ingest(store, T.responses(spark, data_dir))
+    return refresh(spark, store.read_all(), job_folder(spark, "cycle-refresh"))
+
+
+def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchlens.plans.bootstrap import bootstrap
+    return bootstrap(spark, data_dir)
+
+
+def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four histories as headed CSV under a new folder; report lines and headers."""
+    from matchlens.sources import history_csv as C
+    from matchlens.sources.workspace import job_folder
+    out = job_folder(spark, "csv")
+    rows = []
+    for name, df in T.histories(spark, data_dir).items():
+        path = f"{out}/{name}"
+        C.write_history_csv(df, path)
+        back = spark.read.options(**C.CSV_READ_OPTIONS).csv(path)
+        rows.append((name, back.count(), C.header_line(spark, path)))
+    return spark.createDataFrame(rows, "name string, data_lines bigint, header string")
