@@ -16,8 +16,8 @@ from matchlens.functions import payload as P
 from matchlens.functions.values import payload_long, utc_floor
 
 
-def response_facts(responses: DataFrame, with_body: bool = False) -> DataFrame:
-    """One row per response_id: keys, times, outcome and element counts."""
+def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
+    """Per landed row (copies not yet collapsed): keys, times, outcome and element counts."""
     extra = ["fetched_at", "landed_at", "status"]
     dec = P.decode(responses.select("response_id", "batch_id", "fetch_pos", "matchId", *extra, "body"))
     el = F.col("elements")
@@ -29,7 +29,12 @@ def response_facts(responses: DataFrame, with_body: bool = False) -> DataFrame:
         F.when(F.col("outcome") == P.GOOD, n_excl).otherwise(0).cast("bigint").alias("dropped_end_type_4"),
         *(["body"] if with_body else []),
     )
-    return facts.dropDuplicates(["response_id"])
+    return facts
+
+
+def response_facts(responses: DataFrame, with_body: bool = False) -> DataFrame:
+    """One row per response_id: keys, times, outcome and element counts."""
+    return fact_rows(responses, with_body).dropDuplicates(["response_id"])
 
 
 def quality_report(facts: DataFrame) -> DataFrame:
