@@ -292,3 +292,17 @@ def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         back = spark.read.options(**C.CSV_READ_OPTIONS).csv(path)
         rows.append((name, back.count(), C.header_line(spark, path)))
     return spark.createDataFrame(rows, "name string, data_lines bigint, header string")
+
+
+# --- learned views ----------------------------------------------------------------
+
+def win_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchlens.operators.learn import win_factor_model as fit_and_score
+    return fit_and_score(dedupe_participants(spark, data_dir))
+
+
+def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play styles of every history line (participant), from the typed wide history."""
+    from matchlens.operators.learn import STYLE_FIELDS
+    from matchlens.operators.learn import playstyle_clusters as cluster
+    return cluster(H.wide(T.histories(spark, data_dir), STYLE_FIELDS))
