@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlens import schema as S
 from matchlens.functions.values import checked_text, typed_field
+from matchlens.operators import sql_common as Q
 from matchlens.operators.positions import with_positions
 
 
@@ -111,3 +112,39 @@ def alignment_check(hists: dict[str, DataFrame]) -> DataFrame:
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Whole-row duplicate removal over every column of a raw table, id included."""
     return raw.distinct()
+
+
+# Reference statements (DuckDB over the landed tables), compared with the jobs in tests.
+
+def _raw_load_sql(table: str) -> str:
+    fields = ", ".join(S.SECTIONS[S.HISTORY_TABLES[table]])
+    return (f"WITH {Q.TYPED_HISTORY_CTES}\n"
+            f"SELECT CAST(row_number() OVER (ORDER BY line) AS BIGINT) AS id, matchId, {fields} FROM t_{table}")
+
+
+RAW_MATCH_DETAIL_LOAD_SQL = _raw_load_sql("hist_match_detail")
+RAW_SHOOT_LOAD_SQL = _raw_load_sql("hist_shoot")
+RAW_PASS_LOAD_SQL = _raw_load_sql("hist_pass")
+RAW_DEFENCE_LOAD_SQL = _raw_load_sql("hist_defence")
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT * FROM ({RAW_MATCH_DETAIL_LOAD_SQL})"
+ROW_IDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS name, line, CAST(row_number() OVER (ORDER BY line) AS BIGINT) AS id FROM {t}"
+    for t in S.HISTORY_TABLES)
+HISTORY_IMPORT_SQL = f"WITH {Q.TYPED_HISTORY_CTES},\n{Q.WIDE_HISTORY_CTE}\nSELECT * FROM wide"
+OUTCOME_JOIN_SQL = (
+    f"WITH {Q.TYPED_HISTORY_CTES}\n"
+    "SELECT f.line, f.matchId, f.blockTry, f.blockSuccess, f.tackleTry, f.tackleSuccess, d.matchResult\n"
+    "FROM t_hist_defence f LEFT JOIN t_hist_match_detail d ON d.line = f.line")
+HISTORY_ALIGNMENT_CHECK_SQL = """WITH u AS (
+  SELECT line, matchId, 'd' AS t FROM hist_match_detail UNION ALL
+  SELECT line, matchId, 's' FROM hist_shoot UNION ALL
+  SELECT line, matchId, 'p' FROM hist_pass UNION ALL
+  SELECT line, matchId, 'f' FROM hist_defence),
+g AS (
+  SELECT line, bool_or(t = 'd') AS has_detail, bool_or(t = 's') AS has_shoot, bool_or(t = 'p') AS has_pass,
+         bool_or(t = 'f') AS has_defence, CAST(count(DISTINCT matchId) AS BIGINT) AS match_ids,
+         bool_or(matchId IS NULL) AS any_null
+  FROM u GROUP BY line)
+SELECT line, has_detail, has_shoot, has_pass, has_defence, match_ids FROM g
+WHERE NOT (has_detail AND has_shoot AND has_pass AND has_defence AND match_ids <= 1
+           AND NOT (any_null AND match_ids >= 1))"""

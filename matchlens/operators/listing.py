@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.values import utc_floor
+from matchlens.operators import sql_common as Q
 
 RANKED_MATCH_TYPE = 50
 DEFAULT_LIMIT = 100
@@ -18,7 +19,9 @@ def _candidates(index: DataFrame, cutoff: Column | None = None, keys: list[str]
     return rows.groupBy(*keys, "matchId").agg(F.max("matchDate").alias("matchDate"))
 
 
-_ORDER = [F.col("matchDate").desc_nulls_last(), F.col("matchId").desc()]
+def _order() -> list[Column]:
+    """Newest first (undated last), then the larger id first."""
+    return [F.col("matchDate").desc_nulls_last(), F.col("matchId").desc()]
 
 
 def latest_matches(index: DataFrame, match_type: int = RANKED_MATCH_TYPE, offset: int = 0,
@@ -30,9 +33,9 @@ def latest_matches(index: DataFrame, match_type: int = RANKED_MATCH_TYPE, offset
     per task reach the final merge.
     """
     cands = _candidates(index.filter(F.col("matchType") == match_type), cutoff)
-    top = cands.orderBy(*_ORDER).offset(offset).limit(limit) if offset else cands.orderBy(*_ORDER).limit(limit)
+    top = cands.orderBy(*_order()).offset(offset).limit(limit) if offset else cands.orderBy(*_order()).limit(limit)
     # The window below sees at most ``limit`` rows.
-    return top.withColumn("rank", (F.row_number().over(Window.orderBy(*_ORDER)) + F.lit(offset)).cast("bigint")) \
+    return top.withColumn("rank", (F.row_number().over(Window.orderBy(*_order())) + F.lit(offset)).cast("bigint")) \
               .select("matchId", "matchDate", "rank")
 
 
@@ -43,7 +46,7 @@ def latest_matches_per_type(index: DataFrame, limit: int = DEFAULT_LIMIT) -> Dat
     shuffle by type, so a dominant type never gathers all its ids in one task.
     """
     cands = _candidates(index, keys=["matchType"])
-    w = Window.partitionBy("matchType").orderBy(*_ORDER)
+    w = Window.partitionBy("matchType").orderBy(*_order())
     ranked = cands.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= limit)
     return ranked.select("matchType", "matchId", "matchDate", "rank")
 
@@ -75,3 +78,25 @@ def hourly_match_volume(index: DataFrame, fetched_ids: DataFrame) -> DataFrame:
     g = j.groupBy(utc_floor(F.col("t"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("listed"), F.count("_f").alias("fetched"))
     return g.withColumn("coverage", F.col("fetched") / F.col("listed"))
+
+
+# Reference statements (DuckDB over the landed tables), compared with the jobs in tests.
+LATEST_MATCHES_SQL = """WITH c AS (
+  SELECT matchId, max(matchDate) AS matchDate FROM match_index WHERE matchType = 50 GROUP BY matchId)
+SELECT matchId, matchDate, CAST(row_number() OVER (ORDER BY matchDate DESC NULLS LAST, matchId DESC) AS BIGINT) AS rank
+FROM c QUALIFY rank <= 100"""
+LATEST_MATCHES_PER_TYPE_SQL = """WITH c AS (
+  SELECT matchType, matchId, max(matchDate) AS matchDate FROM match_index GROUP BY matchType, matchId)
+SELECT matchType, matchId, matchDate,
+  CAST(row_number() OVER (PARTITION BY matchType ORDER BY matchDate DESC NULLS LAST, matchId DESC) AS BIGINT) AS rank
+FROM c QUALIFY rank <= 100"""
+DETAIL_LOOKUP_SQL = """SELECT response_id, batch_id, fetch_pos, matchId, status, body
+FROM (SELECT DISTINCT ON (response_id) * FROM responses ORDER BY response_id)
+WHERE matchId IN (SELECT matchId FROM match_index WHERE matchType = 50)"""
+HOURLY_MATCH_VOLUME_SQL = f"""WITH {Q.PARTICIPANT_CTES},
+ids AS (SELECT matchId, min(matchDate) AS t FROM match_index WHERE matchType = 50 GROUP BY matchId
+        HAVING min(matchDate) IS NOT NULL),
+f AS (SELECT DISTINCT matchId FROM explode)
+SELECT to_timestamp(epoch_us(ids.t) // 3600000000 * 3600) AS hour, count(*) AS listed,
+       count(f.matchId) AS fetched, count(f.matchId) / count(*) AS coverage
+FROM ids LEFT JOIN f ON f.matchId = ids.matchId GROUP BY 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.measures import success_rate
+from matchlens.operators import sql_common as Q
 
 DELTA_FIELDS = ["possession", "shootTotal", "effectiveShootTotal", "goalTotal", "passTry", "passSuccess",
                 "dribble", "foul", "yellowCards", "redCards", "cornerKick", "tackleSuccess", "blockSuccess"]
@@ -93,3 +94,47 @@ def win_factor_summary(deltas: DataFrame) -> DataFrame:
                         F.when(F.col(f"m__{f}") > 0, F.col(f"lo__{f}") / F.col(f"m__{f}")).alias("winner_lower"))
                for f in names]
     return g.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+# Reference statements (DuckDB over the landed tables), compared with the jobs in tests.
+_SUMMARY_CTE = f"""{Q.PARTICIPANT_CTES},
+ms AS (
+  SELECT matchId, count(*) AS participants,
+    max(CASE WHEN slot = 0 THEN matchResult END) AS result_0, max(CASE WHEN slot = 1 THEN matchResult END) AS result_1,
+    max(CASE WHEN slot = 0 THEN goalTotal END) AS goals_0, max(CASE WHEN slot = 1 THEN goalTotal END) AS goals_1,
+    max(CASE WHEN slot = 0 THEN possession END) AS possession_0,
+    max(CASE WHEN slot = 1 THEN possession END) AS possession_1,
+    max(seasonId) AS seasonId, bool_or(slot = 0) AS h0, bool_or(slot = 1) AS h1
+  FROM firstfetch GROUP BY matchId)"""
+MATCH_SUMMARY_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT matchId, participants, result_0, result_1, goals_0, goals_1, possession_0, possession_1, seasonId FROM ms"""
+RESULT_CONSISTENCY_CHECK_SQL = f"""WITH {_SUMMARY_CTE},
+flagged AS (
+  SELECT matchId,
+    CASE WHEN NOT coalesce((result_0 = 'win' AND result_1 = 'lose') OR (result_0 = 'lose' AND result_1 = 'win')
+                           OR (result_0 = 'draw' AND result_1 = 'draw'), false) THEN 'results'
+         WHEN goals_0 IS NOT NULL AND goals_1 IS NOT NULL AND ((result_0 = 'win' AND goals_0 < goals_1)
+              OR (result_1 = 'win' AND goals_1 < goals_0) OR (result_0 = 'draw' AND goals_0 <> goals_1))
+         THEN 'score' END AS reason,
+    result_0, result_1, goals_0, goals_1
+  FROM ms WHERE h0 AND h1)
+SELECT * FROM flagged WHERE reason IS NOT NULL"""
+_RATE = Q.rate_sql("passSuccess", "passTry")
+_SIDES = ",\n    ".join(
+    f"max(CASE WHEN slot = {s} THEN {expr} END) AS {name}_{s}"
+    for name, expr in [(f, f) for f in DELTA_FIELDS] + [("rate", _RATE)] for s in (0, 1))
+WINNER_LOSER_DELTAS_SQL = f"""WITH {Q.PARTICIPANT_CTES},
+g AS (
+  SELECT matchId, count(*) AS n, bool_or(slot = 0) AS h0, bool_or(slot = 1) AS h1,
+    max(CASE WHEN slot = 0 THEN matchResult END) AS r0, max(CASE WHEN slot = 1 THEN matchResult END) AS r1,
+    {_SIDES}
+  FROM firstfetch GROUP BY matchId)
+SELECT matchId, CAST(CASE WHEN r0 = 'win' THEN 0 ELSE 1 END AS BIGINT) AS winner_slot,
+  {", ".join(f"CASE WHEN r0 = 'win' THEN {f}_0 - {f}_1 ELSE {f}_1 - {f}_0 END AS d_{f}" for f in DELTA_FIELDS)},
+  CASE WHEN r0 = 'win' THEN rate_0 - rate_1 ELSE rate_1 - rate_0 END AS d_pass_rate
+FROM g WHERE n = 2 AND h0 AND h1 AND ((r0 = 'win' AND r1 = 'lose') OR (r0 = 'lose' AND r1 = 'win'))"""
+WIN_FACTOR_SUMMARY_SQL = f"WITH d AS ({WINNER_LOSER_DELTAS_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field, count(d_{f}) AS matches, avg(CAST(d_{f} AS DOUBLE)) AS mean_delta,
+  CASE WHEN count(d_{f}) > 0 THEN count(CASE WHEN d_{f} > 0 THEN 1 END) / count(d_{f}) END AS winner_higher,
+  CASE WHEN count(d_{f}) > 0 THEN count(CASE WHEN d_{f} < 0 THEN 1 END) / count(d_{f}) END AS winner_lower
+FROM d""" for f in DELTA_FIELDS + ["pass_rate"])

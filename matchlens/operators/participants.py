@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matchlens import schema as S
 from matchlens.functions import payload as P
 from matchlens.functions.values import recode_result
+from matchlens.operators import sql_common as Q
 
 ORDER_COLUMNS = ["batch_id", "fetch_pos", "response_id"]
 
@@ -86,3 +87,10 @@ def first_fetch(rows: DataFrame) -> DataFrame:
 
 def dedupe_participants(responses: DataFrame) -> DataFrame:
     return first_fetch(ingest_rows(responses)).select(*S.PARTICIPANT_COLUMNS)
+
+
+# Reference statements (DuckDB over the landed tables), compared with the jobs in tests.
+
+PARTICIPANT_EXPLODE_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM explode"
+MATCH_INGEST_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM ingest"
+DEDUPE_PARTICIPANTS_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM firstfetch"

@@ -4,19 +4,23 @@ The rows are range-partitioned on the order columns and sorted within each
 partition; ``monotonically_increasing_id`` then numbers rows inside a
 partition, and a running total of the per-partition counts (one row per
 partition, so its size is bounded by the partition count we choose) is
-broadcast back as the offset of each partition.  Both branches read the same
-range exchange, which Spark reuses, so counts and numbering agree.
+broadcast back as the offset of each partition.
+
+The partitioned rows are checkpointed once to the shared checkpoint folder
+before counting: range bounds come from a sample, and an input whose row
+order is not fixed (any shuffled input) could otherwise be cut differently
+when counted and when numbered, or when a lost task is recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_positions(df: DataFrame, order_cols: list[str], name: str = "id", start: int = 1,
+def with_positions(df: DataFrame, order_cols: list[str], name: str = "id", start: int | Column = 1,
                    num_partitions: int | None = None) -> DataFrame:
     """Add column ``name`` = ``start`` + rank of the row in ``order_cols`` order (ties unspecified)."""
     spark = df.sparkSession
@@ -26,6 +30,7 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "id", start
         .sortWithinPartitions(*order_cols)
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     offsets = counts.select(
@@ -34,6 +39,6 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "id", start
     )
     return (
         ranged.join(F.broadcast(offsets), "_pos_part")
-        .withColumn(name, F.col("_pos_off") + F.col("_pos_idx") + F.lit(start))
+        .withColumn(name, F.col("_pos_off") + F.col("_pos_idx") + (start if isinstance(start, Column) else F.lit(start)))
         .drop("_pos_part", "_pos_idx", "_pos_off")
     )

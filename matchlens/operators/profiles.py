@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens import schema as S
+from matchlens.operators import sql_common as Q
 from matchlens.operators.history import wide
 
 QUANTILE_STATS = ["possession", "passTry", "shootTotal", "dribble", "tackleTry", "averageRating"]
@@ -96,3 +97,40 @@ def approx_stat_quantiles(hists: dict[str, DataFrame], accuracy: int = 10000) ->
     for s in QUANTILE_STATS:
         g = g.withColumn(f"p50__{s}", F.col(f"q__{s}")[0]).withColumn(f"p90__{s}", F.col(f"q__{s}")[1])
     return _unpivot(g, ["matchResult"], QUANTILE_STATS, {"n": "bigint", "p50": "double", "p90": "double"})
+
+
+# Reference statements (DuckDB over the landed tables), compared with the jobs in tests.
+_DETAIL = f"WITH {Q.TYPED_HISTORY_CTES}\n"
+_COUNTS = ("count(*) AS participants, count(CASE WHEN matchResult = 'win' THEN 1 END) AS wins, "
+           "count(CASE WHEN matchResult = 'draw' THEN 1 END) AS draws, "
+           "count(CASE WHEN matchResult = 'lose' THEN 1 END) AS losses")
+CONTROLLER_WIN_RATES_SQL = _DETAIL + f"""SELECT controller, {_COUNTS},
+  CASE WHEN count(CASE WHEN matchResult IN ('win', 'draw', 'lose') THEN 1 END) > 0
+       THEN count(CASE WHEN matchResult = 'win' THEN 1 END)
+            / count(CASE WHEN matchResult IN ('win', 'draw', 'lose') THEN 1 END) END AS win_share
+FROM t_hist_match_detail GROUP BY controller"""
+POSSESSION_BAND_WIN_RATES_SQL = _DETAIL + f"""SELECT CAST(floor(possession / 10) * 10 AS BIGINT) AS band, {_COUNTS},
+  count(CASE WHEN matchResult = 'win' THEN 1 END) / count(*) AS win_share
+FROM t_hist_match_detail WHERE possession IS NOT NULL GROUP BY 1"""
+_LONG = (f"WITH {Q.TYPED_HISTORY_CTES},\n{Q.WIDE_HISTORY_CTE},\n"
+         "v AS (SELECT matchResult, stat, value FROM (SELECT matchResult, {cols} FROM wide) "
+         "UNPIVOT INCLUDE NULLS (value FOR stat IN ({names})))\n")
+RESULT_PROFILE_SQL = _LONG.format(
+    cols=", ".join(f"CAST({s} AS DOUBLE) AS {s}" for s in S.NUMERIC_STATS),
+    names=", ".join(S.NUMERIC_STATS)) + """SELECT matchResult, stat, count(value) AS n, sum(value) AS total,
+  sum(value) / count(value) AS mean FROM v GROUP BY matchResult, stat"""
+STAT_PERCENTILES_BY_RESULT_SQL = _LONG.format(
+    cols=", ".join(f"CAST({s} AS DOUBLE) AS {s}" for s in QUANTILE_STATS),
+    names=", ".join(QUANTILE_STATS)) + """, ranked AS (
+  SELECT matchResult, stat, value,
+         row_number() OVER (PARTITION BY matchResult, stat ORDER BY value) AS rn,
+         count(value) OVER (PARTITION BY matchResult, stat) AS n
+  FROM v WHERE value IS NOT NULL),
+p AS (
+  SELECT matchResult, stat,
+         max(CASE WHEN rn = CAST(ceil(n * 50 / 100.0) AS BIGINT) THEN value END) AS p50,
+         max(CASE WHEN rn = CAST(ceil(n * 90 / 100.0) AS BIGINT) THEN value END) AS p90
+  FROM ranked GROUP BY matchResult, stat),
+c AS (SELECT matchResult, stat, count(value) AS n FROM v GROUP BY matchResult, stat)
+SELECT c.matchResult, c.stat, c.n, p.p50, p.p90 FROM c LEFT JOIN p
+  ON p.matchResult IS NOT DISTINCT FROM c.matchResult AND p.stat = c.stat"""

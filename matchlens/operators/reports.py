@@ -8,12 +8,13 @@ first, which bounds a heavily re-served id by the number of runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import schema as S
 from matchlens.functions import payload as P
 from matchlens.functions.values import payload_long, utc_floor
+from matchlens.operators import sql_common as Q
 
 
 def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
@@ -104,6 +105,12 @@ def history_overlap(detail_hist: DataFrame, responses: DataFrame) -> DataFrame:
     return h.join(f, "matchId", "inner").select("matchId", "history_lines", "fetches", "first_fetch")
 
 
+def _tag_section(section: str):
+    def tag(s: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), s["key"].alias("key"), s["kind"].alias("kind"))
+    return tag
+
+
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Absent, alternate and undeclared keys and missing sections, counted per element."""
     dec = P.decode(responses.select("response_id", "body")).filter(F.col("outcome") == P.GOOD)
@@ -131,8 +138,7 @@ def schema_drift_report(responses: DataFrame) -> DataFrame:
                                                  F.lit("alternate").alias("kind"))))
             .otherwise(F.array().cast("array<struct<key:string,kind:string>>")),
         ))
-        findings.append(F.transform(per, lambda s, sec_name=section: F.struct(
-            F.lit(sec_name).alias("section"), s["key"].alias("key"), s["kind"].alias("kind"))))
+        findings.append(F.transform(per, _tag_section(section)))
     extra = F.array_except(F.map_keys(F.col("z.r")), element_known)
     findings.append(F.transform(extra, lambda k: F.struct(F.lit("element").alias("section"), k.alias("key"),
                                                           F.lit("undeclared").alias("kind"))))
@@ -164,3 +170,69 @@ def approx_top_refetched(facts: DataFrame, report_share: float = 0.0075) -> Data
     return (per_id.filter(F.col("n") >= total * report_share)
             .select("matchId", F.col("n").cast("double").alias("fetches_estimate")))
 
+
+
+# Reference statements (DuckDB over the landed tables), compared with the jobs in tests.
+INGEST_QUALITY_REPORT_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES},
+fg AS (SELECT matchId, min(batch_id) AS fb FROM outcomes WHERE outcome = 'good' GROUP BY matchId)
+SELECT batch_id, count(*) AS responses,
+  count(CASE WHEN outcome = 'no_match_info' THEN 1 END) AS error_bodies,
+  count(CASE WHEN outcome = 'bad' THEN 1 END) AS bad,
+  count(CASE WHEN outcome = 'good' THEN 1 END) AS good,
+  count(CASE WHEN outcome = 'good' AND n_el = 0 THEN 1 END) AS empty,
+  CAST(sum(CASE WHEN outcome = 'good' THEN n_el ELSE 0 END) AS BIGINT) AS participants,
+  CAST(sum(CASE WHEN outcome = 'good' THEN n_excl ELSE 0 END) AS BIGINT) AS dropped_end_type_4,
+  CAST(sum(CASE WHEN outcome = 'good' THEN n_el - n_excl ELSE 0 END) AS BIGINT) AS kept,
+  count(CASE WHEN outcome = 'good' AND batch_id > fb THEN 1 END) AS refetched
+FROM outcomes LEFT JOIN fg USING (matchId) GROUP BY batch_id"""
+REFETCH_REPORT_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES}
+SELECT matchId, count(*) AS fetches, count(DISTINCT batch_id) AS runs, min(batch_id) AS first_batch,
+  max(batch_id) AS last_batch, count(DISTINCT body) = 1 AS identical
+FROM outcomes WHERE outcome = 'good' AND n_el > 0 GROUP BY matchId HAVING count(*) >= 2"""
+LATE_ARRIVAL_REPORT_SQL = """WITH r AS (SELECT DISTINCT ON (response_id) * FROM responses ORDER BY response_id),
+l AS (SELECT fetched_at, epoch_us(landed_at) - epoch_us(fetched_at) AS lag FROM r)
+SELECT to_timestamp(epoch_us(fetched_at) // 86400000000 * 86400) AS day, count(*) AS responses,
+  count(CASE WHEN lag > 3600000000 THEN 1 END) AS late_1h,
+  count(CASE WHEN lag > 21600000000 THEN 1 END) AS late_6h,
+  CAST(max(floor(lag / 1000000)) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY 1"""
+RESULT_LABEL_AUDIT_SQL = f"""WITH {Q.PARTICIPANT_CTES}
+SELECT 'responses' AS source, matchResult AS label, count(*) AS rows,
+       coalesce(matchResult IN ('승', '패', '무'), false) AS known
+FROM explode GROUP BY matchResult
+UNION ALL
+SELECT 'history', matchResult, count(*), coalesce(matchResult IN ('win', 'lose', 'draw'), false)
+FROM hist_match_detail GROUP BY matchResult"""
+HISTORY_OVERLAP_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES},
+h AS (SELECT matchId, count(*) AS history_lines FROM hist_match_detail GROUP BY matchId),
+f AS (SELECT matchId, count(DISTINCT response_id) AS fetches, min(fetched_at) AS first_fetch
+      FROM outcomes WHERE outcome = 'good' AND n_el > 0 GROUP BY matchId)
+SELECT matchId, history_lines, fetches, first_fetch FROM h JOIN f USING (matchId)"""
+_DECLARED = ", ".join(f"('{sec}', '{f}')" for sec, fields in S.SECTIONS.items() for f in fields)
+_ELEMENT_KNOWN = ", ".join(f"'{k}'" for k in list(S.SECTIONS) + S.ELEMENT_EXTRA_KEYS)
+SCHEMA_DRIFT_REPORT_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES},
+ge AS (SELECT els.response_id, els.slot, els.el FROM els JOIN outcomes USING (response_id) WHERE outcome = 'good'),
+declared AS (SELECT * FROM (VALUES {_DECLARED}) t(section, field)),
+sections AS (SELECT DISTINCT section FROM declared),
+present AS (SELECT ge.response_id, ge.slot, ge.el, s.section FROM ge, sections s
+            WHERE coalesce(json_type(ge.el, '$.' || s.section) = 'OBJECT', false)),
+findings AS (
+  SELECT s.section, s.section AS key, 'missing_section' AS kind, ge.response_id, ge.slot FROM ge, sections s
+  WHERE coalesce(json_type(ge.el, '$.' || s.section) <> 'OBJECT', true)
+  UNION ALL
+  SELECT p.section, d.field, 'absent', p.response_id, p.slot FROM present p JOIN declared d USING (section)
+  WHERE NOT list_contains(json_keys(p.el, '$.' || p.section), d.field)
+    AND NOT (d.field = 'goalPenaltyKick' AND list_contains(json_keys(p.el, '$.shoot'), 'goalPenaltykick'))
+  UNION ALL
+  SELECT 'shoot', 'goalPenaltykick', 'alternate', p.response_id, p.slot FROM present p
+  WHERE p.section = 'shoot' AND list_contains(json_keys(p.el, '$.shoot'), 'goalPenaltykick')
+  UNION ALL
+  SELECT k.section, k.key, 'undeclared', k.response_id, k.slot
+  FROM (SELECT p.section, p.response_id, p.slot, unnest(json_keys(p.el, '$.' || p.section)) AS key FROM present p) k
+  WHERE NOT EXISTS (SELECT 1 FROM declared d WHERE d.section = k.section AND d.field = k.key)
+    AND NOT (k.section = 'shoot' AND k.key = 'goalPenaltykick')
+  UNION ALL
+  SELECT 'element', k.key, 'undeclared', k.response_id, k.slot
+  FROM (SELECT response_id, slot, unnest(json_keys(el)) AS key FROM ge) k
+  WHERE k.key NOT IN ({_ELEMENT_KNOWN}))
+SELECT section, key, kind, count(DISTINCT (response_id, slot)) AS elements FROM findings GROUP BY ALL"""

@@ -32,3 +32,10 @@ def bootstrap(spark: SparkSession, history_dir: str) -> DataFrame:
             df = spark.read.parquet(path)
         report.append((name, created, df.count(), df.columns))
     return spark.createDataFrame(report, "name string, created boolean, rows bigint, columns array<string>")
+
+
+# Reference statement (DuckDB over the landed tables) when all four histories exist.
+HISTORY_BOOTSTRAP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, false AS created, (SELECT count(*) FROM {name}) AS rows, "
+    f"[{', '.join(repr(c) for c in S.history_columns(name))}] AS columns"
+    for name in HISTORY_NAMES)

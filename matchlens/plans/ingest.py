@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import listing as L
 from matchlens.operators import participants as PP
+from matchlens.operators import sql_common as Q
 from matchlens.operators.positions import with_positions
 from matchlens.sources.history_store import HistoryStore
 from matchlens.sources.workspace import new_run_id
@@ -20,8 +21,7 @@ def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None)
     """Give ``rows`` new lines after the history (in batch, fetch, response, slot order)
     and append them to all four tables as one committed run.  Returns the written rows."""
     run_id = run_id or new_run_id()
-    start = store.max_line() + F.lit(1)
-    positioned = with_positions(rows, APPEND_ORDER, "line", start=0).withColumn("line", F.col("line") + start)
+    positioned = with_positions(rows, APPEND_ORDER, "line", start=store.max_line() + F.lit(1))
     return store.append(positioned, run_id)
 
 
@@ -49,3 +49,18 @@ def run_responses(index: DataFrame, responses: DataFrame, batch_id: int,
 def hourly_run(store: HistoryStore, index: DataFrame, responses: DataFrame, batch_id: int,
                run_id: str | None = None) -> DataFrame:
     return ingest(store, run_responses(index, responses, batch_id), run_id)
+
+
+# Reference statement (DuckDB over the landed tables) for one run, with B the latest
+# run present: the ingest rows of run B's responses for the newest 100 ranked ids
+# listed by minute 5 of hour B.
+HOURLY_INGEST_RUN_SQL = f"""WITH {Q.PARTICIPANT_CTES},
+b AS (SELECT max(batch_id) AS b FROM responses),
+t AS (SELECT make_timestamptz(b // 1000000, (b // 10000) % 100, (b // 100) % 100, b % 100, 5, 0.0, 'UTC') AS t FROM b),
+ids AS (
+  SELECT matchId FROM (
+    SELECT matchId, max(matchDate) AS md FROM match_index, t
+    WHERE matchType = 50 AND listed_at <= t.t GROUP BY matchId)
+  ORDER BY md DESC NULLS LAST, matchId DESC LIMIT 100)
+SELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM ingest
+WHERE batch_id = (SELECT b FROM b) AND matchId IN (SELECT matchId FROM ids)"""

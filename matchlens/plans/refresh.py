@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchlens import schema as S
 from matchlens.operators import history as H
 from matchlens.operators import marts as M
+from matchlens.operators import sql_common as Q
 from matchlens.operators.positions import with_positions
 from matchlens.sources.versioned import VersionedTables
 
@@ -50,3 +51,24 @@ def refresh(spark: SparkSession, hists: dict[str, DataFrame], out_root: str) ->
     tables.commit(version, names)
     staged_marts = {short: tables.read(M.MART_TABLE_NAMES[short], version) for short in marts}
     return M.combine_marts(staged_marts)
+
+
+# Reference statement (DuckDB over the landed tables) for the full cycle: the marts over
+# the history's lines plus one appended line per kept participant of the responses.
+_APPENDED = f"""{Q.TYPED_HISTORY_CTES},
+{Q.PARTICIPANT_CTES},
+base_max AS (SELECT coalesce(max(line), 0) AS m FROM (
+  SELECT line FROM hist_match_detail UNION ALL SELECT line FROM hist_shoot
+  UNION ALL SELECT line FROM hist_pass UNION ALL SELECT line FROM hist_defence)),
+appended AS (SELECT (SELECT m FROM base_max)
+                    + row_number() OVER (ORDER BY batch_id, fetch_pos, response_id, slot) AS line, *
+             FROM ingest),
+all_detail AS (SELECT line, {", ".join(S.MATCH_DETAIL_FIELDS)} FROM t_hist_match_detail
+               UNION ALL SELECT line, {", ".join(S.MATCH_DETAIL_FIELDS)} FROM appended),
+all_shoot AS (SELECT line, {", ".join(S.SHOOT_FIELDS)} FROM t_hist_shoot
+              UNION ALL SELECT line, {", ".join(S.SHOOT_FIELDS)} FROM appended),
+all_pass AS (SELECT line, {", ".join(S.PASS_FIELDS)} FROM t_hist_pass
+             UNION ALL SELECT line, {", ".join(S.PASS_FIELDS)} FROM appended),
+all_defence AS (SELECT line, {", ".join(S.DEFENCE_FIELDS)} FROM t_hist_defence
+                UNION ALL SELECT line, {", ".join(S.DEFENCE_FIELDS)} FROM appended)"""
+HOURLY_CYCLE_SQL = M.combined_marts_sql("all_detail", "all_shoot", "all_pass", "all_defence", _APPENDED)

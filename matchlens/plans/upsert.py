@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import schema as S
+from matchlens.operators import sql_common as Q
 from matchlens.operators.participants import first_fetch
 from matchlens.sources.versioned import VersionedTables
 
@@ -34,3 +35,7 @@ class ParticipantTable:
         self.versions.stage(version, TABLE, first_fetch(rows).select(*S.PARTICIPANT_COLUMNS))
         self.versions.commit(version, [TABLE])
         return self.versions.read(TABLE, version)
+
+
+# The merged table equals the first fetch of every participant.
+PARTICIPANT_UPSERT_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM firstfetch"

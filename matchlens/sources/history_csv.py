@@ -69,3 +69,10 @@ def read_history_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def header_line(spark: SparkSession, path: str) -> str:
     """The header line of a written history CSV (every chunk starts with it)."""
     return spark.read.text(path).select("value").first()[0]
+
+
+# Reference statement (DuckDB over the landed tables) for the export's report.
+HISTORY_CSV_EXPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, (SELECT count(*) FROM {name}) AS data_lines, "
+    f"'{','.join(S.history_columns(name)[1:])}' AS header"
+    for name in S.HISTORY_TABLES)
