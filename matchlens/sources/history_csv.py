@@ -26,8 +26,14 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
+# Reading: an unquoted empty field is NULL, a quoted empty field ("") is empty text.
+# The reader maps the unquoted empty field to ``nullValue``, so that marker must
+# differ from the empty text a quoted "" gives.
+CSV_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": CSV_NULL_MARKER,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
