@@ -44,9 +44,6 @@ REASON_NOT_ARRAY = "match_info_not_array"
 REASON_NO_END_TYPE = "element_without_match_end_type"
 REASON_NO_SECTION = "element_without_section"
 
-_OUTCOME_FIELDS = "struct<outcome: string, reason: string>"
-
-
 def _is_excluded(end_type: Column) -> Column:
     """True only for a present, numeric end type equal to the excluded code."""
     return F.coalesce(payload_long(end_type) == S.EXCLUDED_END_TYPE, F.lit(False))
@@ -62,38 +59,44 @@ def _element_complete(e: Column) -> Column:
     return _is_excluded(e["matchDetail"]["matchEndType"]) | have_all
 
 
+_CODES = [GOOD, NO_MATCH_INFO, BAD, BAD, BAD, BAD]
+_REASONS = [None, None, REASON_INVALID_JSON, REASON_NOT_ARRAY, REASON_NO_END_TYPE, REASON_NO_SECTION]
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``elements`` (array of section maps) to responses.
 
-    Narrow: no shuffle, every other column passes through.
+    Narrow: no shuffle, every other column passes through.  Each expensive
+    value (top-level keys, the parsed elements, the outcome code) is one
+    column referenced by name, so the optimizer keeps it evaluated once per
+    row; ``elements`` is NULL unless the response is good, so exploding it
+    needs no filter.
     """
-    keys = F.json_object_keys("body")
-    doc = F.from_json(F.col("body"), DOCUMENT_SCHEMA)
-    has_key = F.coalesce(F.array_contains(keys, "matchInfo"), F.lit(False))
-    elements = F.when(has_key, doc["matchInfo"])
-    out = responses.withColumn("_keys", keys).withColumn("elements", elements)
-    el = F.col("elements")
+    keys = F.col("_keys")
+    el = F.col("_els")
+    has_match_info = F.coalesce(F.array_contains(keys, "matchInfo"), F.lit(False))
     missing_end_type = F.exists(el, lambda e: e.isNull() | ~_element_has_end_type(e))
     missing_section = F.exists(el, lambda e: ~_element_complete(e))
-    verdict = (
-        F.when(F.col("_keys").isNull() & F.get_json_object("body", "$").isNull(),
-               F.struct(F.lit(BAD).alias("outcome"), F.lit(REASON_INVALID_JSON).alias("reason")))
-        .when(~F.coalesce(F.array_contains("_keys", "matchInfo"), F.lit(False)),
-              F.struct(F.lit(NO_MATCH_INFO).alias("outcome"), F.lit(None).cast("string").alias("reason")))
-        .when(el.isNull(),
-              F.struct(F.lit(BAD).alias("outcome"), F.lit(REASON_NOT_ARRAY).alias("reason")))
-        .when(missing_end_type,
-              F.struct(F.lit(BAD).alias("outcome"), F.lit(REASON_NO_END_TYPE).alias("reason")))
-        .when(missing_section,
-              F.struct(F.lit(BAD).alias("outcome"), F.lit(REASON_NO_SECTION).alias("reason")))
-        .otherwise(F.struct(F.lit(GOOD).alias("outcome"), F.lit(None).cast("string").alias("reason")))
+    code = (
+        F.when(keys.isNull() & F.get_json_object("body", "$").isNull(), F.lit(2))
+        .when(~has_match_info, F.lit(1))
+        .when(el.isNull(), F.lit(3))
+        .when(missing_end_type, F.lit(4))
+        .when(missing_section, F.lit(5))
+        .otherwise(F.lit(0))
     )
+    c = F.col("_code")
+    outcome = F.element_at(F.array(*[F.lit(x) for x in _CODES]), c + 1)
+    reason = F.element_at(F.array(*[F.lit(x).cast("string") for x in _REASONS]), c + 1)
     return (
-        out.withColumn("_verdict", verdict)
-        .withColumn("outcome", F.col("_verdict.outcome"))
-        .withColumn("reason", F.col("_verdict.reason"))
-        .withColumn("elements", F.when(F.col("outcome") == GOOD, el))
-        .drop("_keys", "_verdict")
+        responses.withColumn("_keys", F.json_object_keys("body"))
+        .withColumn("_els", F.when(F.coalesce(F.array_contains("_keys", "matchInfo"), F.lit(False)),
+                                   F.from_json(F.col("body"), DOCUMENT_SCHEMA)["matchInfo"]))
+        .withColumn("_code", code)
+        .withColumn("outcome", outcome)
+        .withColumn("reason", reason)
+        .withColumn("elements", F.when(c == 0, el))
+        .drop("_keys", "_els", "_code")
     )
 
 

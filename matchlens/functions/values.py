@@ -19,11 +19,11 @@ def text_to_long(c: Column, name: str) -> Column:
     writes gappy integer columns as ``3.0``) is rounded half away from zero
     through ``decimal(38,0)``.  Text that is not a number stops the job.
     """
-    dec = c.try_cast("decimal(38,0)")
+    value = payload_long(c)
     return (
         F.when(c.isNull() | (c == ""), F.lit(None).cast("bigint"))
-        .when(dec.isNull(), _fail(f"non-numeric text in column {name}"))
-        .otherwise(dec.cast("bigint"))
+        .when(value.isNull(), _fail(f"non-numeric text in column {name}"))
+        .otherwise(value)
     )
 
 
@@ -54,8 +54,12 @@ def typed_field(c: Column, name: str) -> Column:
 
 
 def payload_long(c: Column) -> Column:
-    """A payload value (JSON text of a number) to bigint; anything else is NULL."""
-    return c.try_cast("decimal(38,0)").try_cast("bigint")
+    """Text of a number to bigint, a fraction rounded half away from zero; anything else is NULL.
+
+    Whole numbers take the direct integer parse; only text with a fraction or
+    an exponent goes through ``decimal(38,0)``.
+    """
+    return F.coalesce(c.try_cast("bigint"), c.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def payload_double(c: Column) -> Column:

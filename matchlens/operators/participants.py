@@ -22,20 +22,42 @@ from matchlens.operators import sql_common as Q
 ORDER_COLUMNS = ["batch_id", "fetch_pos", "response_id"]
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread a batch scan with fewer splits than cores over all cores, by response_id.
+
+    Decoding is the costly step and runs where the rows are.  A large table
+    arrives in many splits and is decoded in place (only compact parsed rows
+    are shuffled); a table landed as a few large files would leave most cores
+    idle, so it is hash-partitioned on ``response_id`` first, which is also
+    the partitioning the copy removal needs, so no later shuffle is added.
+    """
+    if responses.isStreaming:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores, "response_id")
+
+
 def decoded(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Responses with ``outcome``/``reason``/``elements``; keeps the key columns and ``extra``."""
     cols = ["response_id", "batch_id", "fetch_pos", "matchId"] + (extra or [])
-    return P.decode(responses.select(*cols, "body")).drop("body")
+    return P.decode(spread(responses.select(*cols, "body"))).drop("body")
 
 
 def explode_decoded(dec: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of the good responses of a decoded frame (no dedupe)."""
+    """One row per element of the good responses of a decoded frame (no dedupe).
+
+    ``elements`` is NULL for responses that are not good.  The outer explode
+    plus a filter on the generated slot keeps the optimizer from inferring a
+    non-empty-array filter and pushing it, with the whole decoding inlined,
+    beneath the projection that decodes each body once.
+    """
     keep = keep or []
-    good = dec.filter(F.col("outcome") == P.GOOD)
-    rows = good.select(
+    rows = dec.select(
         "response_id", "batch_id", "fetch_pos", "matchId", *keep,
-        F.posexplode("elements").alias("slot", "e"),
-    )
+        F.posexplode_outer("elements").alias("slot", "e"),
+    ).filter(F.col("slot").isNotNull())
     return rows.select(
         "response_id", "batch_id", "fetch_pos", "matchId",
         F.col("slot").cast("bigint").alias("slot"),
@@ -56,8 +78,11 @@ def explode(responses: DataFrame) -> DataFrame:
 
 def bad_responses(responses: DataFrame) -> DataFrame:
     """Responses that cannot be read whole: response_id, batch_id, matchId, reason."""
-    dec = decoded(responses).filter(F.col("outcome") == P.BAD)
-    return dec.select("response_id", "batch_id", "matchId", "reason").dropDuplicates(["response_id"])
+    # Collapse copies first: a filter on the outcome above the dedupe is not
+    # pushed into the decoding, which therefore runs once per landed row.
+    dec = decoded(responses).select("response_id", "batch_id", "matchId", "outcome", "reason")
+    return (dec.dropDuplicates(["response_id"]).filter(F.col("outcome") == P.BAD)
+            .select("response_id", "batch_id", "matchId", "reason"))
 
 
 def ingest_filter(rows: DataFrame) -> DataFrame:

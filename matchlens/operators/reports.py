@@ -15,12 +15,13 @@ from matchlens import schema as S
 from matchlens.functions import payload as P
 from matchlens.functions.values import payload_long, utc_floor
 from matchlens.operators import sql_common as Q
+from matchlens.operators.participants import spread
 
 
 def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """Per landed row (copies not yet collapsed): keys, times, outcome and element counts."""
     extra = ["fetched_at", "landed_at", "status"]
-    dec = P.decode(responses.select("response_id", "batch_id", "fetch_pos", "matchId", *extra, "body"))
+    dec = P.decode(spread(responses.select("response_id", "batch_id", "fetch_pos", "matchId", *extra, "body")))
     el = F.col("elements")
     n_excl = F.size(F.filter(el, lambda e: F.coalesce(
         payload_long(e["matchDetail"]["matchEndType"]) == S.EXCLUDED_END_TYPE, F.lit(False))))
@@ -113,9 +114,11 @@ def _tag_section(section: str):
 
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Absent, alternate and undeclared keys and missing sections, counted per element."""
-    dec = P.decode(responses.select("response_id", "body")).filter(F.col("outcome") == P.GOOD)
+    dec = P.decode(spread(responses.select("response_id", "body")))
     keyed = dec.select("response_id", F.from_json("body", P.ELEMENT_KEYS_SCHEMA)["matchInfo"].alias("raw"),
                        "elements").dropDuplicates(["response_id"])
+    # ``elements`` is NULL unless the response is good; exploding after the dedupe
+    # keeps the decoding out of any pushed-down filter.
     el = keyed.select(F.explode(F.arrays_zip(F.col("elements").alias("e"), F.col("raw").alias("r"))).alias("z"))
     findings = []
     element_known = F.array(*[F.lit(k) for k in list(S.SECTIONS) + S.ELEMENT_EXTRA_KEYS])
