@@ -46,14 +46,14 @@ DEFAULT_CHUNK_LINES = 4_000_000
 
 
 def write_history_csv(hist: DataFrame, path: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> None:
-    """Write one history table (line, matchId, fields) as headed CSV, in line order."""
+    """Write one history table (line, matchId, fields) as headed CSV, in line order, into a new folder."""
     cols = [c for c in hist.columns if c != "line"]
     chunk = F.lpad(F.floor(F.col("line") / chunk_lines).cast("string"), 8, "0")
     out = (hist.withColumn("chunk", chunk)
            .repartition("chunk")
            .sortWithinPartitions("chunk", "line")
            .select(*cols, "chunk"))
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("chunk").csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).partitionBy("chunk").csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

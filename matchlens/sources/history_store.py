@@ -94,7 +94,7 @@ class HistoryStore:
         four section tables are projections of that written copy.
         """
         ppath = f"{self.log_dir}/{PARTICIPANTS}/run={run_id}"
-        positioned.write.mode("overwrite").parquet(ppath)
+        positioned.write.mode("errorifexists").parquet(ppath)
         written = self.spark.read.parquet(ppath)
         for name in HISTORY_NAMES:
             fields = S.SECTIONS[S.HISTORY_TABLES[name]]
@@ -102,7 +102,7 @@ class HistoryStore:
             text = written.select(
                 F.col("line").cast("bigint").alias("line"), "matchId",
                 *[F.col(f).cast("string").alias(dst) for f, dst in zip(fields, stored)])
-            text.write.mode("overwrite").parquet(self._run_paths(name, [run_id])[0])
+            text.write.mode("errorifexists").parquet(self._run_paths(name, [run_id])[0])
         n = written.count()
         marker = self.spark.createDataFrame([(run_id, n)], "run_id string, rows bigint")
         marker.coalesce(1).write.mode("append").parquet(f"{self.log_dir}/_commits")

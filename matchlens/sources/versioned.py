@@ -33,10 +33,15 @@ class VersionedTables:
     def path(self, version: str, name: str) -> str:
         return f"{self.root}/v={version}/{name}"
 
-    def stage(self, version: str, name: str, df: DataFrame) -> str:
-        """Write one table of a pending version (invisible until ``commit``)."""
+    def stage(self, version: str, name: str, df: DataFrame, replace: bool = False) -> str:
+        """Write one table of a pending version (invisible until ``commit``).
+
+        A version folder is new, so writing fails if it exists; ``replace`` is
+        for a caller re-running the very step that made it (a replayed
+        streaming micro-batch).
+        """
         p = self.path(version, name)
-        df.write.mode("overwrite").parquet(p)
+        df.write.mode("overwrite" if replace else "errorifexists").parquet(p)
         return p
 
     def commit(self, version: str, names: list[str]) -> None:

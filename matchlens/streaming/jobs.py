@@ -70,7 +70,8 @@ def _versioned_sink(spark: SparkSession, root: str, name: str):
 
     def write(batch: DataFrame, epoch: int) -> None:
         version = f"{epoch:012d}"
-        tables.stage(version, name, batch)
+        # A replayed micro-batch rewrites the version folder this query made for it.
+        tables.stage(version, name, batch, replace=True)
         tables.commit(version, [name])
 
     return write
@@ -118,10 +119,11 @@ def start_quality_monitor(stream: DataFrame, root: str, checkpoint_dir: str, ava
     facts_dir = f"{root.rstrip('/')}/_facts"
 
     def update(batch: DataFrame, epoch: int) -> None:
-        R.fact_rows(batch).write.mode("overwrite").parquet(f"{facts_dir}/epoch={epoch:012d}")
+        # Appending is safe on a replayed micro-batch: the report collapses facts per response_id.
+        R.fact_rows(batch).write.mode("append").parquet(f"{facts_dir}/epoch={epoch:012d}")
         facts = spark.read.parquet(facts_dir).drop("epoch").dropDuplicates(["response_id"])
         version = f"{epoch:012d}"
-        tables.stage(version, "quality", R.quality_report(facts))
+        tables.stage(version, "quality", R.quality_report(facts), replace=True)
         tables.commit(version, ["quality"])
 
     w = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(update)
