@@ -91,7 +91,8 @@ def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.distinct_rows(raw_match_detail_load(spark, data_dir))
+    raw = H.raw_table(T.read_table(spark, data_dir, "hist_match_detail"), "hist_match_detail", keep_line=True)
+    return H.distinct_rows(raw).drop("line")
 
 
 def history_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:

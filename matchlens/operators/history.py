@@ -31,11 +31,14 @@ def typed_section(hist: DataFrame, table: str, keep_line: bool = True) -> DataFr
     return hist.select(*cols)
 
 
-def raw_table(hist: DataFrame, table: str) -> DataFrame:
-    """The typed raw table of a history: ``id`` (1-based rank of ``line``), matchId, fields."""
+def raw_table(hist: DataFrame, table: str, keep_line: bool = False) -> DataFrame:
+    """The typed raw table of a history: ``id`` (1-based rank of ``line``), matchId, fields.
+
+    ``keep_line`` keeps the history line next to the id (for pairing tables by line).
+    """
     typed = typed_section(hist, table)
     fields = S.SECTIONS[S.HISTORY_TABLES[table]]
-    return with_positions(typed, ["line"], "id").select("id", "matchId", *fields)
+    return with_positions(typed, ["line"], "id").select("id", *(["line"] if keep_line else []), "matchId", *fields)
 
 
 def row_ids(hists: dict[str, DataFrame]) -> DataFrame:
@@ -110,7 +113,12 @@ def alignment_check(hists: dict[str, DataFrame]) -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Whole-row duplicate removal over every column of a raw table, id included."""
+    """Whole-row duplicate removal over every column of a raw table, id included.
+
+    Given a raw table that still carries ``line`` (one line per id), the
+    de-duplication groups on it too; the rows are already range-partitioned on
+    ``line`` by the numbering, so Spark needs no further shuffle.
+    """
     return raw.distinct()
 
 

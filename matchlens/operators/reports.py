@@ -8,7 +8,7 @@ first, which bounds a heavily re-served id by the number of runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens import schema as S
@@ -19,9 +19,15 @@ from matchlens.operators.participants import spread
 
 
 def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
-    """Per landed row (copies not yet collapsed): keys, times, outcome and element counts."""
+    """Per landed row (copies not yet collapsed): keys, times, outcome and element counts.
+
+    ``with_body`` adds the body's SHA-256 digest and length, enough to tell
+    whether two fetched bodies are identical without moving the bodies.
+    """
     extra = ["fetched_at", "landed_at", "status"]
     dec = P.decode(spread(responses.select("response_id", "batch_id", "fetch_pos", "matchId", *extra, "body")))
+    if with_body:
+        dec = dec.withColumn("body_sha256", F.sha2("body", 256)).withColumn("body_length", F.length("body"))
     el = F.col("elements")
     n_excl = F.size(F.filter(el, lambda e: F.coalesce(
         payload_long(e["matchDetail"]["matchEndType"]) == S.EXCLUDED_END_TYPE, F.lit(False))))
@@ -29,7 +35,7 @@ def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
         "response_id", "batch_id", "fetch_pos", "matchId", *extra, "outcome", "reason",
         F.when(F.col("outcome") == P.GOOD, F.size(el)).otherwise(0).cast("bigint").alias("participants"),
         F.when(F.col("outcome") == P.GOOD, n_excl).otherwise(0).cast("bigint").alias("dropped_end_type_4"),
-        *(["body"] if with_body else []),
+        *(["body_sha256", "body_length"] if with_body else []),
     )
     return facts
 
@@ -40,14 +46,16 @@ def response_facts(responses: DataFrame, with_body: bool = False) -> DataFrame:
 
 
 def quality_report(facts: DataFrame) -> DataFrame:
-    """Per batch: responses by outcome, participants kept or dropped, and re-fetches."""
+    """Per batch: responses by outcome, participants kept or dropped, and re-fetches.
+
+    A good response is a re-fetch when its match has a good response in an
+    earlier batch.  Good responses are first counted per (matchId, batch): a
+    match then has at most one row per run, so the per-match window that
+    finds its first batch is bounded by the number of runs, even for an id
+    that is re-served in every run.  Nothing large is joined.
+    """
     good = F.col("outcome") == P.GOOD
-    # Earliest batch with a good response per match: pre-aggregated per (matchId, batch).
-    first_good = (facts.filter(good).groupBy("matchId", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-                  .groupBy("matchId").agg(F.min("batch_id").alias("_first")))
-    tagged = facts.join(first_good, "matchId", "left")
-    refetched = good & (F.col("batch_id") > F.col("_first"))
-    g = tagged.groupBy("batch_id").agg(
+    per_batch = facts.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("outcome") == P.NO_MATCH_INFO, 1)).alias("error_bodies"),
         F.count(F.when(F.col("outcome") == P.BAD, 1)).alias("bad"),
@@ -55,11 +63,16 @@ def quality_report(facts: DataFrame) -> DataFrame:
         F.count(F.when(good & (F.col("participants") == 0), 1)).alias("empty"),
         F.sum("participants").alias("participants"),
         F.sum("dropped_end_type_4").alias("dropped_end_type_4"),
-        F.count(F.when(refetched, 1)).alias("refetched"),
     )
-    return g.select("batch_id", "responses", "error_bodies", "bad", "good", "empty", "participants",
-                    "dropped_end_type_4",
-                    (F.col("participants") - F.col("dropped_end_type_4")).alias("kept"), "refetched")
+    runs = facts.filter(good).groupBy("matchId", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    runs = runs.withColumn("_first", F.min("batch_id").over(Window.partitionBy("matchId")))
+    refetched = (runs.filter(F.col("batch_id") > F.col("_first"))
+                 .groupBy("batch_id").agg(F.sum("_n").alias("refetched")))
+    report = per_batch.join(refetched, "batch_id", "left")
+    return report.select("batch_id", "responses", "error_bodies", "bad", "good", "empty", "participants",
+                         "dropped_end_type_4",
+                         (F.col("participants") - F.col("dropped_end_type_4")).alias("kept"),
+                         F.coalesce(F.col("refetched"), F.lit(0)).cast("bigint").alias("refetched"))
 
 
 def refetch_report(responses: DataFrame) -> DataFrame:
@@ -70,7 +83,8 @@ def refetch_report(responses: DataFrame) -> DataFrame:
         F.count_distinct("batch_id").alias("runs"),
         F.min("batch_id").alias("first_batch"),
         F.max("batch_id").alias("last_batch"),
-        (F.min("body") == F.max("body")).alias("identical"),
+        ((F.min("body_sha256") == F.max("body_sha256"))
+         & (F.min("body_length") == F.max("body_length"))).alias("identical"),
     )
     return g.filter(F.col("fetches") >= 2)
 

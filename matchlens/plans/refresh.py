@@ -14,7 +14,6 @@ from matchlens import schema as S
 from matchlens.operators import history as H
 from matchlens.operators import marts as M
 from matchlens.operators import sql_common as Q
-from matchlens.operators.positions import with_positions
 from matchlens.sources.versioned import VersionedTables
 
 RAW_NAMES = {"hist_match_detail": "match_detail", "hist_shoot": "shoot",
@@ -27,9 +26,7 @@ class RefreshError(RuntimeError):
 
 def raw_with_line(hist: DataFrame, table: str) -> DataFrame:
     """Typed raw table with ``id``; ``line`` is kept as provenance for pairing by line."""
-    typed = H.typed_section(hist, table)
-    fields = S.SECTIONS[S.HISTORY_TABLES[table]]
-    return with_positions(typed, ["line"], "id").select("id", "line", "matchId", *fields)
+    return H.raw_table(hist, table, keep_line=True)
 
 
 def refresh(spark: SparkSession, hists: dict[str, DataFrame], out_root: str) -> DataFrame:
