@@ -21,6 +21,9 @@ def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None)
     """Give ``rows`` new lines after the history (in batch, fetch, response, slot order)
     and append them to all four tables as one committed run.  Returns the written rows."""
     run_id = run_id or new_run_id()
+    # Numbering samples its input before partitioning it; materialising the compact
+    # parsed rows first keeps the bodies from being decoded twice.
+    rows = rows.checkpoint(eager=True)
     positioned = with_positions(rows, APPEND_ORDER, "line", start=store.max_line() + F.lit(1))
     return store.append(positioned, run_id)
 

@@ -14,6 +14,7 @@ from matchlens import schema as S
 from matchlens.operators import history as H
 from matchlens.operators import marts as M
 from matchlens.operators import sql_common as Q
+from matchlens.plans.concurrent import run_all
 from matchlens.sources.versioned import VersionedTables
 
 RAW_NAMES = {"hist_match_detail": "match_detail", "hist_shoot": "shoot",
@@ -33,18 +34,23 @@ def refresh(spark: SparkSession, hists: dict[str, DataFrame], out_root: str) ->
     """Load, de-duplicate and summarise the histories; returns the combined marts."""
     tables = VersionedTables(spark, out_root)
     version = tables.new_version()
-    raw = {}
-    for table, short in RAW_NAMES.items():
-        staged = tables.stage(version, f"raw_{short}", H.distinct_rows(raw_with_line(hists[table], table)))
-        raw[table] = spark.read.parquet(staged)
-    counts = {t: df.count() for t, df in raw.items()}
+
+    def load(table: str, short: str):
+        return lambda: tables.stage(version, f"raw_{short}", H.distinct_rows(raw_with_line(hists[table], table)))
+
+    staged = run_all({table: load(table, short) for table, short in RAW_NAMES.items()})
+    raw = {table: spark.read.parquet(path) for table, path in staged.items()}
+    counted = None
+    for table, df in raw.items():
+        c = df.groupBy().count().withColumn("table", F.lit(table))
+        counted = c if counted is None else counted.unionByName(c)
+    counts = {r["table"]: r["count"] for r in counted.collect()}
     if len(set(counts.values())) > 1:
         raise RefreshError(f"history tables differ in row count: {counts}")
     marts = M.four_marts(raw)
-    names = [f"raw_{s}" for s in RAW_NAMES.values()]
-    for short, df in marts.items():
-        tables.stage(version, M.MART_TABLE_NAMES[short], df)
-        names.append(M.MART_TABLE_NAMES[short])
+    run_all({short: (lambda s=short, df=df: tables.stage(version, M.MART_TABLE_NAMES[s], df))
+             for short, df in marts.items()})
+    names = [f"raw_{s}" for s in RAW_NAMES.values()] + [M.MART_TABLE_NAMES[s] for s in marts]
     tables.commit(version, names)
     staged_marts = {short: tables.read(M.MART_TABLE_NAMES[short], version) for short in marts}
     return M.combine_marts(staged_marts)

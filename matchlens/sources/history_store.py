@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 
 from matchlens import schema as S
 from matchlens.functions.values import recode_result
+from matchlens.plans.concurrent import run_all
 from matchlens.sources.tables import HISTORY_NAMES, table_path
 
 PARTICIPANTS = "participants"
@@ -96,13 +97,16 @@ class HistoryStore:
         ppath = f"{self.log_dir}/{PARTICIPANTS}/run={run_id}"
         positioned.write.mode("errorifexists").parquet(ppath)
         written = self.spark.read.parquet(ppath)
-        for name in HISTORY_NAMES:
+
+        def section(name: str):
             fields = S.SECTIONS[S.HISTORY_TABLES[name]]
             stored = S.history_field_names(name)
             text = written.select(
                 F.col("line").cast("bigint").alias("line"), "matchId",
                 *[F.col(f).cast("string").alias(dst) for f, dst in zip(fields, stored)])
-            text.write.mode("errorifexists").parquet(self._run_paths(name, [run_id])[0])
+            return lambda: text.write.mode("errorifexists").parquet(self._run_paths(name, [run_id])[0])
+
+        run_all({name: section(name) for name in HISTORY_NAMES})
         n = written.count()
         marker = self.spark.createDataFrame([(run_id, n)], "run_id string, rows bigint")
         marker.coalesce(1).write.mode("append").parquet(f"{self.log_dir}/_commits")
