@@ -31,6 +31,42 @@ def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return PP.bad_responses(T.responses(spark, data_dir))
 
 
+def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every landed response decodes: outcome, reason when bad, element count."""
+    return PP.outcomes(T.responses(spark, data_dir))
+
+
+def response_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses that carry a top-level matchInfo key (the rest yield nothing)."""
+    return PP.with_match_info(T.responses(spark, data_dir))
+
+
+def end_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participant rows without the excluded end type, labels as sent."""
+    return PP.drop_excluded_end_type(PP.explode(T.responses(spark, data_dir)))
+
+
+def _section(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return PP.section_text(PP.ingest_rows(T.responses(spark, data_dir)), table)
+
+
+def section_match_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match-detail section of every ingested participant, as the history stores it."""
+    return _section(spark, data_dir, "hist_match_detail")
+
+
+def section_shoot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _section(spark, data_dir, "hist_shoot")
+
+
+def section_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _section(spark, data_dir, "hist_pass")
+
+
+def section_defence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _section(spark, data_dir, "hist_defence")
+
+
 def dedupe_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return PP.dedupe_participants(T.responses(spark, data_dir))
 
@@ -244,6 +280,14 @@ def match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(_store(spark, data_dir, "ingest"), T.responses(spark, data_dir))
 
 
+def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match-detail history after appending one ingest of every landed response."""
+    from matchlens.plans.ingest import ingest
+    store = _store(spark, data_dir, "append")
+    ingest(store, T.responses(spark, data_dir))
+    return store.read("hist_match_detail")
+
+
 def hourly_ingest_run(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """One scheduled run; by default the latest run present in the responses."""
     from matchlens.plans.ingest import hourly_run

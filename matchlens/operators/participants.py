@@ -33,8 +33,13 @@ def spread(responses: DataFrame) -> DataFrame:
     """
     if responses.isStreaming:
         return responses
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
+    try:
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        splits = responses.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits decode in place.
+        return responses
+    if splits >= cores:
         return responses
     return responses.repartition(cores, "response_id")
 
@@ -85,10 +90,40 @@ def bad_responses(responses: DataFrame) -> DataFrame:
             .select("response_id", "batch_id", "matchId", "reason"))
 
 
+def with_match_info(responses: DataFrame) -> DataFrame:
+    """Landed responses (each once) whose body is a JSON object with a top-level ``matchInfo`` key."""
+    cols = ["response_id", "batch_id", "fetch_pos", "matchId", "status", "body"]
+    keyed = spread(responses.select(*cols)).withColumn(
+        "_has", F.coalesce(F.array_contains(F.json_object_keys("body"), "matchInfo"), F.lit(False)))
+    return keyed.dropDuplicates(["response_id"]).filter(F.col("_has")).select(*cols)
+
+
+def outcomes(responses: DataFrame) -> DataFrame:
+    """One row per landed response: its outcome, the reason if bad, and its element count."""
+    dec = decoded(responses)
+    return dec.select(
+        "response_id", "batch_id", "fetch_pos", "matchId", "outcome", "reason",
+        F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("participants"),
+    ).dropDuplicates(["response_id"])
+
+
+def drop_excluded_end_type(rows: DataFrame) -> DataFrame:
+    """Participants whose end type is not the excluded code; a missing end type is kept."""
+    return rows.filter(~F.col("matchEndType").eqNullSafe(S.EXCLUDED_END_TYPE))
+
+
+def section_text(rows: DataFrame, table: str) -> DataFrame:
+    """One section of participant rows as its history table stores it: text values,
+    the stored column names, keyed by response_id and slot."""
+    fields = S.SECTIONS[S.HISTORY_TABLES[table]]
+    stored = S.history_field_names(table)
+    return rows.select("response_id", "slot", "matchId",
+                       *[F.col(f).cast("string").alias(dst) for f, dst in zip(fields, stored)])
+
+
 def ingest_filter(rows: DataFrame) -> DataFrame:
     """Drop participants whose end type is the excluded code (NULL is kept); recode results."""
-    kept = rows.filter(~F.col("matchEndType").eqNullSafe(S.EXCLUDED_END_TYPE))
-    return kept.withColumn("matchResult", recode_result(F.col("matchResult")))
+    return drop_excluded_end_type(rows).withColumn("matchResult", recode_result(F.col("matchResult")))
 
 
 def ingest_rows(responses: DataFrame) -> DataFrame:
@@ -119,3 +154,26 @@ def dedupe_participants(responses: DataFrame) -> DataFrame:
 PARTICIPANT_EXPLODE_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM explode"
 MATCH_INGEST_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM ingest"
 DEDUPE_PARTICIPANTS_SQL = f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM firstfetch"
+RESPONSE_FILTER_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES}
+SELECT response_id, batch_id, fetch_pos, matchId, status, body FROM outcomes WHERE has_mi"""
+PAYLOAD_PARSE_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES}
+SELECT response_id, batch_id, fetch_pos, matchId, outcome, reason,
+       CAST(CASE WHEN outcome = 'good' THEN n_el ELSE 0 END AS BIGINT) AS participants
+FROM outcomes"""
+BAD_RESPONSES_SQL = f"""WITH {Q.RESPONSE_OUTCOME_CTES}
+SELECT response_id, batch_id, matchId, reason FROM outcomes WHERE outcome = 'bad'"""
+END_TYPE_FILTER_SQL = (f"WITH {Q.PARTICIPANT_CTES}\nSELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM explode "
+                       f"WHERE matchEndType IS DISTINCT FROM {S.EXCLUDED_END_TYPE}")
+
+
+def _section_sql(table: str) -> str:
+    fields = S.SECTIONS[S.HISTORY_TABLES[table]]
+    stored = S.history_field_names(table)
+    cols = ", ".join(f"CAST({f} AS VARCHAR) AS {dst}" for f, dst in zip(fields, stored))
+    return f"WITH {Q.PARTICIPANT_CTES}\nSELECT response_id, slot, matchId, {cols} FROM ingest"
+
+
+SECTION_MATCH_DETAIL_SQL = _section_sql("hist_match_detail")
+SECTION_SHOOT_SQL = _section_sql("hist_shoot")
+SECTION_PASS_SQL = _section_sql("hist_pass")
+SECTION_DEFENCE_SQL = _section_sql("hist_defence")

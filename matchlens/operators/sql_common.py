@@ -108,6 +108,11 @@ outcomes AS (
          WHEN mi IS NULL THEN 'bad'
          WHEN coalesce(e.no_end_type, false) OR coalesce(e.no_section, false) THEN 'bad'
          ELSE 'good' END AS outcome,
+    CASE WHEN NOT valid THEN 'invalid_json'
+         WHEN NOT has_mi THEN NULL
+         WHEN mi IS NULL THEN 'match_info_not_array'
+         WHEN coalesce(e.no_end_type, false) THEN 'element_without_match_end_type'
+         WHEN coalesce(e.no_section, false) THEN 'element_without_section' END AS reason,
     coalesce(e.n_el, 0) AS n_el, coalesce(e.n_excl, 0) AS n_excl
   FROM rm LEFT JOIN elchk e USING (response_id))"""
 

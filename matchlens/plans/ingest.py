@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import listing as L
 from matchlens.operators import participants as PP
+from matchlens import schema as S
 from matchlens.operators import sql_common as Q
 from matchlens.operators.positions import with_positions
 from matchlens.sources.history_store import HistoryStore
@@ -67,3 +68,16 @@ ids AS (
   ORDER BY md DESC NULLS LAST, matchId DESC LIMIT 100)
 SELECT {Q.PARTICIPANT_COLUMNS_SQL} FROM ingest
 WHERE batch_id = (SELECT b FROM b) AND matchId IN (SELECT matchId FROM ids)"""
+
+
+# Reference statement (DuckDB over the landed tables): the match-detail history after one
+# ingest of all responses, the new lines numbered after the largest existing line.
+HISTORY_APPEND_SQL = f"""WITH {Q.PARTICIPANT_CTES},
+base_max AS (SELECT coalesce(max(line), 0) AS m FROM (
+  SELECT line FROM hist_match_detail UNION ALL SELECT line FROM hist_shoot
+  UNION ALL SELECT line FROM hist_pass UNION ALL SELECT line FROM hist_defence))
+SELECT line, matchId, {", ".join(S.history_field_names("hist_match_detail"))} FROM hist_match_detail
+UNION ALL
+SELECT (SELECT m FROM base_max) + row_number() OVER (ORDER BY batch_id, fetch_pos, response_id, slot), matchId,
+  {", ".join(f"CAST({f} AS VARCHAR)" for f in S.MATCH_DETAIL_FIELDS)}
+FROM ingest"""

@@ -12,6 +12,15 @@ from matchlens.sources import history_csv
 
 CASES = {
     "participant_explode": (jobs.participant_explode, participants.PARTICIPANT_EXPLODE_SQL),
+    "bad_responses": (jobs.bad_responses, participants.BAD_RESPONSES_SQL),
+    "payload_parse": (jobs.payload_parse, participants.PAYLOAD_PARSE_SQL),
+    "response_filter": (jobs.response_filter, participants.RESPONSE_FILTER_SQL),
+    "end_type_filter": (jobs.end_type_filter, participants.END_TYPE_FILTER_SQL),
+    "section_match_detail": (jobs.section_match_detail, participants.SECTION_MATCH_DETAIL_SQL),
+    "section_shoot": (jobs.section_shoot, participants.SECTION_SHOOT_SQL),
+    "section_pass": (jobs.section_pass, participants.SECTION_PASS_SQL),
+    "section_defence": (jobs.section_defence, participants.SECTION_DEFENCE_SQL),
+    "history_append": (jobs.history_append, ingest_plan.HISTORY_APPEND_SQL),
     "match_ingest": (jobs.match_ingest, participants.MATCH_INGEST_SQL),
     "dedupe_participants": (jobs.dedupe_participants, participants.DEDUPE_PARTICIPANTS_SQL),
     "participant_upsert": (jobs.participant_upsert, upsert.PARTICIPANT_UPSERT_SQL),
@@ -59,7 +68,7 @@ CASES = {
 }
 
 # The odd tables exercise parsing and duplicates; these jobs read the responses.
-ODD_CASES = ["participant_explode", "match_ingest", "dedupe_participants", "ingest_quality_report",
+ODD_CASES = ["participant_explode", "payload_parse", "bad_responses", "match_ingest", "dedupe_participants", "ingest_quality_report",
              "refetch_report", "schema_drift_report", "result_label_audit", "winner_loser_deltas",
              "history_import", "latest_matches", "hourly_match_volume", "match_refresh"]
 
