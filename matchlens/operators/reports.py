@@ -49,13 +49,13 @@ def quality_report(facts: DataFrame) -> DataFrame:
     """Per batch: responses by outcome, participants kept or dropped, and re-fetches.
 
     A good response is a re-fetch when its match has a good response in an
-    earlier batch.  Good responses are first counted per (matchId, batch): a
-    match then has at most one row per run, so the per-match window that
-    finds its first batch is bounded by the number of runs, even for an id
-    that is re-served in every run.  Nothing large is joined.
+    earlier batch.  One partially aggregated pass counts everything per
+    (batch, match); a match then has at most one row per run, so the window
+    that finds its first good batch is bounded by the number of runs, even for
+    an id re-served in every run.  The per-batch report sums those rows.
     """
     good = F.col("outcome") == P.GOOD
-    per_batch = facts.groupBy("batch_id").agg(
+    per_run = facts.groupBy("batch_id", "matchId").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("outcome") == P.NO_MATCH_INFO, 1)).alias("error_bodies"),
         F.count(F.when(F.col("outcome") == P.BAD, 1)).alias("bad"),
@@ -64,15 +64,17 @@ def quality_report(facts: DataFrame) -> DataFrame:
         F.sum("participants").alias("participants"),
         F.sum("dropped_end_type_4").alias("dropped_end_type_4"),
     )
-    runs = facts.filter(good).groupBy("matchId", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    runs = runs.withColumn("_first", F.min("batch_id").over(Window.partitionBy("matchId")))
-    refetched = (runs.filter(F.col("batch_id") > F.col("_first"))
-                 .groupBy("batch_id").agg(F.sum("_n").alias("refetched")))
-    report = per_batch.join(refetched, "batch_id", "left")
+    first_good = F.min(F.when(F.col("good") > 0, F.col("batch_id"))).over(Window.partitionBy("matchId"))
+    per_run = per_run.withColumn("_first", first_good)
+    sums = ["responses", "error_bodies", "bad", "good", "empty", "participants", "dropped_end_type_4"]
+    report = per_run.groupBy("batch_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in sums],
+        F.sum(F.when(F.col("batch_id") > F.col("_first"), F.col("good")).otherwise(0)).cast("bigint")
+        .alias("refetched"),
+    )
     return report.select("batch_id", "responses", "error_bodies", "bad", "good", "empty", "participants",
                          "dropped_end_type_4",
-                         (F.col("participants") - F.col("dropped_end_type_4")).alias("kept"),
-                         F.coalesce(F.col("refetched"), F.lit(0)).cast("bigint").alias("refetched"))
+                         (F.col("participants") - F.col("dropped_end_type_4")).alias("kept"), "refetched")
 
 
 def refetch_report(responses: DataFrame) -> DataFrame:
