@@ -19,22 +19,14 @@ def text_to_long(c: Column, name: str) -> Column:
     writes gappy integer columns as ``3.0``) is rounded half away from zero
     through ``decimal(38,0)``.  Text that is not a number stops the job.
     """
-    value = payload_long(c)
-    return (
-        F.when(c.isNull() | (c == ""), F.lit(None).cast("bigint"))
-        .when(value.isNull(), _fail(f"non-numeric text in column {name}"))
-        .otherwise(value)
-    )
+    # The parse appears once: only a NULL result looks at why (empty text or not a number).
+    return F.coalesce(payload_long(c), F.when(c.isNotNull() & (c != ""), _fail(f"non-numeric text in column {name}")))
 
 
 def text_to_double(c: Column, name: str) -> Column:
     """History text to double; empty text and NULL give NULL, other non-numbers fail."""
-    dbl = c.try_cast("double")
-    return (
-        F.when(c.isNull() | (c == ""), F.lit(None).cast("double"))
-        .when(dbl.isNull(), _fail(f"non-numeric text in column {name}"))
-        .otherwise(dbl)
-    )
+    return F.coalesce(c.try_cast("double"),
+                      F.when(c.isNotNull() & (c != ""), _fail(f"non-numeric text in column {name}")))
 
 
 def checked_text(c: Column, name: str, limit: int | None) -> Column:

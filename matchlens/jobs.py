@@ -27,14 +27,18 @@ from matchlens.plans.upsert import ParticipantTable
 from matchlens.sources import history_csv as C
 from matchlens.sources import tables as T
 from matchlens.sources.history_store import HistoryStore
+from matchlens.sources.versioned import VersionedTables
 from matchlens.sources.workspace import job_folder
 
 
 # --- landed responses -> participants ---------------------------------------
 
 def participant_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed participant rows of every readable response (see ``bad_responses`` for the rest)."""
-    return PP.explode(T.responses(spark, data_dir))
+    """Typed participant rows of every readable response; the unreadable ones are set
+    aside, with their reason, in a ``bad_responses`` table under a new job folder."""
+    responses = T.responses(spark, data_dir)
+    PP.bad_responses(responses).write.parquet(f"{job_folder(spark, 'explode')}/bad_responses")
+    return PP.explode(responses)
 
 
 def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,15 @@ def hourly_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- histories --------------------------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return H.raw_table(T.read_table(spark, data_dir, table), table)
+    """Type and number one history, replace its raw table (a new committed version), return it.
+
+    Non-numeric or over-long text stops the write, so no version becomes visible."""
+    tables = VersionedTables(spark, job_folder(spark, f"raw-{table}"))
+    version = tables.new_version()
+    name = "raw_" + table.removeprefix("hist_")
+    tables.stage(version, name, H.raw_table(T.read_table(spark, data_dir, table), table))
+    tables.commit(version, [name])
+    return tables.read(name, version)
 
 
 def raw_match_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:

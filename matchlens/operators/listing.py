@@ -26,7 +26,8 @@ def _order() -> list[Column]:
 
 def latest_matches(index: DataFrame, match_type: int = RANKED_MATCH_TYPE, offset: int = 0,
                    limit: int = DEFAULT_LIMIT, cutoff: Column | None = None) -> DataFrame:
-    """Newest listed ids of one type: date descending (NULL last), then id descending.
+    """Newest listed ids of one type: date descending (NULL last), then id descending;
+    ``rank`` is the 1-based position among the kept ids (after the offset).
 
     Repeated listings and copies collapse in a partially aggregated group-by;
     the ordered limit is a per-partition top-k, so only ``offset + limit`` rows
@@ -35,7 +36,7 @@ def latest_matches(index: DataFrame, match_type: int = RANKED_MATCH_TYPE, offset
     cands = _candidates(index.filter(F.col("matchType") == match_type), cutoff)
     top = cands.orderBy(*_order()).offset(offset).limit(limit) if offset else cands.orderBy(*_order()).limit(limit)
     # The window below sees at most ``limit`` rows.
-    return top.withColumn("rank", (F.row_number().over(Window.orderBy(*_order())) + F.lit(offset)).cast("bigint")) \
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_order())).cast("bigint")) \
               .select("matchId", "matchDate", "rank")
 
 

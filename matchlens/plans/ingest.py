@@ -18,10 +18,14 @@ from matchlens.sources.workspace import new_run_id
 APPEND_ORDER = ["batch_id", "fetch_pos", "response_id", "slot"]
 
 
-def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None,
+                bad: DataFrame | None = None) -> DataFrame:
     """Give ``rows`` new lines after the history (in batch, fetch, response, slot order)
-    and append them to all four tables as one committed run.  Returns the written rows."""
+    and append them to all four tables as one committed run; ``bad`` responses are set
+    aside with the run.  Returns the written rows."""
     run_id = run_id or new_run_id()
+    if bad is not None:
+        store.set_aside(bad, run_id)
     # Numbering samples its input before partitioning it; materialising the compact
     # parsed rows first keeps the bodies from being decoded twice.
     rows = rows.checkpoint(eager=True)
@@ -30,8 +34,9 @@ def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None)
 
 
 def ingest(store: HistoryStore, responses: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Ingest every landed response: the kept, recoded participant rows, appended."""
-    written = append_rows(store, PP.ingest_rows(responses), run_id)
+    """Ingest every landed response: the kept, recoded participant rows are appended and
+    the unreadable responses set aside, both in one committed run."""
+    written = append_rows(store, PP.ingest_rows(responses), run_id, bad=PP.bad_responses(responses))
     return written.drop("line")
 
 

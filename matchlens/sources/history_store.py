@@ -88,6 +88,18 @@ class HistoryStore:
 
     # -- writing -------------------------------------------------------------
 
+    def set_aside(self, bad: DataFrame, run_id: str) -> None:
+        """Keep a run's unreadable responses (with their reason) next to its rows."""
+        bad.write.mode("errorifexists").parquet(f"{self.log_dir}/bad_responses/run={run_id}")
+
+    def bad_responses(self) -> DataFrame:
+        """Unreadable responses of every committed run."""
+        runs = self.committed_runs()
+        schema = "response_id bigint, batch_id bigint, matchId string, reason string"
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*self._run_paths("bad_responses", runs))
+
     def append(self, positioned: DataFrame, run_id: str) -> DataFrame:
         """Append typed participant rows that already carry their new ``line``.
 

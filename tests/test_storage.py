@@ -13,6 +13,7 @@ from matchlens.plans.ingest import ingest
 from matchlens.plans.upsert import ParticipantTable
 from matchlens.sources import history_csv as C
 from matchlens.sources.history_store import HistoryStore
+from matchlens.sources import tables as T
 from matchlens.sources.tables import histories
 from matchlens.sources.versioned import VersionedTables
 
@@ -110,3 +111,12 @@ def test_upsert_run_by_run_equals_all_at_once(spark, tmp_path):
     assert sorted(map(tuple, one.current().select(*key).collect())) == \
         sorted(map(tuple, together.select(*key).collect()))
     assert together.count() == 9
+
+
+def test_ingest_sets_bad_responses_aside(spark, small_dir, tmp_path):
+    responses = T.responses(spark, small_dir)
+    store = HistoryStore(spark, str(tmp_path / "log"), base_dir=small_dir)
+    ingest(store, responses)
+    kept = sorted(tuple(r) for r in store.bad_responses().collect())
+    expected = sorted(tuple(r) for r in participants.bad_responses(responses).collect())
+    assert kept == expected and kept
