@@ -335,15 +335,8 @@ def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four histories as headed CSV under a new folder; report lines and headers."""
-    out = job_folder(spark, "csv")
-    rows = []
-    for name, df in T.histories(spark, data_dir).items():
-        path = f"{out}/{name}"
-        C.write_history_csv(df, path)
-        back = spark.read.options(**C.CSV_READ_OPTIONS).csv(path)
-        rows.append((name, back.count(), C.header_line(spark, path)))
-    return spark.createDataFrame(rows, "name string, data_lines bigint, header string")
+    """Write the four histories as headed CSV (a new export version); report lines and headers."""
+    return C.export_histories(spark, T.histories(spark, data_dir), job_folder(spark, "csv"))
 
 
 # --- learned views ----------------------------------------------------------------

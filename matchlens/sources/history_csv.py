@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from matchlens import schema as S
 from matchlens.operators.positions import with_positions
+from matchlens.plans.concurrent import run_all
+from matchlens.sources.versioned import VersionedTables
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -72,6 +74,20 @@ def read_history_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return lined.select("line", *[F.col(f"`{c}`") for c in names])
 
 
+def export_histories(spark: SparkSession, hists: dict[str, DataFrame], root: str,
+                     chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Write the four histories as CSV into a new version under ``root``, replacing the
+    previous export once all four are written.  Returns name, data_lines and header per file."""
+    tables = VersionedTables(spark, root)
+    version = tables.new_version()
+    paths = {name: tables.path(version, name) for name in hists}
+    run_all({name: (lambda n=name: write_history_csv(hists[n], paths[n], chunk_lines)) for name in hists})
+    tables.commit(version, list(hists))
+    rows = [(name, spark.read.options(**CSV_READ_OPTIONS).csv(path).count(), header_line(spark, path))
+            for name, path in paths.items()]
+    return spark.createDataFrame(rows, "name string, data_lines bigint, header string")
+
+
 def header_line(spark: SparkSession, path: str) -> str:
     """The header line of a written history CSV (every chunk starts with it)."""
     return spark.read.text(path).select("value").first()[0]
