@@ -67,7 +67,7 @@ def read_history_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     names = S.history_columns(table)[1:]
     schema = ", ".join(f"`{c}` string" for c in names)
-    raw = (spark.read.schema(schema + ", chunk string").options(**CSV_READ_OPTIONS).csv(path)
+    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
            .withColumn("_file", F.col("_metadata.file_path"))
            .withColumn("_row", F.monotonically_increasing_id()))
     lined = with_positions(raw, ["_file", "_row"], "line")
