@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions import measures as M
 from matchlens.operators import sql_common as Q
-from matchlens.operators.history import typed_section, wide, with_result
+from matchlens.operators.history import wide, with_result
 
 
 def mart_match_detail(detail: DataFrame) -> DataFrame:
@@ -33,10 +33,6 @@ def mart_defence(defence: DataFrame, detail: DataFrame) -> DataFrame:
     return with_result(defence, detail).groupBy("matchResult").agg(*M.defence_measures())
 
 
-def typed_histories(hists: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: typed_section(df, name) for name, df in hists.items()}
-
-
 def four_marts(typed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four marts from typed histories, each section paired with results by line."""
     detail = typed["hist_match_detail"]

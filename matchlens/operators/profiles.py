@@ -19,7 +19,7 @@ from matchlens.operators.history import wide
 QUANTILE_STATS = ["possession", "passTry", "shootTotal", "dribble", "tackleTry", "averageRating"]
 
 
-def _result_counts(df: DataFrame, key: str) -> list:
+def _result_counts() -> list:
     return [
         F.count(F.lit(1)).alias("participants"),
         F.count(F.when(F.col("matchResult") == "win", 1)).alias("wins"),
@@ -29,7 +29,7 @@ def _result_counts(df: DataFrame, key: str) -> list:
 
 
 def controller_win_rates(detail: DataFrame) -> DataFrame:
-    g = detail.groupBy("controller").agg(*_result_counts(detail, "controller"))
+    g = detail.groupBy("controller").agg(*_result_counts())
     decided = F.col("wins") + F.col("draws") + F.col("losses")
     return g.withColumn("win_share", F.when(decided > 0, F.col("wins") / decided))
 
@@ -37,7 +37,7 @@ def controller_win_rates(detail: DataFrame) -> DataFrame:
 def possession_band_win_rates(detail: DataFrame) -> DataFrame:
     d = detail.filter(F.col("possession").isNotNull()).withColumn(
         "band", (F.floor(F.col("possession") / 10) * 10).cast("bigint"))
-    g = d.groupBy("band").agg(*_result_counts(d, "band"))
+    g = d.groupBy("band").agg(*_result_counts())
     return g.withColumn("win_share", F.col("wins") / F.col("participants"))
 
 
