@@ -71,3 +71,21 @@ def test_positions_rank_every_row_once(spark, keys, parts):
 
 def test_participant_schema_lists_every_field():
     assert [f.name for f in S.participant_schema().fields] == S.PARTICIPANT_COLUMNS
+
+
+texts = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"),
+                                     max_size=12))
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(texts, texts), min_size=1, max_size=25))
+def test_csv_round_trip_keeps_any_text(spark, tmp_path_factory, values):
+    from matchlens.sources import history_csv as C
+
+    # Made-up defence history lines whose two text columns carry arbitrary characters.
+    rows = [(i + 1, a, b, None, None, None) for i, (a, b) in enumerate(values)]
+    df = spark.createDataFrame(rows, S.history_schema("hist_defence"))
+    path = str(tmp_path_factory.mktemp("csv") / "hist_defence")
+    C.write_history_csv(df, path, chunk_lines=7)
+    back = C.read_history_csv(spark, path, "hist_defence").orderBy("line").collect()
+    assert [(r["matchId"], r["blockTry"]) for r in back] == [(a, b) for a, b in values]
