@@ -8,6 +8,11 @@
 Readers see the base plus committed runs only, so a run that fails part-way
 leaves all four histories unchanged.  The result labels are recoded on read,
 which applies the ingest's recoding to the whole history (it is idempotent).
+
+``compact`` rewrites the current history as a snapshot and records which runs
+it covers; readers then take the latest snapshot plus the runs committed
+after it, so the number of folders a read lists stays small however many
+hourly runs have been appended.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from matchlens import schema as S
 from matchlens.functions.values import recode_result
 from matchlens.plans.concurrent import run_all
 from matchlens.sources.tables import HISTORY_NAMES, table_path
+from matchlens.sources.workspace import new_run_id
 
 PARTICIPANTS = "participants"
 
@@ -40,7 +46,18 @@ class HistoryStore:
             return []
         return sorted(r[0] for r in m.select("run_id").distinct().collect())
 
+    def _latest_snapshot(self) -> tuple[str, set[str]] | None:
+        try:
+            m = self.spark.read.parquet(f"{self.log_dir}/_snapshots")
+        except AnalysisException:
+            return None
+        row = m.orderBy(F.col("snapshot_id").desc()).select("snapshot_id", "covered").first()
+        return None if row is None else (row[0], set(row[1]))
+
     def _base(self, name: str) -> DataFrame | None:
+        snap = self._latest_snapshot()
+        if snap is not None:
+            return self.spark.read.parquet(f"{self.log_dir}/snapshot={snap[0]}/{name}")
         if self.base_dir is None:
             return None
         try:
@@ -48,6 +65,12 @@ class HistoryStore:
         except AnalysisException:
             return None
 
+    def _uncovered_runs(self) -> list[str]:
+        """Committed runs not already folded into the latest snapshot."""
+        snap = self._latest_snapshot()
+        covered = snap[1] if snap is not None else set()
+        return [r for r in self.committed_runs() if r not in covered]
+
     def _run_paths(self, table: str, runs: list[str]) -> list[str]:
         return [f"{self.log_dir}/{table}/run={r}" for r in runs]
 
@@ -60,7 +83,7 @@ class HistoryStore:
         if base is not None:
             parts.append(base.select(*[F.col(f"`{c}`").cast("bigint" if c == "line" else "string").alias(c)
                                        for c in cols]))
-        runs = self.committed_runs()
+        runs = self._uncovered_runs()
         if runs:
             parts.append(self.spark.read.schema(schema).parquet(*self._run_paths(name, runs)).select(*cols))
         if not parts:
@@ -88,6 +111,18 @@ class HistoryStore:
 
     # -- writing -------------------------------------------------------------
 
+    def compact(self) -> str:
+        """Write the four histories as they now read into a new snapshot; returns its id."""
+        snapshot_id = new_run_id()
+        covered = self.committed_runs()
+        folder = f"{self.log_dir}/snapshot={snapshot_id}"
+        tables = self.read_all()
+        run_all({name: (lambda n=name: tables[n].write.mode("errorifexists").parquet(f"{folder}/{n}"))
+                 for name in HISTORY_NAMES})
+        marker = self.spark.createDataFrame([(snapshot_id, covered)], "snapshot_id string, covered array<string>")
+        marker.coalesce(1).write.mode("append").parquet(f"{self.log_dir}/_snapshots")
+        return snapshot_id
+
     def set_aside(self, bad: DataFrame, run_id: str) -> None:
         """Keep a run's unreadable responses (with their reason) next to its rows."""
         bad.write.mode("errorifexists").parquet(f"{self.log_dir}/bad_responses/run={run_id}")

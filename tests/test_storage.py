@@ -120,3 +120,15 @@ def test_ingest_sets_bad_responses_aside(spark, small_dir, tmp_path):
     kept = sorted(tuple(r) for r in store.bad_responses().collect())
     expected = sorted(tuple(r) for r in participants.bad_responses(responses).collect())
     assert kept == expected and kept
+
+
+def test_compaction_keeps_the_history_and_later_runs(spark, small_dir, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "log"), base_dir=small_dir)
+    ingest(store, _responses(spark))
+    before = {n: sorted(map(tuple, df.collect())) for n, df in store.read_all().items()}
+    store.compact()
+    assert {n: sorted(map(tuple, df.collect())) for n, df in store.read_all().items()} == before
+    ingest(store, _responses(spark))
+    after = store.read("hist_defence")
+    assert after.count() == len(before["hist_defence"]) + 11
+    assert after.select("line").distinct().count() == after.count()
