@@ -222,6 +222,11 @@ def possession_band_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.possession_band_win_rates(detail)
 
 
+def end_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participants and result shares per end type, to show what each code means."""
+    return PR.end_type_profile(PP.explode(T.responses(spark, data_dir)))
+
+
 def result_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.result_profile(T.histories(spark, data_dir))
 

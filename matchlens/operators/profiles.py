@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens import schema as S
+from matchlens.functions.values import recode_result
 from matchlens.operators import sql_common as Q
 from matchlens.operators.history import wide
 
@@ -50,6 +51,18 @@ def _unpivot(df: DataFrame, keys: list[str], stats: list[str], parts: dict[str,
     return df.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(*keys, "_e.*")
 
 
+def end_type_profile(exploded: DataFrame) -> DataFrame:
+    """Participants and results per end type, over every parsed participant (end type 4 included).
+
+    Results are recoded as the ingest would; ``other`` counts any other label or none.
+    """
+    rows = exploded.withColumn("matchResult", recode_result(F.col("matchResult")))
+    g = rows.groupBy("matchEndType").agg(
+        *_result_counts(),
+        F.count(F.when(~F.coalesce(F.col("matchResult").isin("win", "draw", "lose"), F.lit(False)), 1)).alias("other"))
+    return g.withColumn("win_share", F.col("wins") / F.col("participants"))
+
+
 def result_profile(hists: dict[str, DataFrame]) -> DataFrame:
     """n, total and mean of each of the 46 numeric statistics per match result."""
     stats = S.NUMERIC_STATS
@@ -134,3 +147,10 @@ p AS (
 c AS (SELECT matchResult, stat, count(value) AS n FROM v GROUP BY matchResult, stat)
 SELECT c.matchResult, c.stat, c.n, p.p50, p.p90 FROM c LEFT JOIN p
   ON p.matchResult IS NOT DISTINCT FROM c.matchResult AND p.stat = c.stat"""
+END_TYPE_PROFILE_SQL = f"""WITH {Q.PARTICIPANT_CTES},
+recoded AS (SELECT matchEndType, CASE matchResult WHEN '승' THEN 'win' WHEN '패' THEN 'lose' WHEN '무' THEN 'draw'
+                                       ELSE matchResult END AS matchResult FROM explode)
+SELECT matchEndType, {_COUNTS},
+  count(CASE WHEN NOT coalesce(matchResult IN ('win', 'draw', 'lose'), false) THEN 1 END) AS other,
+  count(CASE WHEN matchResult = 'win' THEN 1 END) / count(*) AS win_share
+FROM recoded GROUP BY matchEndType"""
