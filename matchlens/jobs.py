@@ -217,6 +217,12 @@ def controller_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.controller_win_rates(detail)
 
 
+def controller_season_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win share per season and controller, to see whether controller choice matters more over time."""
+    (detail,) = _typed(spark, data_dir, "hist_match_detail")
+    return PR.controller_season_shift(detail)
+
+
 def possession_band_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     (detail,) = _typed(spark, data_dir, "hist_match_detail")
     return PR.possession_band_win_rates(detail)

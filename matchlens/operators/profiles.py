@@ -35,6 +35,13 @@ def controller_win_rates(detail: DataFrame) -> DataFrame:
     return g.withColumn("win_share", F.when(decided > 0, F.col("wins") / decided))
 
 
+def controller_season_shift(detail: DataFrame) -> DataFrame:
+    """Per (seasonId, controller) as stored: participants, results and win share of decided lines."""
+    g = detail.groupBy("seasonId", "controller").agg(*_result_counts())
+    decided = F.col("wins") + F.col("draws") + F.col("losses")
+    return g.withColumn("win_share", F.when(decided > 0, F.col("wins") / decided))
+
+
 def possession_band_win_rates(detail: DataFrame) -> DataFrame:
     d = detail.filter(F.col("possession").isNotNull()).withColumn(
         "band", (F.floor(F.col("possession") / 10) * 10).cast("bigint"))
@@ -154,3 +161,8 @@ SELECT matchEndType, {_COUNTS},
   count(CASE WHEN NOT coalesce(matchResult IN ('win', 'draw', 'lose'), false) THEN 1 END) AS other,
   count(CASE WHEN matchResult = 'win' THEN 1 END) / count(*) AS win_share
 FROM recoded GROUP BY matchEndType"""
+CONTROLLER_SEASON_SHIFT_SQL = _DETAIL + f"""SELECT seasonId, controller, {_COUNTS},
+  CASE WHEN count(CASE WHEN matchResult IN ('win', 'draw', 'lose') THEN 1 END) > 0
+       THEN count(CASE WHEN matchResult = 'win' THEN 1 END)
+            / count(CASE WHEN matchResult IN ('win', 'draw', 'lose') THEN 1 END) END AS win_share
+FROM t_hist_match_detail GROUP BY seasonId, controller"""

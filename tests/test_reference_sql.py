@@ -55,6 +55,7 @@ CASES = {
     "possession_band_win_rates": (jobs.possession_band_win_rates, profiles.POSSESSION_BAND_WIN_RATES_SQL),
     "result_profile": (jobs.result_profile, profiles.RESULT_PROFILE_SQL),
     "end_type_profile": (jobs.end_type_profile, profiles.END_TYPE_PROFILE_SQL),
+    "controller_season_shift": (jobs.controller_season_shift, profiles.CONTROLLER_SEASON_SHIFT_SQL),
     "stat_percentiles_by_result": (jobs.stat_percentiles_by_result, profiles.STAT_PERCENTILES_BY_RESULT_SQL),
     "ingest_quality_report": (jobs.ingest_quality_report, reports.INGEST_QUALITY_REPORT_SQL),
     "refetch_report": (jobs.refetch_report, reports.REFETCH_REPORT_SQL),
