@@ -44,3 +44,11 @@ def test_per_type_top_k_limits_each_partition_first(spark, small_dir):
 def test_mart_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.mart_shoot(spark, small_dir))
     assert "shootHeading" not in plan
+
+
+def test_command_line_offers_every_job():
+    from matchlens.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"participant_explode", "match_refresh", "result_marts_single_pass", "win_factor_model"} <= names
+    assert not any(n.startswith("_") for n in names)
