@@ -19,6 +19,7 @@ from matchlens.operators import profiles as PR
 from matchlens.operators import reports as R
 from matchlens.operators.learn import STYLE_FIELDS
 from matchlens.operators.learn import playstyle_clusters as cluster
+from matchlens.operators.learn import style_profiles
 from matchlens.operators.learn import win_factor_model as fit_and_score
 from matchlens.plans.bootstrap import bootstrap
 from matchlens.plans.ingest import hourly_run, ingest
@@ -359,3 +360,9 @@ def win_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play styles of every history line (participant), from the typed wide history."""
     return cluster(H.wide(T.histories(spark, data_dir), STYLE_FIELDS))
+
+
+def playstyle_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each play style is: its size, win share and mean profile."""
+    wide = H.wide(T.histories(spark, data_dir), STYLE_FIELDS)
+    return style_profiles(cluster(wide), wide)

@@ -73,3 +73,10 @@ def test_playstyles_cover_every_line(spark, small_dir):
     assert styles.count() == n_lines
     assert styles.select("line").distinct().count() == n_lines
     assert styles.select("style").distinct().count() > 1
+
+
+def test_playstyle_profiles_account_for_every_line(spark, small_dir):
+    profiles = jobs.playstyle_profiles(spark, small_dir).collect()
+    n_lines = T.read_table(spark, small_dir, "hist_match_detail").count()
+    assert sum(r["participants"] for r in profiles) == n_lines
+    assert all(0 <= r["win_share"] <= 1 for r in profiles)
