@@ -25,20 +25,26 @@ def lower_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def _windows(stride: int) -> Column:
-    """Hashes of every mask at every ``stride``-th place, as structs of place and hash, from ``hashes``."""
-    masks = ", ".join(f"struct(cast(i as int) as place, xxhash64({m}, "
-                      + ", ".join(f"hashes[i + {p}]" for p in mask) + ") as seed)" for m, mask in enumerate(MASKS))
-    return F.expr(f"""
-        case when size(hashes) < {SPAN} then cast(array() as array<struct<place: int, seed: bigint>>)
-        else flatten(transform(sequence(0, size(hashes) - {SPAN}, {stride}), i -> array({masks}))) end""")
-
-
 def _seeded(rows: DataFrame, key: str, stride: int) -> DataFrame:
+    """The hash (``seed``) of every mask at every ``stride``-th ``place`` of every text."""
     hashed = rows.select(key, F.transform(lower_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     # The outer form keeps the optimizer from computing the windows a second time in a filter on their number.
-    return (hashed.select(key, _windows(stride).alias("windows"))
-            .select(key, F.inline_outer("windows")).where(F.col("seed").isNotNull()))
+    windows = hashed.select(key, F.expr(f"""
+        posexplode_outer(case when size(hashes) >= {SPAN} then transform(
+            sequence(0, size(hashes) - {SPAN}, {stride}), i -> slice(hashes, i + 1, {SPAN})) end) as (nth, words)"""))
+    seeds = [F.xxhash64(F.lit(m), *[F.col("words")[i] for i in mask]) for m, mask in enumerate(MASKS)]
+    return (windows.where(F.col("nth").isNotNull())
+            .select(key, (F.col("nth") * stride).alias("place"), F.explode(F.array(*seeds)).alias("seed")))
+
+
+#: Whether some run of an item's words agrees with the document in enough of them, and how many agree in all.
+AGREEMENT = """
+    transform(array(transform(item_words, (w, i) ->
+                  case when i + at_word >= 0 and get(doc_words, i + at_word) = w then 1 else 0 end)),
+              agree -> named_struct(
+                  'leaks', exists(sequence(0, size(agree) - least({window}, size(agree))), i ->
+                      aggregate(slice(agree, i + 1, {window}), 0, (a, x) -> a + x) >= {share} * least({window}, size(agree))),
+                  'words', aggregate(agree, 0, (a, x) -> a + x)))[0]"""
 
 
 def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float = 0.8,
@@ -53,27 +59,23 @@ def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float
 
     Items under nine words are too short to tell a leak from chance and are never reported.
     Null and empty texts match nothing, rows with a null id are ignored, repeated rows give one
-    pair, and other columns don't matter.
+    pair, and other columns don't matter.  ``spark.checkpoint.dir`` must be set.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     tests = tests.where(F.col("item_id").isNotNull()).select("item_id", "text")
     seeds = _seeded(tests, "item_id", 1).withColumnRenamed("place", "item_place").distinct()
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_WINDOWS else seeds
     hits = (_seeded(docs, "doc_id", stride).join(seeds, "seed")
-            .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("at_word")).distinct())
+            .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("at_word")).distinct().checkpoint())
     item_words = tests.select("item_id", lower_words(F.col("text")).alias("item_words"))
     doc_words = (docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
                  .select("doc_id", lower_words(F.col("text")).alias("doc_words")))
     return (hits.join(doc_words, "doc_id").join(item_words, "item_id")
-            .withColumn("agree", F.expr("""transform(item_words, (w, i) ->
-                case when i + at_word >= 0 and get(doc_words, i + at_word) = w then 1 else 0 end)"""))
-            .withColumn("run", F.least(F.lit(window), F.size("agree")))
-            .where(F.expr(f"""exists(sequence(0, size(agree) - run), i ->
-                aggregate(slice(agree, i + 1, run), 0, (a, x) -> a + x) >= {share} * run)"""))
-            .groupBy("doc_id", "item_id")
-            .agg(F.min("at_word").alias("at_word"),
-                 F.max(F.aggregate("agree", F.lit(0), lambda a, x: a + x)).alias("matched_words"),
-                 F.max(F.size("item_words")).alias("item_words")))
+            .select("doc_id", "item_id", "at_word", F.size("item_words").alias("item_words"),
+                    F.expr(AGREEMENT.format(window=window, share=share)).alias("agreement"))
+            .where("agreement.leaks").groupBy("doc_id", "item_id")
+            .agg(F.min("at_word").alias("at_word"), F.max("agreement.words").alias("matched_words"),
+                 F.max("item_words").alias("item_words")))
 
 
 def without_leaks(docs: DataFrame, tests: DataFrame, **limits) -> DataFrame:
