@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -27,7 +27,7 @@ LONGEST_KEPT = 48
 class Remembered(dict):
     """A dictionary that computes missing values and forgets the older half when it is full."""
 
-    def __init__(self, compute: Callable, size: int = 800_000):
+    def __init__(self, compute: Callable, size: int = 600_000):
         super().__init__()
         self.compute, self.half, self.older = compute, size // 2, {}
 
@@ -53,10 +53,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = Remembered(self._encode)
+        self.pieces = Remembered(self._piece)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        # No token joins a letter or digit and the stop after it, so the word answers for both.  From U+0130 on,
+        # lower-casing or composing may turn a letter into one with a mark, which a token can join to the stop.
+        if len(piece) > 2 and piece[-1] in ".," and piece[-2] < "\u0130" and piece[-2].isalnum():
+            return self.pieces[piece[:-1]] + self.pieces[piece[-1]]
+        return self._encode(piece)
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian bytes; none for a null text."""
