@@ -59,6 +59,8 @@ def _element_complete(e: Column) -> Column:
     return _is_excluded(e["matchDetail"]["matchEndType"]) | have_all
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
 _CODES = [GOOD, NO_MATCH_INFO, BAD, BAD, BAD, BAD]
 _REASONS = [None, None, REASON_INVALID_JSON, REASON_NOT_ARRAY, REASON_NO_END_TYPE, REASON_NO_SECTION]
 
@@ -73,12 +75,14 @@ def decode(responses: DataFrame) -> DataFrame:
     needs no filter.
     """
     keys = F.col("_keys")
+    # As the one element of an array, a body can't hide text after its end or a second document.
+    in_array = F.concat(F.lit("["), F.col("body"), F.lit("]"))
     el = F.col("_els")
     has_match_info = F.coalesce(F.array_contains(keys, "matchInfo"), F.lit(False))
     missing_end_type = F.exists(el, lambda e: e.isNull() | ~_element_has_end_type(e))
     missing_section = F.exists(el, lambda e: ~_element_complete(e))
     code = (
-        F.when(keys.isNull() & F.get_json_object("body", "$").isNull(), F.lit(2))
+        F.when(~F.col("_valid"), F.lit(2))
         .when(~has_match_info, F.lit(1))
         .when(el.isNull(), F.lit(3))
         .when(missing_end_type, F.lit(4))
@@ -90,13 +94,15 @@ def decode(responses: DataFrame) -> DataFrame:
     reason = F.element_at(F.array(*[F.lit(x).cast("string") for x in _REASONS]), c + 1)
     return (
         responses.withColumn("_keys", F.json_object_keys("body"))
-        .withColumn("_els", F.when(F.coalesce(F.array_contains("_keys", "matchInfo"), F.lit(False)),
-                                   F.from_json(F.col("body"), DOCUMENT_SCHEMA)["matchInfo"]))
+        .withColumn("_docs", F.when(has_match_info, F.from_json(in_array, f"array<{DOCUMENT_SCHEMA}>", STRICT)))
+        .withColumn("_els", F.get("_docs", F.lit(0))["matchInfo"])
+        .withColumn("_valid", F.when(has_match_info, F.coalesce(F.size("_docs") == 1, F.lit(False)))
+                    .otherwise(F.coalesce(F.size(F.from_json(in_array, "array<string>", STRICT)) == 1, F.lit(False))))
         .withColumn("_code", code)
         .withColumn("outcome", outcome)
         .withColumn("reason", reason)
         .withColumn("elements", F.when(c == 0, el))
-        .drop("_keys", "_els", "_code")
+        .drop("_keys", "_docs", "_els", "_valid", "_code")
     )
 
 

@@ -25,7 +25,7 @@ def text_to_long(c: Column, name: str) -> Column:
 
 def text_to_double(c: Column, name: str) -> Column:
     """History text to double; empty text and NULL give NULL, other non-numbers fail."""
-    return F.coalesce(c.try_cast("double"),
+    return F.coalesce(payload_double(c),
                       F.when(c.isNotNull() & (c != ""), _fail(f"non-numeric text in column {name}")))
 
 
@@ -36,10 +36,10 @@ def checked_text(c: Column, name: str, limit: int | None) -> Column:
     return F.when(F.length(c) > limit, _fail(f"text longer than {limit} in column {name}")).otherwise(c)
 
 
-def typed_field(c: Column, name: str) -> Column:
+def typed_field(c: Column, name: str, check_length: bool = True) -> Column:
     """Type one stored history column by the field's declared type."""
     if name in S.TEXT_FIELDS:
-        return checked_text(c, name, S.TEXT_LIMITS.get(name))
+        return checked_text(c, name, S.TEXT_LIMITS.get(name) if check_length else None)
     if name in S.DOUBLE_FIELDS:
         return text_to_double(c, name)
     return text_to_long(c, name)
@@ -55,7 +55,8 @@ def payload_long(c: Column) -> Column:
 
 
 def payload_double(c: Column) -> Column:
-    return c.try_cast("double")
+    """Text of a decimal number to double; anything else, ``NaN`` and ``7.5d`` included, is NULL."""
+    return F.when(c.try_cast("decimal(38,9)").isNotNull(), c.try_cast("double"))
 
 
 def recode_result(c: Column) -> Column:

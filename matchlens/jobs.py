@@ -113,11 +113,11 @@ def hourly_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- histories --------------------------------------------------------------
 
-def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _raw(spark: SparkSession, data_dir: str, table: str, store_dir: str | None) -> DataFrame:
     """Type and number one history, replace its raw table (a new committed version), return it.
 
     Non-numeric or over-long text stops the write, so no version becomes visible."""
-    tables = VersionedTables(spark, job_folder(spark, f"raw-{table}"))
+    tables = VersionedTables(spark, store_dir or job_folder(spark, f"raw-{table}"))
     version = tables.new_version()
     name = "raw_" + table.removeprefix("hist_")
     tables.stage(version, name, H.raw_table(T.read_table(spark, data_dir, table), table))
@@ -125,20 +125,20 @@ def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return tables.read(name, version)
 
 
-def raw_match_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir, "hist_match_detail")
+def raw_match_detail_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _raw(spark, data_dir, "hist_match_detail", store_dir)
 
 
-def raw_shoot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir, "hist_shoot")
+def raw_shoot_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _raw(spark, data_dir, "hist_shoot", store_dir)
 
 
-def raw_pass_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir, "hist_pass")
+def raw_pass_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _raw(spark, data_dir, "hist_pass", store_dir)
 
 
-def raw_defence_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir, "hist_defence")
+def raw_defence_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _raw(spark, data_dir, "hist_defence", store_dir)
 
 
 def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,54 +301,59 @@ def win_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- jobs that write ------------------------------------------------------------
 
-def _store(spark: SparkSession, data_dir: str, job: str):
-    return HistoryStore(spark, job_folder(spark, job), base_dir=data_dir)
+# Each takes ``store_dir``, the lasting folder that a schedule passes to every run: later runs add to or
+# replace what earlier ones left there.  Without it a run starts a folder of its own.
+def _store(spark: SparkSession, data_dir: str, job: str, store_dir: str | None):
+    return HistoryStore(spark, store_dir or job_folder(spark, job), base_dir=data_dir)
 
 
-def match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest all landed responses into the histories of ``data_dir`` (appended in a
     new run folder; the given tables stay as they are) and return the appended rows."""
-    return ingest(_store(spark, data_dir, "ingest"), T.responses(spark, data_dir))
+    return ingest(_store(spark, data_dir, "ingest", store_dir), T.responses(spark, data_dir))
 
 
-def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The match-detail history after appending one ingest of every landed response."""
-    store = _store(spark, data_dir, "append")
+    store = _store(spark, data_dir, "append", store_dir)
     ingest(store, T.responses(spark, data_dir))
     return store.read("hist_match_detail")
 
 
-def hourly_ingest_run(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+def hourly_ingest_run(spark: SparkSession, data_dir: str, batch_id: int | None = None,
+                      store_dir: str | None = None) -> DataFrame:
     """One scheduled run; by default the latest run present in the responses."""
     responses = T.responses(spark, data_dir)
     if batch_id is None:
         batch_id = responses.agg({"batch_id": "max"}).first()[0]
-    return hourly_run(_store(spark, data_dir, "hourly-run"), T.match_index(spark, data_dir), responses, batch_id)
+    store = _store(spark, data_dir, "hourly-run", store_dir)
+    return hourly_run(store, T.match_index(spark, data_dir), responses, batch_id)
 
 
-def participant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = ParticipantTable(spark, job_folder(spark, "participants"))
+def participant_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    table = ParticipantTable(spark, store_dir or job_folder(spark, "participants"))
     return table.merge(PP.ingest_rows(T.responses(spark, data_dir)))
 
 
-def match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh(spark, T.histories(spark, data_dir), job_folder(spark, "refresh"))
+def match_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return refresh(spark, T.histories(spark, data_dir), store_dir or job_folder(spark, "refresh"))
 
 
-def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest every landed response, then refresh the marts over the grown history."""
-    store = _store(spark, data_dir, "cycle")
+    store = _store(spark, data_dir, "cycle", store_dir)
     ingest(store, T.responses(spark, data_dir))
-    return refresh(spark, store.read_all(), job_folder(spark, "cycle-refresh"))
+    marts = f"{store_dir.rstrip('/')}/marts" if store_dir else job_folder(spark, "cycle-refresh")
+    return refresh(spark, store.read_all(), marts)
 
 
 def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap(spark, data_dir)
 
 
-def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_csv_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the four histories as headed CSV (a new export version); report lines and headers."""
-    return C.export_histories(spark, T.histories(spark, data_dir), job_folder(spark, "csv"))
+    return C.export_histories(spark, T.histories(spark, data_dir), store_dir or job_folder(spark, "csv"))
 
 
 # --- learned views ----------------------------------------------------------------

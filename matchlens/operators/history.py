@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 from matchlens import schema as S
 from matchlens.functions.values import checked_text, typed_field
 from matchlens.operators import sql_common as Q
-from matchlens.operators.positions import with_positions
+from matchlens.operators.positions import with_line_ids
 
 
-def typed_section(hist: DataFrame, table: str, keep_line: bool = True) -> DataFrame:
+def typed_section(hist: DataFrame, table: str, keep_line: bool = True, check_length: bool = True) -> DataFrame:
     """Type one history table: numbers to bigint/double, text checked for length.
 
     The history's ``goalPenaltykick`` column comes out as ``goalPenaltyKick``.
-    Non-numeric text in a numeric column, or over-long text, stops the job.
+    Non-numeric text in a numeric column stops the job, and so does text longer than
+    its raw table allows, unless ``check_length`` is off.
     """
     fields = S.SECTIONS[S.HISTORY_TABLES[table]]
     stored = S.history_field_names(table)
     cols = [F.col("line").cast("bigint").alias("line")] if keep_line else []
-    cols.append(checked_text(F.col("matchId"), "matchId", S.TEXT_LIMITS["matchId"]).alias("matchId"))
-    cols += [typed_field(F.col(f"`{src}`"), dst).alias(dst) for src, dst in zip(stored, fields)]
+    limit = S.TEXT_LIMITS["matchId"] if check_length else None
+    cols.append(checked_text(F.col("matchId"), "matchId", limit).alias("matchId"))
+    cols += [typed_field(F.col(f"`{src}`"), dst, check_length).alias(dst) for src, dst in zip(stored, fields)]
     return hist.select(*cols)
 
 
@@ -38,14 +40,14 @@ def raw_table(hist: DataFrame, table: str, keep_line: bool = False) -> DataFrame
     """
     typed = typed_section(hist, table)
     fields = S.SECTIONS[S.HISTORY_TABLES[table]]
-    return with_positions(typed, ["line"], "id").select("id", *(["line"] if keep_line else []), "matchId", *fields)
+    return with_line_ids(typed).select("id", *(["line"] if keep_line else []), "matchId", *fields)
 
 
 def row_ids(hists: dict[str, DataFrame]) -> DataFrame:
     """(name, line, id) for every line of every history; ids dense from 1 per table."""
     out = None
     for name, df in hists.items():
-        part = with_positions(df.select("line"), ["line"], "id").select(
+        part = with_line_ids(df.select("line")).select(
             F.lit(name).alias("name"), "line", "id")
         out = part if out is None else out.unionByName(part)
     return out
@@ -59,7 +61,7 @@ def wide(hists: dict[str, DataFrame], fields: list[str] | None = None) -> DataFr
     matchId); unused tables are not read at all.
     """
     wanted = set(fields) if fields is not None else None
-    base = typed_section(hists["hist_match_detail"], "hist_match_detail")
+    base = typed_section(hists["hist_match_detail"], "hist_match_detail", check_length=False)
     base_fields = [f for f in S.MATCH_DETAIL_FIELDS if wanted is None or f in wanted]
     out = base.select("line", "matchId", *base_fields)
     for table in ("hist_shoot", "hist_pass", "hist_defence"):
@@ -67,7 +69,7 @@ def wide(hists: dict[str, DataFrame], fields: list[str] | None = None) -> DataFr
         need = [f for f in sec if wanted is None or f in wanted]
         if not need:
             continue
-        t = typed_section(hists[table], table).select("line", *need)
+        t = typed_section(hists[table], table, check_length=False).select("line", *need)
         out = out.join(t, "line", "left")
     order = ["line", "matchId"] + [f for f in S.ALL_FIELDS if wanted is None or f in wanted]
     return out.select(*order)
@@ -113,12 +115,7 @@ def alignment_check(hists: dict[str, DataFrame]) -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Whole-row duplicate removal over every column of a raw table, id included.
-
-    Given a raw table that still carries ``line`` (one line per id), the
-    de-duplication groups on it too; the rows are already range-partitioned on
-    ``line`` by the numbering, so Spark needs no further shuffle.
-    """
+    """Whole-row duplicate removal over every column of a raw table, id included (one shuffle)."""
     return raw.distinct()
 
 

@@ -42,3 +42,25 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "id", start
         .withColumn(name, F.col("_pos_off") + F.col("_pos_idx") + (start if isinstance(start, Column) else F.lit(start)))
         .drop("_pos_part", "_pos_idx", "_pos_off")
     )
+
+
+#: Lines numbered by one task.
+LINE_RANGE = 1 << 18
+
+
+def with_line_ids(df: DataFrame, name: str = "id") -> DataFrame:
+    """Add column ``name``: the 1-based rank of the row's ``line``, a unique whole number.
+
+    Fixed ranges of lines are counted from the ``line`` column alone; a row's rank is the number
+    of lines in earlier ranges and its place in its own.
+    """
+    part = F.floor(F.col("line") / LINE_RANGE)
+    counts = df.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (df.withColumn("_range", part)
+            .withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy("line")))
+            .join(offsets, "_range")
+            .withColumn(name, F.col("_before") + F.col("_place"))
+            .drop("_range", "_place", "_before"))

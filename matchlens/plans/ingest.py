@@ -12,7 +12,7 @@ from matchlens.operators import participants as PP
 from matchlens import schema as S
 from matchlens.operators import sql_common as Q
 from matchlens.operators.positions import with_positions
-from matchlens.sources.history_store import HistoryStore
+from matchlens.sources.history_store import BAD_SCHEMA, HistoryStore
 from matchlens.sources.workspace import new_run_id
 
 APPEND_ORDER = ["batch_id", "fetch_pos", "response_id", "slot"]
@@ -24,8 +24,9 @@ def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None,
     and append them to all four tables as one committed run; ``bad`` responses are set
     aside with the run.  Returns the written rows."""
     run_id = run_id or new_run_id()
-    if bad is not None:
-        store.set_aside(bad, run_id)
+    if bad is None:
+        bad = store.spark.createDataFrame([], BAD_SCHEMA)
+    store.set_aside(bad, run_id)
     # Numbering samples its input before partitioning it; materialising the compact
     # parsed rows first keeps the bodies from being decoded twice.
     rows = rows.checkpoint(eager=True)

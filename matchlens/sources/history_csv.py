@@ -55,7 +55,17 @@ def write_history_csv(hist: DataFrame, path: str, chunk_lines: int = DEFAULT_CHU
            .repartition("chunk")
            .sortWithinPartitions("chunk", "line")
            .select(*cols, "chunk"))
-    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).partitionBy("chunk").csv(path)
+    if hist.isEmpty():
+        # One chunk with nothing but the header.
+        (hist.select(*cols).coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+         .csv(f"{path}/chunk=00000000"))
+    else:
+        out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).partitionBy("chunk").csv(path)
+
+
+def _read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    schema = ", ".join(f"`{c}` string" for c in S.history_columns(table)[1:])
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -66,8 +76,7 @@ def read_history_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     piece), and files are ordered by path, which orders the chunks.
     """
     names = S.history_columns(table)[1:]
-    schema = ", ".join(f"`{c}` string" for c in names)
-    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    raw = (_read_text(spark, path, table)
            .withColumn("_file", F.col("_metadata.file_path"))
            .withColumn("_row", F.monotonically_increasing_id()))
     lined = with_positions(raw, ["_file", "_row"], "line")
@@ -83,7 +92,7 @@ def export_histories(spark: SparkSession, hists: dict[str, DataFrame], root: str
     paths = {name: tables.path(version, name) for name in hists}
     run_all({name: (lambda n=name: write_history_csv(hists[n], paths[n], chunk_lines)) for name in hists})
     tables.commit(version, list(hists))
-    rows = [(name, spark.read.options(**CSV_READ_OPTIONS).csv(path).count(), header_line(spark, path))
+    rows = [(name, _read_text(spark, path, name).count(), header_line(spark, path))
             for name, path in paths.items()]
     return spark.createDataFrame(rows, "name string, data_lines bigint, header string")
 

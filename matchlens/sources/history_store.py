@@ -28,6 +28,7 @@ from matchlens.sources.tables import HISTORY_NAMES, table_path
 from matchlens.sources.workspace import new_run_id
 
 PARTICIPANTS = "participants"
+BAD_SCHEMA = "response_id bigint, batch_id bigint, matchId string, reason string"
 
 
 class HistoryStore:
@@ -54,10 +55,9 @@ class HistoryStore:
         row = m.orderBy(F.col("snapshot_id").desc()).select("snapshot_id", "covered").first()
         return None if row is None else (row[0], set(row[1]))
 
-    def _base(self, name: str) -> DataFrame | None:
-        snap = self._latest_snapshot()
-        if snap is not None:
-            return self.spark.read.parquet(f"{self.log_dir}/snapshot={snap[0]}/{name}")
+    def _base(self, name: str, snapshot: str | None) -> DataFrame | None:
+        if snapshot is not None:
+            return self.spark.read.parquet(f"{self.log_dir}/snapshot={snapshot}/{name}")
         if self.base_dir is None:
             return None
         try:
@@ -65,25 +65,27 @@ class HistoryStore:
         except AnalysisException:
             return None
 
-    def _uncovered_runs(self) -> list[str]:
-        """Committed runs not already folded into the latest snapshot."""
-        snap = self._latest_snapshot()
-        covered = snap[1] if snap is not None else set()
-        return [r for r in self.committed_runs() if r not in covered]
+    def view(self) -> tuple[str | None, list[str], list[str]]:
+        """What a reader sees now: the latest snapshot, the runs in it, and the runs committed since.
+
+        Tables read with the same view hold the same lines, whatever is committed meanwhile.
+        """
+        snapshot, covered = self._latest_snapshot() or (None, set())
+        return snapshot, sorted(covered), [r for r in self.committed_runs() if r not in covered]
 
     def _run_paths(self, table: str, runs: list[str]) -> list[str]:
         return [f"{self.log_dir}/{table}/run={r}" for r in runs]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, view: tuple[str | None, list[str], list[str]] | None = None) -> DataFrame:
         """One history table as stored text: base lines, then every committed run."""
+        snapshot, _, runs = view or self.view()
         cols = S.history_columns(name)
         schema = S.history_schema(name)
         parts = []
-        base = self._base(name)
+        base = self._base(name, snapshot)
         if base is not None:
             parts.append(base.select(*[F.col(f"`{c}`").cast("bigint" if c == "line" else "string").alias(c)
                                        for c in cols]))
-        runs = self._uncovered_runs()
         if runs:
             parts.append(self.spark.read.schema(schema).parquet(*self._run_paths(name, runs)).select(*cols))
         if not parts:
@@ -95,8 +97,9 @@ class HistoryStore:
             out = out.withColumn("matchResult", recode_result(F.col("matchResult")))
         return out
 
-    def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in HISTORY_NAMES}
+    def read_all(self, view: tuple[str | None, list[str], list[str]] | None = None) -> dict[str, DataFrame]:
+        view = view or self.view()
+        return {name: self.read(name, view) for name in HISTORY_NAMES}
 
     def run_participants(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.log_dir}/{PARTICIPANTS}/run={run_id}")
@@ -104,8 +107,8 @@ class HistoryStore:
     def max_line(self) -> Column:
         """Largest line in any of the four histories, 0 when empty (a lazy scalar)."""
         lines = None
-        for name in HISTORY_NAMES:
-            ln = self.read(name).select("line")
+        for table in self.read_all().values():
+            ln = table.select("line")
             lines = ln if lines is None else lines.unionByName(ln)
         return lines.select(F.coalesce(F.max("line"), F.lit(0))).scalar()
 
@@ -114,9 +117,10 @@ class HistoryStore:
     def compact(self) -> str:
         """Write the four histories as they now read into a new snapshot; returns its id."""
         snapshot_id = new_run_id()
-        covered = self.committed_runs()
+        view = self.view()
+        covered = view[1] + view[2]
         folder = f"{self.log_dir}/snapshot={snapshot_id}"
-        tables = self.read_all()
+        tables = self.read_all(view)
         run_all({name: (lambda n=name: tables[n].write.mode("errorifexists").parquet(f"{folder}/{n}"))
                  for name in HISTORY_NAMES})
         marker = self.spark.createDataFrame([(snapshot_id, covered)], "snapshot_id string, covered array<string>")
@@ -130,10 +134,9 @@ class HistoryStore:
     def bad_responses(self) -> DataFrame:
         """Unreadable responses of every committed run."""
         runs = self.committed_runs()
-        schema = "response_id bigint, batch_id bigint, matchId string, reason string"
         if not runs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*self._run_paths("bad_responses", runs))
+            return self.spark.createDataFrame([], BAD_SCHEMA)
+        return self.spark.read.schema(BAD_SCHEMA).parquet(*self._run_paths("bad_responses", runs))
 
     def append(self, positioned: DataFrame, run_id: str) -> DataFrame:
         """Append typed participant rows that already carry their new ``line``.

@@ -10,13 +10,9 @@ micro-batch id, so a replayed micro-batch rewrites the same version.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchlens import schema as S
 from matchlens.functions import measures as M
@@ -130,38 +126,32 @@ def start_quality_monitor(stream: DataFrame, root: str, checkpoint_dir: str, ava
     return _trigger(w, available_now).start()
 
 
-FIRST_LANDED_STATE = "admitted boolean"
+def first_landed(rows: DataFrame) -> DataFrame:
+    """One row per participant (matchId, slot): the one whose response landed first."""
+    order = ["landed_at", "response_id"]
+    others = [c for c in rows.columns if c not in ("matchId", "slot", *order)]
+    best = rows.groupBy("matchId", "slot").agg(F.min(F.struct(*order, *others)).alias("best"))
+    return best.select("matchId", "slot", "best.*").select(*rows.columns)
 
 
-def _first_landed_fn(columns: list[str]):
-    """Build the per-key state function; a closure, so it ships to Python workers by value."""
+def start_dedupe_ingest(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep each participant once, from the first response to land with it.
 
-    def first_landed(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Admit a (matchId, slot) once: the row of its first-landed response.  The
-        # group's rows arrive in Arrow batches and only the running best row is
-        # kept, so a heavily re-fetched participant never sits in memory whole.
-        best = None
-        for pdf in pdfs:
-            if state.exists or pdf.empty:
-                continue
-            top = pdf.sort_values(["landed_at", "response_id"], kind="stable").head(1)
-            if best is None or (top["landed_at"].iloc[0], top["response_id"].iloc[0]) < (
-                    best["landed_at"].iloc[0], best["response_id"].iloc[0]):
-                best = top
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best[columns]
+    Every micro-batch appends its own first-landed rows; ``admitted_participants`` takes the
+    first of all.  Files may therefore arrive in any order, and a replayed micro-batch adds
+    only copies, which change nothing.
+    """
+    dec = PP.decoded(stream, ["landed_at"])
+    rows = PP.ingest_filter(PP.explode_decoded(dec, ["landed_at"])).select(*S.PARTICIPANT_COLUMNS, "landed_at")
 
-    return first_landed
+    def admit(batch: DataFrame, epoch: int) -> None:
+        first_landed(batch).write.mode("append").parquet(sink_dir)
 
+    w = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(admit)
+    return _trigger(w, available_now).start()
 
-def start_dedupe_ingest(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Append each participant (matchId, slot) once, from the first response to land with it."""
-    rows = _rows(stream, ["landed_at"]).select(*S.PARTICIPANT_COLUMNS, "landed_at")
-    admitted = rows.groupBy("matchId", "slot").applyInPandasWithState(
-        _first_landed_fn(list(S.PARTICIPANT_COLUMNS)), S.participant_schema(), FIRST_LANDED_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-    w = admitted.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _trigger(w, available_now).start(sink_dir)
+
+def admitted_participants(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The participants that ``start_dedupe_ingest`` has kept so far."""
+    return first_landed(spark.read.parquet(sink_dir)).select(*S.PARTICIPANT_COLUMNS)

@@ -6,9 +6,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+import brute
 from matchlens import schema as S
 from matchlens.functions import measures as M
-from matchlens.functions.values import recode_result, typed_field
+from matchlens.functions.values import payload_double, recode_result, typed_field
 from matchlens.operators import participants
 
 
@@ -106,3 +107,19 @@ def test_text_is_kept_exactly(spark):
                                       "shoot": {}, "pass": {}, "defence": {}}]}, ensure_ascii=False)
     row = participants.explode(_resp(spark, [body])).first()
     assert (row["controller"], row["matchResult"]) == (" Gamepad", "기권")
+
+
+def test_only_one_whole_json_document_is_good(spark):
+    # Made-up bodies; plain Python decides what is valid.
+    good = '{"matchInfo": []}'
+    bodies = [good, good + " <html>", good + good, good + ", {}", "{'matchInfo': []}", '{"error": {"name": "x"}}',
+              '{"error": 1} x', "5", '"text"', "<html>", "", '{"matchInfo": [', '{"matchInfo": 3}', '{"matchInfo": null}']
+    rows = [(i, 1, i, "m", None, None, 200, b) for i, b in enumerate(bodies)]
+    got = {r["response_id"]: (r["outcome"], r["reason"])
+           for r in participants.outcomes(spark.createDataFrame(rows, S.RESPONSES_SCHEMA)).collect()}
+    assert got == {i: brute.classify(b)[:2] for i, b in enumerate(bodies)}
+
+
+def test_numbers_in_other_notations_are_not_numbers(spark):
+    df = spark.createDataFrame([(t,) for t in ("7.5", "7.5d", "3f", "NaN", "inf", "0x1p3", "")], "t string")
+    assert [r[0] for r in df.select(payload_double(F.col("t"))).collect()] == [7.5] + [None] * 6

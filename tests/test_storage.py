@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import golden
+from matchlens import jobs
 from matchlens import schema as S
 from matchlens.operators import participants
 from matchlens.operators.positions import with_positions
@@ -132,3 +133,25 @@ def test_compaction_keeps_the_history_and_later_runs(spark, small_dir, tmp_path)
     after = store.read("hist_defence")
     assert after.count() == len(before["hist_defence"]) + 11
     assert after.select("line").distinct().count() == after.count()
+
+
+def test_a_view_stays_the_same_while_runs_are_committed(spark, small_dir, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "log"), base_dir=small_dir)
+    view = store.view()
+    before = store.read("hist_shoot", view).count()
+    ingest(store, _responses(spark))
+    assert {df.count() for df in store.read_all(view).values()} == {before}
+    assert store.read("hist_shoot").count() == before + 11
+
+
+def test_the_same_run_in_a_lasting_folder_appends_twice(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "store")
+    first = jobs.history_append(spark, small_dir, folder).count()
+    added = first - T.read_table(spark, small_dir, "hist_match_detail").count()
+    assert added > 0 and jobs.history_append(spark, small_dir, folder).count() == first + added
+
+
+def test_empty_history_exports_its_header(spark, tmp_path):
+    empty = {t: spark.createDataFrame([], S.history_schema(t)) for t in S.HISTORY_TABLES}
+    report = {r["name"]: (r["data_lines"], r["header"]) for r in C.export_histories(spark, empty, str(tmp_path)).collect()}
+    assert report == {t: (0, ",".join(S.history_columns(t)[1:])) for t in S.HISTORY_TABLES}

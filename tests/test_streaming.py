@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlens import schema as S
 from matchlens.functions import measures as M
+from matchlens.operators import participants as PP
+from matchlens.sources import tables as T
 from matchlens.sources.versioned import VersionedTables
 from matchlens.streaming import jobs as SJ
 
@@ -36,3 +38,16 @@ def test_ingest_stream_ignores_redelivered_copies(spark, tmp_path):
     assert out.count() == 11
     assert out.select("response_id", "slot").distinct().count() == 11
     assert out.filter(F.col("matchEndType") == 4).count() == 0
+
+
+def test_first_landed_participants_whatever_the_file_order(spark, small_dir, tmp_path):
+    responses = T.responses(spark, small_dir).select(*S.RESPONSES_SCHEMA.names)
+    landing, sink, chk = str(tmp_path / "landing"), str(tmp_path / "rows"), str(tmp_path / "chk")
+    for part in (0, 1):
+        mixed = responses.filter(F.pmod(F.xxhash64("response_id"), F.lit(2)) == part)
+        mixed.repartition(20, F.xxhash64("response_id", "matchId")).write.mode("append").parquet(landing)
+        SJ.start_dedupe_ingest(SJ.landed_responses(spark, landing, 7), sink, chk).awaitTermination()
+    landed = PP.ingest_rows(responses).join(responses.select("response_id", "landed_at").distinct(), "response_id")
+    expected = SJ.first_landed(landed).select("matchId", "slot", "response_id")
+    got = SJ.admitted_participants(spark, sink).select("matchId", "slot", "response_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
