@@ -143,3 +143,12 @@ def judge_texts(docs: DataFrame, references: list[dict], max_class_distance: flo
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~(far & (F.col("n_words") >= min_words)))
             .select("row.*", *OUTPUT))
+
+
+def keep_natural_texts(docs: DataFrame, references: list[dict], **limits) -> DataFrame:
+    """The documents that ``judge_texts`` keeps, with their own columns."""
+    judged = judge_texts(docs.withColumn("doc", F.struct(*docs.columns)), references, **limits)
+    # A filter on a generated column stays above the counts; one on ``kept`` would be pushed down and compute them anew
+    # for every word.
+    return (judged.select("doc", F.explode_outer(F.when(F.col("kept"), F.array(F.lit(1)))).alias("keep"))
+            .where(F.col("keep").isNotNull()).select("doc.*"))
