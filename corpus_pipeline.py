@@ -24,8 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the text rules or lie far from every language."""
-    references = divergence_rules.language_references(docs)
-    return divergence_rules.judge_texts(docs, references).where("kept").select(*docs.columns)
+    return divergence_rules.keep_natural_texts(docs, divergence_rules.language_references(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
