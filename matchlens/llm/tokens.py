@@ -56,7 +56,8 @@ class Encoder:
         self.pieces = Remembered(self._piece)
 
     def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        # The fast form leaves out the tokens' places in the text.
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _piece(self, piece: str) -> bytes:
         # No token joins a letter or digit and the stop after it, so the word answers for both.  From U+0130 on,
