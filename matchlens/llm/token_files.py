@@ -110,34 +110,26 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, end_id: int, folder
     ranks = spark.sparkContext.broadcast(rank_of)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             data, starts = _binary(batch["ids"])
             found = ranks.value[data.view(width)]
             size = np.diff(starts) // np.dtype(width).itemsize
+            place = np.cumsum(size) - size
             groups = np.concatenate([[0], np.cumsum((size + 3) // 4)])
             filled = np.zeros(4 * groups[-1], "<u4")
-            shift = np.repeat(4 * groups[:-1] - (np.cumsum(size) - size), size)
-            filled[np.arange(len(found)) + shift] = found
+            filled[np.arange(len(found)) + np.repeat(4 * groups[:-1] - place, size)] = found
             control, stored = encode_ranks(filled)
             bytes_before = np.concatenate([[0], np.cumsum(STORED.sum(1)[control])])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(size.astype(np.int64)), _rows(control, groups),
-                 _rows(stored, bytes_before[groups])], ["doc_id", "n_tokens", "control", "data"])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            size = batch["n_tokens"].to_numpy()
-            starts = before + np.cumsum(size) - size
+                [pa.array(np.full(len(size), shard, np.int32)), pa.array(before + place), batch["doc_id"],
+                 pa.array(size.astype(np.int64)), _rows(control, groups), _rows(stored, bytes_before[groups])],
+                ["shard", "start_in_shard", "doc_id", "n_tokens", "control", "data"])
             before += int(size.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(size), shard, np.int32)), pa.array(starts), *batch.columns],
-                ["shard", "start_in_shard", *batch.schema.names])
 
-    coded = "doc_id long, n_tokens long, control binary, data binary"
-    (tokens.mapInArrow(encode, coded)
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(number, f"shard int, start_in_shard long, {coded}")
+    # Finding the ranges reads the rows once more, so it comes before the encoding.
+    (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(encode, "shard int, start_in_shard long, doc_id long, n_tokens long, control binary, data binary")
      .write.parquet(f"{folder}/shards"))
 
 
