@@ -65,6 +65,16 @@ _CODES = [GOOD, NO_MATCH_INFO, BAD, BAD, BAD, BAD]
 _REASONS = [None, None, REASON_INVALID_JSON, REASON_NOT_ARRAY, REASON_NO_END_TYPE, REASON_NO_SECTION]
 
 
+def _in_array(body: Column) -> Column:
+    """A body as the one element of an array, where it can't hide text after its end or a second document."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def is_one_document(body: Column) -> Column:
+    """Whether a body is exactly one JSON value."""
+    return F.coalesce(F.size(F.from_json(_in_array(body), "array<string>", STRICT)) == 1, F.lit(False))
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``elements`` (array of section maps) to responses.
 
@@ -75,8 +85,7 @@ def decode(responses: DataFrame) -> DataFrame:
     needs no filter.
     """
     keys = F.col("_keys")
-    # As the one element of an array, a body can't hide text after its end or a second document.
-    in_array = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    body = F.col("body")
     el = F.col("_els")
     has_match_info = F.coalesce(F.array_contains(keys, "matchInfo"), F.lit(False))
     missing_end_type = F.exists(el, lambda e: e.isNull() | ~_element_has_end_type(e))
@@ -94,10 +103,10 @@ def decode(responses: DataFrame) -> DataFrame:
     reason = F.element_at(F.array(*[F.lit(x).cast("string") for x in _REASONS]), c + 1)
     return (
         responses.withColumn("_keys", F.json_object_keys("body"))
-        .withColumn("_docs", F.when(has_match_info, F.from_json(in_array, f"array<{DOCUMENT_SCHEMA}>", STRICT)))
+        .withColumn("_docs", F.when(has_match_info, F.from_json(_in_array(body), f"array<{DOCUMENT_SCHEMA}>", STRICT)))
         .withColumn("_els", F.get("_docs", F.lit(0))["matchInfo"])
         .withColumn("_valid", F.when(has_match_info, F.coalesce(F.size("_docs") == 1, F.lit(False)))
-                    .otherwise(F.coalesce(F.size(F.from_json(in_array, "array<string>", STRICT)) == 1, F.lit(False))))
+                    .otherwise(is_one_document(body)))
         .withColumn("_code", code)
         .withColumn("outcome", outcome)
         .withColumn("reason", reason)

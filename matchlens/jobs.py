@@ -37,9 +37,11 @@ from matchlens.sources.workspace import job_folder
 def participant_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed participant rows of every readable response; the unreadable ones are set
     aside, with their reason, in a ``bad_responses`` table under a new job folder."""
-    responses = T.responses(spark, data_dir)
-    PP.bad_responses(responses).write.parquet(f"{job_folder(spark, 'explode')}/bad_responses")
-    return PP.explode(responses)
+    folder = job_folder(spark, "explode")
+    PP.parsed(T.responses(spark, data_dir)).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    PP.set_aside(parsed).write.parquet(f"{folder}/bad_responses")
+    return PP.readable(parsed)
 
 
 def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def approx_stat_quantiles_by_result(spark: SparkSession, data_dir: str) -> DataF
 # --- ingest validation --------------------------------------------------------
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.quality_report(R.response_facts(T.responses(spark, data_dir)))
+    return R.quality_report(R.run_counts(R.response_facts(T.responses(spark, data_dir))))
 
 
 def refetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,5 +371,4 @@ def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playstyle_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each play style is: its size, win share and mean profile."""
-    wide = H.wide(T.histories(spark, data_dir), STYLE_FIELDS)
-    return style_profiles(cluster(wide), wide)
+    return style_profiles(H.wide(T.histories(spark, data_dir), STYLE_FIELDS))

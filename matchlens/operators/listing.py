@@ -60,13 +60,16 @@ def detail_lookup(responses: DataFrame, ids: DataFrame, bounded_ids: bool = Fals
     """Every landed response (each response_id once) whose matchId is among ``ids``.
 
     ``bounded_ids`` marks an id list of known small size (a limited listing),
-    which is broadcast; otherwise the planner picks the join at run time, and
-    adaptive skew handling splits a heavily re-served id.
+    which is broadcast.  Otherwise ids are matched without the bodies, and the
+    bodies are shuffled once, by ``response_id``, which no re-served match skews.
     """
     cols = ["response_id", "batch_id", "fetch_pos", "matchId", "status", "body"]
-    right = F.broadcast(ids.select("matchId")) if bounded_ids else ids.select("matchId")
-    paired = responses.select(*cols).join(right, "matchId", "left_semi")
-    return paired.dropDuplicates(["response_id"]).select(*cols)
+    if bounded_ids:
+        found = responses.select(*cols).join(F.broadcast(ids.select("matchId")), "matchId", "left_semi")
+    else:
+        hits = responses.select("response_id", "matchId").join(ids.select("matchId"), "matchId", "left_semi")
+        found = responses.select(*cols).join(hits.select("response_id"), "response_id", "left_semi")
+    return found.dropDuplicates(["response_id"]).select(*cols)
 
 
 def hourly_match_volume(index: DataFrame, fetched_ids: DataFrame) -> DataFrame:

@@ -22,47 +22,27 @@ from matchlens.operators import sql_common as Q
 ORDER_COLUMNS = ["batch_id", "fetch_pos", "response_id"]
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Spread a batch scan with fewer splits than cores over all cores, by response_id.
-
-    Decoding is the costly step and runs where the rows are.  A large table
-    arrives in many splits and is decoded in place (only compact parsed rows
-    are shuffled); a table landed as a few large files would leave most cores
-    idle, so it is hash-partitioned on ``response_id`` first, which is also
-    the partitioning the copy removal needs, so no later shuffle is added.
-    """
-    if responses.isStreaming:
-        return responses
-    try:
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        splits = responses.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits decode in place.
-        return responses
-    if splits >= cores:
-        return responses
-    return responses.repartition(cores, "response_id")
-
-
 def decoded(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Responses with ``outcome``/``reason``/``elements``; keeps the key columns and ``extra``."""
     cols = ["response_id", "batch_id", "fetch_pos", "matchId"] + (extra or [])
-    return P.decode(spread(responses.select(*cols, "body"))).drop("body")
+    return P.decode(responses.select(*cols, "body")).drop("body")
 
 
-def explode_decoded(dec: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def explode_decoded(dec: DataFrame, keep: list[str] | None = None, with_bad: bool = False) -> DataFrame:
     """One row per element of the good responses of a decoded frame (no dedupe).
 
     ``elements`` is NULL for responses that are not good.  The outer explode
     plus a filter on the generated slot keeps the optimizer from inferring a
     non-empty-array filter and pushing it, with the whole decoding inlined,
-    beneath the projection that decodes each body once.
+    beneath the projection that decodes each body once.  ``with_bad`` adds one
+    row without a slot for each bad response.
     """
     keep = keep or []
+    wanted = F.col("slot").isNotNull()
     rows = dec.select(
-        "response_id", "batch_id", "fetch_pos", "matchId", *keep,
+        "response_id", "batch_id", "fetch_pos", "matchId", "outcome", *keep,
         F.posexplode_outer("elements").alias("slot", "e"),
-    ).filter(F.col("slot").isNotNull())
+    ).filter(wanted | (F.col("outcome") == P.BAD) if with_bad else wanted)
     return rows.select(
         "response_id", "batch_id", "fetch_pos", "matchId",
         F.col("slot").cast("bigint").alias("slot"),
@@ -71,14 +51,32 @@ def explode_decoded(dec: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def explode(responses: DataFrame) -> DataFrame:
+def explode(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed participant rows of all good responses, each landed response once.
 
     Columns: response_id, batch_id, fetch_pos, matchId (the requested id),
-    slot (0-based position in ``matchInfo``) and the 48 section fields.
+    slot (0-based position in ``matchInfo``), the 48 section fields and the
+    response's columns named in ``keep``.
     """
-    rows = explode_decoded(decoded(responses))
-    return rows.dropDuplicates(["response_id", "slot"]).select(*S.PARTICIPANT_COLUMNS)
+    rows = explode_decoded(decoded(responses, keep), keep)
+    return rows.dropDuplicates(["response_id", "slot"]).select(*S.PARTICIPANT_COLUMNS, *(keep or []))
+
+
+def parsed(responses: DataFrame) -> DataFrame:
+    """All that an ingest takes from the bodies, in one decode: the rows of ``explode`` and, with no
+    ``slot`` but a ``reason``, one row per bad response.  ``readable`` and ``set_aside`` part them."""
+    rows = explode_decoded(decoded(responses), ["reason"], with_bad=True)
+    return rows.dropDuplicates(["response_id", "slot"])
+
+
+def readable(parsed_rows: DataFrame) -> DataFrame:
+    """The participants among the rows of ``parsed``."""
+    return parsed_rows.filter(F.col("slot").isNotNull()).select(*S.PARTICIPANT_COLUMNS)
+
+
+def set_aside(parsed_rows: DataFrame) -> DataFrame:
+    """The bad responses among the rows of ``parsed``: response_id, batch_id, matchId, reason."""
+    return parsed_rows.filter(F.col("slot").isNull()).select("response_id", "batch_id", "matchId", "reason")
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:
@@ -91,11 +89,14 @@ def bad_responses(responses: DataFrame) -> DataFrame:
 
 
 def with_match_info(responses: DataFrame) -> DataFrame:
-    """Landed responses (each once) whose body is a JSON object with a top-level ``matchInfo`` key."""
+    """Landed responses (each once) whose body is a JSON object with a top-level ``matchInfo`` key.
+
+    Copies are equal, so the filter comes first and only the bodies it keeps are shuffled.
+    """
     cols = ["response_id", "batch_id", "fetch_pos", "matchId", "status", "body"]
-    keyed = spread(responses.select(*cols)).withColumn(
-        "_has", F.coalesce(F.array_contains(F.json_object_keys("body"), "matchInfo"), F.lit(False)))
-    return keyed.dropDuplicates(["response_id"]).filter(F.col("_has")).select(*cols)
+    has_match_info = F.array_contains(F.json_object_keys("body"), "matchInfo")
+    return (responses.select(*cols).filter(has_match_info & P.is_one_document(F.col("body")))
+            .dropDuplicates(["response_id"]))
 
 
 def outcomes(responses: DataFrame) -> DataFrame:

@@ -90,20 +90,18 @@ def _stat_values(hists: dict[str, DataFrame]) -> DataFrame:
 
 
 def stat_percentiles(hists: dict[str, DataFrame]) -> DataFrame:
-    """Exact nearest-rank p50 and p90: the smallest v with at least p% of values <= v."""
-    vals = _stat_values(hists)
-    counts = vals.groupBy("matchResult", "stat").agg(F.count("value").alias("n"))
-    vc = vals.filter(F.col("value").isNotNull()).groupBy("matchResult", "stat", "value").agg(
-        F.count(F.lit(1)).alias("c"))
+    """Exact nearest-rank p50 and p90: the smallest v with at least p% of values <= v.
+
+    A missing value has a row with count 0, so a statistic without any value keeps its line.
+    """
+    vc = _stat_values(hists).groupBy("matchResult", "stat", "value").agg(F.count("value").alias("c"))
     w = Window.partitionBy("matchResult", "stat").orderBy("value")
     cum = vc.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
             .withColumn("tot", F.sum("c").over(Window.partitionBy("matchResult", "stat")))
-    pct = cum.groupBy("matchResult", "stat").agg(
+    return cum.groupBy("matchResult", "stat").agg(
+        F.sum("c").alias("n"),
         F.min(F.when(F.col("cum") * 100 >= F.col("tot") * 50, F.col("value"))).alias("p50"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("tot") * 90, F.col("value"))).alias("p90"),
-    ).withColumnRenamed("matchResult", "_r").withColumnRenamed("stat", "_s")
-    cond = counts["matchResult"].eqNullSafe(pct["_r"]) & (counts["stat"] == pct["_s"])
-    return counts.join(pct, cond, "left").select("matchResult", "stat", "n", "p50", "p90")
+        F.min(F.when(F.col("cum") * 100 >= F.col("tot") * 90, F.col("value"))).alias("p90"))
 
 
 def approx_stat_quantiles(hists: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:

@@ -15,7 +15,8 @@ from matchlens import schema as S
 from matchlens.functions import payload as P
 from matchlens.functions.values import payload_long, utc_floor
 from matchlens.operators import sql_common as Q
-from matchlens.operators.participants import spread
+
+RUN_COUNTS = ["responses", "error_bodies", "bad", "good", "empty", "participants", "dropped_end_type_4"]
 
 
 def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
@@ -25,7 +26,7 @@ def fact_rows(responses: DataFrame, with_body: bool = False) -> DataFrame:
     whether two fetched bodies are identical without moving the bodies.
     """
     extra = ["fetched_at", "landed_at", "status"]
-    dec = P.decode(spread(responses.select("response_id", "batch_id", "fetch_pos", "matchId", *extra, "body")))
+    dec = P.decode(responses.select("response_id", "batch_id", "fetch_pos", "matchId", *extra, "body"))
     if with_body:
         dec = dec.withColumn("body_sha256", F.sha2("body", 256)).withColumn("body_length", F.length("body"))
     el = F.col("elements")
@@ -45,17 +46,10 @@ def response_facts(responses: DataFrame, with_body: bool = False) -> DataFrame:
     return fact_rows(responses, with_body).dropDuplicates(["response_id"])
 
 
-def quality_report(facts: DataFrame) -> DataFrame:
-    """Per batch: responses by outcome, participants kept or dropped, and re-fetches.
-
-    A good response is a re-fetch when its match has a good response in an
-    earlier batch.  One partially aggregated pass counts everything per
-    (batch, match); a match then has at most one row per run, so the window
-    that finds its first good batch is bounded by the number of runs, even for
-    an id re-served in every run.  The per-batch report sums those rows.
-    """
+def run_counts(facts: DataFrame) -> DataFrame:
+    """Everything the quality report counts, per (batch, match), in one partially aggregated pass."""
     good = F.col("outcome") == P.GOOD
-    per_run = facts.groupBy("batch_id", "matchId").agg(
+    return facts.groupBy("batch_id", "matchId").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("outcome") == P.NO_MATCH_INFO, 1)).alias("error_bodies"),
         F.count(F.when(F.col("outcome") == P.BAD, 1)).alias("bad"),
@@ -64,11 +58,19 @@ def quality_report(facts: DataFrame) -> DataFrame:
         F.sum("participants").alias("participants"),
         F.sum("dropped_end_type_4").alias("dropped_end_type_4"),
     )
+
+
+def quality_report(counts: DataFrame) -> DataFrame:
+    """Per batch: responses by outcome, participants kept or dropped, and re-fetches, from ``run_counts``.
+
+    A good response is a re-fetch when its match has a good response in an
+    earlier batch.  A match has at most one row per run, so the window that
+    finds its first good batch is bounded by the number of runs, even for an
+    id re-served in every run.  The per-batch report sums those rows.
+    """
     first_good = F.min(F.when(F.col("good") > 0, F.col("batch_id"))).over(Window.partitionBy("matchId"))
-    per_run = per_run.withColumn("_first", first_good)
-    sums = ["responses", "error_bodies", "bad", "good", "empty", "participants", "dropped_end_type_4"]
-    report = per_run.groupBy("batch_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in sums],
+    report = counts.withColumn("_first", first_good).groupBy("batch_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in RUN_COUNTS],
         F.sum(F.when(F.col("batch_id") > F.col("_first"), F.col("good")).otherwise(0)).cast("bigint")
         .alias("refetched"),
     )
@@ -130,12 +132,12 @@ def _tag_section(section: str):
 
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """Absent, alternate and undeclared keys and missing sections, counted per element."""
-    dec = P.decode(spread(responses.select("response_id", "body")))
-    keyed = dec.select("response_id", F.from_json("body", P.ELEMENT_KEYS_SCHEMA)["matchInfo"].alias("raw"),
-                       "elements").dropDuplicates(["response_id"])
-    # ``elements`` is NULL unless the response is good; exploding after the dedupe
-    # keeps the decoding out of any pushed-down filter.
-    el = keyed.select(F.explode(F.arrays_zip(F.col("elements").alias("e"), F.col("raw").alias("r"))).alias("z"))
+    dec = P.decode(responses.select("response_id", "body"))
+    keyed = dec.select("response_id", F.from_json("body", P.ELEMENT_KEYS_SCHEMA)["matchInfo"].alias("raw"), "elements")
+    # ``elements`` is NULL unless the response is good; the outer explode keeps the
+    # decoding out of any pushed-down filter.
+    pairs = F.arrays_zip(F.col("elements").alias("e"), F.col("raw").alias("r"))
+    el = keyed.select("response_id", F.posexplode_outer(pairs).alias("slot", "z")).filter(F.col("slot").isNotNull())
     findings = []
     element_known = F.array(*[F.lit(k) for k in list(S.SECTIONS) + S.ELEMENT_EXTRA_KEYS])
     for section, fields in S.SECTIONS.items():
@@ -161,7 +163,10 @@ def schema_drift_report(responses: DataFrame) -> DataFrame:
     extra = F.array_except(F.map_keys(F.col("z.r")), element_known)
     findings.append(F.transform(extra, lambda k: F.struct(F.lit("element").alias("section"), k.alias("key"),
                                                           F.lit("undeclared").alias("kind"))))
-    found = el.select(F.explode(F.array_distinct(F.concat(*findings))).alias("f")).select("f.*")
+    # Copies are removed once an element is down to its few findings, so no parsed text is shuffled.
+    each = (el.select("response_id", "slot", F.array_distinct(F.concat(*findings)).alias("fs"))
+            .dropDuplicates(["response_id", "slot"]))
+    found = each.select(F.explode("fs").alias("f")).select("f.*")
     return found.groupBy("section", "key", "kind").agg(F.count(F.lit(1)).alias("elements"))
 
 
@@ -184,8 +189,9 @@ def approx_top_refetched(facts: DataFrame, report_share: float = 0.0075) -> Data
     must-not-report (0.5%) shares.
     """
     fetches = facts.filter(F.col("participants") > 0)
-    per_id = fetches.groupBy("matchId").agg(F.count(F.lit(1)).alias("n"))
-    total = fetches.select(F.count(F.lit(1))).scalar()
+    # Stored once, the counts also give the total without a second look at the bodies.
+    per_id = fetches.groupBy("matchId").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = per_id.select(F.sum("n")).scalar()
     return (per_id.filter(F.col("n") >= total * report_share)
             .select("matchId", F.col("n").cast("double").alias("fetches_estimate")))
 

@@ -27,9 +27,6 @@ def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None,
     if bad is None:
         bad = store.spark.createDataFrame([], BAD_SCHEMA)
     store.set_aside(bad, run_id)
-    # Numbering samples its input before partitioning it; materialising the compact
-    # parsed rows first keeps the bodies from being decoded twice.
-    rows = rows.checkpoint(eager=True)
     positioned = with_positions(rows, APPEND_ORDER, "line", start=store.max_line() + F.lit(1))
     return store.append(positioned, run_id)
 
@@ -37,7 +34,9 @@ def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None,
 def ingest(store: HistoryStore, responses: DataFrame, run_id: str | None = None) -> DataFrame:
     """Ingest every landed response: the kept, recoded participant rows are appended and
     the unreadable responses set aside, both in one committed run."""
-    written = append_rows(store, PP.ingest_rows(responses), run_id, bad=PP.bad_responses(responses))
+    # Both outputs, and the sample that numbering takes, read these compact rows and not the bodies.
+    parsed = PP.parsed(responses).checkpoint()
+    written = append_rows(store, PP.ingest_filter(PP.readable(parsed)), run_id, bad=PP.set_aside(parsed))
     return written.drop("line")
 
 

@@ -104,8 +104,21 @@ class HistoryStore:
     def run_participants(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.log_dir}/{PARTICIPANTS}/run={run_id}")
 
+    def last_appended_line(self) -> int | None:
+        """The largest line that a committed run appended, from the commit markers alone."""
+        try:
+            return self.spark.read.parquet(f"{self.log_dir}/_commits").agg(F.max("last_line")).first()[0]
+        except AnalysisException:
+            return None
+
     def max_line(self) -> Column:
-        """Largest line in any of the four histories, 0 when empty (a lazy scalar)."""
+        """Largest line in any of the four histories, 0 when empty.
+
+        Runs number their lines after all earlier ones, so only the first one has to look into the histories.
+        """
+        last = self.last_appended_line()
+        if last is not None:
+            return F.lit(last).cast("bigint")
         lines = None
         for table in self.read_all().values():
             ln = table.select("line")
@@ -142,7 +155,8 @@ class HistoryStore:
         """Append typed participant rows that already carry their new ``line``.
 
         The rows are materialised once (the run's wide participants), and the
-        four section tables are projections of that written copy.
+        four section tables are projections of that written copy.  If another run has
+        committed the same lines meanwhile, this one stays uncommitted and raises.
         """
         ppath = f"{self.log_dir}/{PARTICIPANTS}/run={run_id}"
         positioned.write.mode("errorifexists").parquet(ppath)
@@ -157,7 +171,10 @@ class HistoryStore:
             return lambda: text.write.mode("errorifexists").parquet(self._run_paths(name, [run_id])[0])
 
         run_all({name: section(name) for name in HISTORY_NAMES})
-        n = written.count()
-        marker = self.spark.createDataFrame([(run_id, n)], "run_id string, rows bigint")
+        n, first, last = written.agg(F.count(F.lit(1)), F.min("line"), F.max("line")).first()
+        taken = self.last_appended_line()
+        if n and taken is not None and taken >= first:
+            raise RuntimeError(f"another run has appended lines up to {taken}; run {run_id} starts at {first}: repeat it")
+        marker = self.spark.createDataFrame([(run_id, n, last)], "run_id string, rows bigint, last_line bigint")
         marker.coalesce(1).write.mode("append").parquet(f"{self.log_dir}/_commits")
         return written

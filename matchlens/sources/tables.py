@@ -18,7 +18,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "responses")
+    """The landed responses, parsed in place unless the session says otherwise.
+
+    A table that landed as a few large row groups keeps most cores idle while its bodies are parsed.
+    The session setting ``matchlens.responses.partitions`` spreads it over so many tasks first.
+    """
+    rows, partitions = read_table(spark, base, "responses"), spark.conf.get("matchlens.responses.partitions", None)
+    return rows.repartition(int(partitions), "response_id") if partitions else rows
 
 
 def match_index(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streaming jobs over landed responses.
 
-Every job first drops re-delivered copies with ``dropDuplicates("response_id")``
-(its state holds one key per landed response, so a copy is ignored however
-late it arrives), then applies the same DataFrame operators as the batch jobs.
+The jobs apply the same DataFrame operators as the batch jobs.  Bodies are
+parsed where they are read; re-delivered copies are then dropped among the
+compact rows (the state holds one key per row, so a copy is ignored however
+late it arrives).
 Outputs are either an exactly-once file sink (append) or a table replaced
 per update through ``foreachBatch`` into a versioned folder keyed by the
 micro-batch id, so a replayed micro-batch rewrites the same version.
@@ -31,33 +32,20 @@ def landed_responses(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
-def _unique(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["response_id"])
-
-
-def _rows(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Kept, recoded participant rows of each landed response, once."""
-    dec = PP.decoded(_unique(stream), keep)
-    return PP.ingest_filter(PP.explode_decoded(dec, keep))
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
 def start_ingest(stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append kept participant rows to a Parquet sink, exactly once."""
-    rows = _rows(stream).select(*S.PARTICIPANT_COLUMNS)
-    w = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    w = PP.ingest_rows(stream).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return _trigger(w, available_now).start(sink_dir)
 
 
 def start_bad_responses(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Set aside unreadable responses (response_id, batch_id, matchId, reason), each once."""
-    dec = PP.decoded(_unique(stream)).filter(F.col("outcome") == "bad")
-    out = dec.select("response_id", "batch_id", "matchId", "reason")
-    w = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    w = PP.bad_responses(stream).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return _trigger(w, available_now).start(sink_dir)
 
 
@@ -75,7 +63,7 @@ def _versioned_sink(spark: SparkSession, root: str, name: str):
 
 def start_marts(stream: DataFrame, marts_root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Keep the nineteen result measures current; each update replaces the marts table."""
-    agg = _rows(stream).groupBy("matchResult").agg(*M.all_result_measures()) \
+    agg = PP.ingest_rows(stream).groupBy("matchResult").agg(*M.all_result_measures()) \
         .select("matchResult", *M.RESULT_MEASURE_COLUMNS)
     w = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
          .foreachBatch(_versioned_sink(stream.sparkSession, marts_root, "marts")))
@@ -87,7 +75,7 @@ def start_hourly_results(stream: DataFrame, root: str, checkpoint_dir: str, avai
 
     State is one row per hour of fetch time, so it grows with the calendar, not with the data.
     """
-    rows = _rows(stream, ["fetched_at", "landed_at"])
+    rows = PP.ingest_filter(PP.explode(stream, ["fetched_at", "landed_at"]))
     late = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > LATE_AFTER_SECONDS * 1_000_000
     on_time = ~late
     res = F.col("matchResult")
@@ -104,25 +92,25 @@ def start_hourly_results(stream: DataFrame, root: str, checkpoint_dir: str, avai
 
 
 def start_quality_monitor(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Per-run ingest quality, recomputed after each update from compact per-response facts.
+    """Per-run ingest quality, rebuilt after each update from counts per (run, match).
 
-    Each micro-batch appends its facts (one small row per landed row) under its
-    own id, then the report is rebuilt from all facts: re-fetch status depends
-    on every batch, including ones that land later.
+    Each micro-batch adds the counts of its new responses.  The report needs all
+    counts, since whether a fetch is a re-fetch depends on runs that may land later.
     """
     spark = stream.sparkSession
     tables = VersionedTables(spark, root)
-    facts_dir = f"{root.rstrip('/')}/_facts"
+    counts_dir = f"{root.rstrip('/')}/_run_counts"
 
     def update(batch: DataFrame, epoch: int) -> None:
-        # Appending is safe on a replayed micro-batch: the report collapses facts per response_id.
-        R.fact_rows(batch).write.mode("append").parquet(f"{facts_dir}/epoch={epoch:012d}")
-        facts = spark.read.parquet(facts_dir).drop("epoch").dropDuplicates(["response_id"])
+        R.run_counts(batch).write.mode("append").parquet(f"{counts_dir}/epoch={epoch:012d}")
+        # A replayed micro-batch adds the same counts under the same epoch again.
+        added = spark.read.parquet(counts_dir).dropDuplicates(["epoch", "batch_id", "matchId"])
+        counts = added.groupBy("batch_id", "matchId").agg(*[F.sum(c).alias(c) for c in R.RUN_COUNTS])
         version = f"{epoch:012d}"
-        tables.stage(version, "quality", R.quality_report(facts), replace=True)
+        tables.stage(version, "quality", R.quality_report(counts), replace=True)
         tables.commit(version, ["quality"])
 
-    w = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(update)
+    w = R.response_facts(stream).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(update)
     return _trigger(w, available_now).start()
 
 

@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on to scale."""
 
+import re
+
 import pytest
 
 from matchlens import jobs
@@ -14,7 +16,9 @@ def _plan(df):
                                   "refetch_report", "late_arrival_report"])
 def test_each_body_is_decoded_once(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
-    assert plan.count("from_json(") <= 1
+    # Bodies without matchInfo are not decoded; another branch only looks whether they are JSON at all.
+    looks = plan.count("from_json(ArrayType(StringType")
+    assert looks <= 1 and plan.count("from_json(") - looks <= 1
     assert plan.count("jsonObjectKeys(") <= 1
 
 
@@ -26,6 +30,18 @@ def test_batch_jobs_stay_in_the_jvm(spark, small_dir, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+@pytest.mark.parametrize("name", ["schema_drift_report", "bad_responses", "end_type_profile", "refetch_report"])
+def test_bodies_are_never_shuffled(spark, small_dir, name):
+    query = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution()
+    text = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    shuffled = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*?)\]\n", text)
+    assert shuffled and not any("body#" in columns or "elements#" in columns for columns in shuffled)
+
+
+def test_percentiles_read_each_history_once(spark, small_dir):
+    assert _plan(jobs.stat_percentiles_by_result(spark, small_dir)).count("FileScan parquet") == 4
+
+
 def test_first_fetch_aggregates_before_its_shuffle(spark, small_dir):
     plan = _plan(jobs.dedupe_participants(spark, small_dir))
     assert "partial_min" in plan
