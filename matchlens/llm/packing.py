@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.llm.cutting_stock import rounded_plan
-from matchlens.llm.token_files import tokenize
+from matchlens.llm.token_files import id_encoder
 from matchlens.llm.tokens import Vocabulary
 
 #: Tokens per unit of size.
@@ -93,9 +93,11 @@ def pack(docs: DataFrame, vocabulary_path: str, end_id: int, folder: str, length
     packed as often as they come.  The encoded documents are kept in the new folder ``folder``.
     """
     spark = docs.sparkSession
-    tokens = tokenize(docs, Vocabulary(spark, vocabulary_path), end_id, width)
-    (tokens.mapInArrow(_ranked(length, width), "doc_id long, ids binary, part long, size long, rank long, fulls long, "
-                                               "fulls_before long")
+    encode, rank = id_encoder(Vocabulary(spark, vocabulary_path), end_id, width), _ranked(length, width)
+    # In one step, so that a task has one Python process and an executor no more token caches than cores.
+    (docs.select(F.col("doc_id").cast("long"), "text")
+     .mapInArrow(lambda batches: rank(encode(batches)), "doc_id long, ids binary, part long, size long, rank long, "
+                                                        "fulls long, fulls_before long")
      .write.option("compression", "zstd").parquet(folder))
     staged = spark.read.parquet(folder)
     counts = staged.groupBy("part", "size").agg(F.count("*").alias("n"), F.sum("fulls").alias("fulls"))

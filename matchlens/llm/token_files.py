@@ -15,7 +15,7 @@ tokens take one byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +58,10 @@ def _rows(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, width: str = "<u2") -> DataFrame:
-    """``doc_id`` and ``ids`` of every document, its end id included, as integers of numpy type ``width``."""
+def id_encoder(vocabulary: Vocabulary, end_id: int, width: str) -> Callable[[Iterator[pa.RecordBatch]],
+                                                                           Iterator[pa.RecordBatch]]:
+    """From batches of ``doc_id`` and ``text`` to ``doc_id`` and ``ids``, the end id included, as integers of numpy
+    type ``width``."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +70,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, width: str =
             ids = [np.frombuffer(encoder.ids(t.as_py()) + end, "<u4").astype(width).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+    return run
 
 
 def frequency_ranks(tokens: DataFrame, width: str) -> np.ndarray:
@@ -99,7 +101,8 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, end_id: int, folder
     """
     spark = docs.sparkSession
     staged = f"{folder}/staged"
-    (tokenize(docs, Vocabulary(spark, vocabulary_path), end_id, width)
+    (docs.select(F.col("doc_id").cast("long"), "text")
+     .mapInArrow(id_encoder(Vocabulary(spark, vocabulary_path), end_id, width), "doc_id long, ids binary")
      .write.option("compression", "zstd").parquet(staged))
     tokens = spark.read.parquet(staged)
     ids = frequency_ranks(tokens, width)
