@@ -155,3 +155,12 @@ def test_empty_history_exports_its_header(spark, tmp_path):
     empty = {t: spark.createDataFrame([], S.history_schema(t)) for t in S.HISTORY_TABLES}
     report = {r["name"]: (r["data_lines"], r["header"]) for r in C.export_histories(spark, empty, str(tmp_path)).collect()}
     assert report == {t: (0, ",".join(S.history_columns(t)[1:])) for t in S.HISTORY_TABLES}
+
+
+def test_lines_that_another_run_took_are_not_committed_again(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "log"))
+    rows = participants.ingest_rows(_responses(spark)).withColumn("line", F.monotonically_increasing_id() + 1)
+    store.append(rows, "first")
+    with pytest.raises(RuntimeError, match="another run"):
+        store.append(rows, "second")
+    assert store.committed_runs() == ["first"]
