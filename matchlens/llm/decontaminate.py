@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Word places that each mask compares; all masks span nine words.
-MASKS = ((0, 1, 3, 6, 7, 8), (0, 2, 4, 5, 7, 8), (0, 1, 2, 4, 6, 8))
-SPAN = 9
+#: Word places that each mask compares.  However one word of nine or two of ten to thirteen are replaced, some mask
+#: lies on a place where it compares none of them; no four masks of six words do that.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 5, 6), (0, 1, 3, 4, 6, 7), (0, 1, 2, 6, 7, 8), (0, 1, 3, 6, 8, 9))
+SHORTEST, SPAN = (f(m[-1] + 1 for m in MASKS) for f in (min, max))
+#: Items with fewer words are too short to tell a leak from chance.
+LEAST_ITEM_WORDS = 9
 #: Test windows up to this number (about 50 bytes each in memory) are sent to every executor.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -25,16 +28,17 @@ def lower_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def _seeded(rows: DataFrame, key: str, stride: int) -> DataFrame:
-    """The hash (``seed``) of every mask at every ``stride``-th ``place`` of every text."""
+def _seeded(rows: DataFrame, key: str, least_words: int = SHORTEST) -> DataFrame:
+    """The hash (``seed``) of every mask at every ``place`` of every text of ``least_words`` words or more."""
     hashed = rows.select(key, F.transform(lower_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     # The outer form keeps the optimizer from computing the windows a second time in a filter on their number.
     windows = hashed.select(key, F.expr(f"""
-        posexplode_outer(case when size(hashes) >= {SPAN} then transform(
-            sequence(0, size(hashes) - {SPAN}, {stride}), i -> slice(hashes, i + 1, {SPAN})) end) as (nth, words)"""))
-    seeds = [F.xxhash64(F.lit(m), *[F.col("words")[i] for i in mask]) for m, mask in enumerate(MASKS)]
-    return (windows.where(F.col("nth").isNotNull())
-            .select(key, (F.col("nth") * stride).alias("place"), F.explode(F.array(*seeds)).alias("seed")))
+        posexplode_outer(case when size(hashes) >= {least_words} then transform(
+            sequence(0, size(hashes) - {SHORTEST}), i -> slice(hashes, i + 1, {SPAN})) end) as (place, words)"""))
+    # A mask that reaches beyond the end of the text has no hash there, and a null one meets nothing.
+    seeds = [F.when(F.size("words") > mask[-1], F.xxhash64(F.lit(m), *[F.get("words", F.lit(i)) for i in mask]))
+             for m, mask in enumerate(MASKS)]
+    return windows.where(F.col("place").isNotNull()).select(key, "place", F.explode(F.array(*seeds)).alias("seed"))
 
 
 #: Whether some run of an item's words agrees with the document in enough of them, and how many agree in all.
@@ -47,8 +51,7 @@ AGREEMENT = """
                   'words', aggregate(agree, 0, (a, x) -> a + x)))[0]"""
 
 
-def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float = 0.8,
-               stride: int = 2) -> DataFrame:
+def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float = 0.8) -> DataFrame:
     """Pairs of a document and a test item that it contains, at least in part.
 
     ``docs`` has ``doc_id`` and ``text``, ``tests`` has ``item_id`` and ``text``.  A pair is reported
@@ -56,6 +59,7 @@ def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float
     some run of ``window`` words of the item (or within all of a shorter item).  ``at_word`` is
     the first such place of the item's first word in the document (from 0; negative if the
     document has only a later part) and ``matched_words`` the words that agree over the whole item.
+    With the given limits, or stricter ones, no such pair is missed; looser ones can miss some.
 
     Items under nine words are too short to tell a leak from chance and are never reported.
     Null and empty texts match nothing, rows with a null id are ignored, repeated rows give one
@@ -63,9 +67,10 @@ def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     tests = tests.where(F.col("item_id").isNotNull()).select("item_id", "text")
-    seeds = _seeded(tests, "item_id", 1).withColumnRenamed("place", "item_place").distinct()
+    seeds = (_seeded(tests, "item_id", LEAST_ITEM_WORDS).where("seed is not null")
+             .withColumnRenamed("place", "item_place").distinct())
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_WINDOWS else seeds
-    hits = (_seeded(docs, "doc_id", stride).join(seeds, "seed")
+    hits = (_seeded(docs, "doc_id").join(seeds, "seed")
             .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("at_word")).distinct().checkpoint())
     item_words = tests.select("item_id", lower_words(F.col("text")).alias("item_words"))
     doc_words = (docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,24 @@ def test_leaks_survive_replaced_words(spark, texts):
     assert leaks == {(50, 1): 100, (51, 1): 77, (52, 1): -15}
     assert decontaminate.without_leaks(docs, tests).count() == docs.count() - 3
     assert decontaminate.without_leaks(docs, tests.limit(0)).count() == docs.count()
+
+
+def test_leaks_are_found_at_every_place(spark):
+    # Made-up words: items of nine to thirteen words, with as many of them replaced as the rule allows.
+    docs, expected = [], {}
+    for n, replaced in ((9, 1), (10, 2), (11, 2), (12, 2), (13, 2)):
+        item = [f"i{n}x{k}" for k in range(n)]
+        for places in [(), *combinations(range(n), replaced)]:
+            for before in (6, 7):
+                words = ["other" if k in places else w for k, w in enumerate(item)]
+                expected[len(docs), n] = before, n - len(places)
+                docs.append((len(docs), " ".join(["start"] * before + words + ["end"])))
+    docs.append((len(docs), " ".join(f"i13x{k}" if k not in (2, 6, 10) else "other" for k in range(13))))
+    tests = [(n, " ".join(f"i{n}x{k}" for k in range(n))) for n in range(8, 14)]
+    # A whole document of eight of an item's ten words.
+    expected[len(docs), 10] = -2, 8
+    docs.append((len(docs), " ".join(f"i10x{k}" for k in range(2, 10))))
+    docs.append((len(docs), tests[0][1]))
+    leaks = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(tests, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.at_word, r.matched_words) for r in leaks} == expected
