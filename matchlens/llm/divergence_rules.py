@@ -2,12 +2,15 @@
 
 Each text gets two histograms, one of character classes and one of common words.  Both
 are compared, by Jensen-Shannon distance, with the mean histograms of every known language
-over all documents; the nearest language counts.  Texts too short to have a meaningful
-histogram are not judged by it.
+over all documents; the nearest language counts.  How far common words may lie from a language
+follows from its histogram: nearly as far as those of a text that has none.  Texts too short to
+have a meaningful histogram are not judged by it.
 """
 
 from __future__ import annotations
 
+from math import log2, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ COMMON_WORDS = {
 }
 #: Character classes counted beside the symbols; what is in none of them is letters and the like.
 CLASSES = {"upper": r"[^\p{Lu}]+", "digit": r"[^0-9]+", "punctuation": r"[^.,;:!?'\"()-]+", "space": r"[^\x20\x09-\x0D]+"}
+#: Common words that a text of its length has on average in a language, for their absence to tell.
+EXPECTED_COMMON = 10
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 OUTPUT = [*COUNTS, "base_failed", "class_distance", "word_distance", "kept"]
 
@@ -111,14 +116,22 @@ def _distance(shares: str, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
+def _wordless_distance(reference: list[float]) -> float:
+    """The distance from a histogram of common words to that of a text without any."""
+    rest = reference[-1]
+    return sqrt((1 - rest + log2(2 / (1 + rest)) + (rest * log2(2 * rest / (1 + rest)) if rest else 0)) / 2)
+
+
 def judge_texts(docs: DataFrame, references: list[dict], max_class_distance: float = 0.3,
-                max_word_distance: float = 0.55, min_words: int = 50) -> DataFrame:
+                max_word_share: float = 0.9, min_words: int = 50) -> DataFrame:
     """Add the text counts, ``base_failed``, the two distances and ``kept`` to every document.
 
     ``references`` comes from ``language_references``.  ``base_failed`` marks texts of under 50
     words and texts of which more than half the words lie in repeated 3-word windows.  Any
-    other text is kept unless it has ``min_words`` words or more and lies farther from every
-    reference than a limit.  Without references only the base rules decide.  A null text has no
+    other text is kept unless it has ``min_words`` words or more and lies too far from every
+    reference: farther than ``max_class_distance`` by its characters, or than ``max_word_share`` of
+    the distance of a text without common words by those.  The latter counts only if a text of its
+    length has ``EXPECTED_COMMON`` of them on average in each language.  Without references only the base rules decide.  A null text has no
     words and fails; repeated rows stay; input columns named like a result column are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -133,13 +146,18 @@ def judge_texts(docs: DataFrame, references: list[dict], max_class_distance: flo
                .withColumn("n_dup_lines", duplicate_lines(F.col("text")).cast("long"))
                .withColumn("n_repeat_words", F.expr(COVERED_WORDS)))
 
-    def nearest(name: str) -> Column:
-        distances = [_distance(name, r[name]) for r in references]
-        return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
+    def distances(name: str) -> Column:
+        return F.array(*[_distance(name, r[name]) for r in references] or [F.lit(0.0)])
 
+    wordless = F.lit(bool(references))
+    for i, r in enumerate(references):
+        wordless &= ((F.col("n_words") * (1 - r["commons"][-1]) >= EXPECTED_COMMON)
+                     & (F.col("word_distances")[i] > max_word_share * _wordless_distance(r["commons"])))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    far = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance)
-    return (counted.withColumn("class_distance", nearest("classes")).withColumn("word_distance", nearest("commons"))
+    far = (F.col("class_distance") > max_class_distance) | wordless
+    return (counted.withColumn("class_distance", F.array_min(distances("classes")))
+            .withColumn("word_distances", distances("commons"))
+            .withColumn("word_distance", F.array_min("word_distances"))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~(far & (F.col("n_words") >= min_words)))
             .select("row.*", *OUTPUT))

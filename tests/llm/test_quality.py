@@ -55,6 +55,22 @@ def test_text_counts_equal_a_plain_count(spark, texts):
     assert divergence_rules.judge_texts(texts.limit(0), []).count() == 0
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    rng = random.Random(5)
+
+    def text(n, common):
+        # Made-up words of letters only, so that the characters are those of clean texts.
+        made = ["".join(rng.choices("aeinorst", k=rng.randint(3, 8))) + "x" for _ in range(n)]
+        return " ".join(rng.choice(divergence_rules.COMMON_WORDS["en"]) if rng.random() < common else w for w in made)
+
+    clean = [(i, text(rng.choice([60, 150, 600]), 0.2), "en") for i in range(60)]
+    others = [(100, text(400, 0), "en"), (101, text(3000, 0.005), "en"), (102, text(50, 0), "en")]
+    docs = spark.createDataFrame(clean + others, "doc_id long, text string, lang string")
+    references = divergence_rules.language_references(docs)
+    kept = {r.doc_id for r in divergence_rules.keep_natural_texts(docs, references).collect()}
+    assert kept == {*range(60), 102}
+
+
 def _groups(docs, words, percent):
     sets = {}
     for i, text in docs:
