@@ -27,6 +27,8 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s
 
 #: Elements whose content is no text of the page.
 OPAQUE = frozenset("script style noscript template textarea iframe svg select object canvas title".split())
+#: Those of them that hold no tags, so that an unclosed one takes the rest of the page.
+RAW = frozenset("script style textarea title iframe".split())
 #: Elements that start a new block.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td
@@ -79,6 +81,7 @@ def blocks_of(page: str) -> list[Block]:
     """The page's blocks with text: whether they lie in an outside part, and in which article (0: none)."""
     blocks, current, articles, links, at = [], Block(False, 0), 0, 0, 0
     open_parts: list[tuple[str, bool, int]] = []  # name, outside, article
+    never_closed: set[str] = set()  # opaque elements without an end tag in the rest of the page
 
     def add(text: str) -> None:
         if text:
@@ -93,8 +96,15 @@ def blocks_of(page: str) -> list[Block]:
             continue
         closing = match[1] == "/"
         if name in OPAQUE and not closing:
+            if name in never_closed or (name == "svg" and match[3].endswith("/>")):
+                continue
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if end:
+                at = end.end()
+            elif name in RAW:
+                at = len(page)
+            else:
+                never_closed.add(name)
         elif name == "a":
             links = 0 if closing else 1
         elif name == "br":

@@ -34,6 +34,9 @@ SENTENCE = "The cat is in the house with the dog, and it is fine that the bird i
     ("<body><article><h1>A &amp; B</h1><p>x\n &lt;y&gt;&nbsp; <b>z</b><p>###</article>", "A & B\nx <y> z\n###"),
     (f"<article><p>{SENTENCE}</p><section class='comments'><article>{SENTENCE}</article></section></article>", SENTENCE),
     (f"<div class='cookie-notice'>{SENTENCE}</div><main><p title='a>b'>Short.</p></main><aside>{SENTENCE}</aside>", "Short."),
+    (f"<article><svg class='icon'/><p>{SENTENCE}</p><svg><text>no</text></svg><p>End.</p></article>", f"{SENTENCE}\nEnd."),
+    (f"<article><canvas><p>{SENTENCE}</p><object data=x><canvas><p>End.</p></article>", f"{SENTENCE}\nEnd."),
+    (f"<article><p>{SENTENCE}</p><script/>var x = 1", SENTENCE),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
