@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.components import connected_components
@@ -184,6 +184,14 @@ def _across(meetings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     return (pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(search, "a long, b long").distinct())
 
 
+def _with_totals(rows: DataFrame, condition: str, *totals: Column) -> DataFrame:
+    """The rows of every ``key`` whose totals meet the condition, with these totals.
+
+    Totals are aggregated before the shuffle and joined back, so no task has to hold all rows of a frequent key.
+    """
+    return rows.join(rows.groupBy("key").agg(*totals).where(condition), "key")
+
+
 def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (distinct runs of ``words`` words) and ``component_id``.
 
@@ -204,10 +212,9 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
     later = (linkable.select("doc_id", "digest").join(copies.drop("n"), "digest")
              .where("doc_id != first").select("doc_id", "first").distinct().checkpoint())
 
-    meeting = Window.partitionBy("key")
-    (linkable.select("doc_id", F.explode("groups").alias("key")).join(later, "doc_id", "left_anti")
-     .withColumn("members", F.count("*").over(meeting)).withColumn("first", F.min("doc_id").over(meeting))
-     .where("members > 1").write.parquet(f"{folder}/meetings"))
+    keys = linkable.select("doc_id", F.explode("groups").alias("key")).join(later, "doc_id", "left_anti")
+    (_with_totals(keys, "members > 1", F.count("*").alias("members"), F.min("doc_id").alias("first"))
+     .write.parquet(f"{folder}/meetings"))
     meetings = spark.read.parquet(f"{folder}/meetings")
 
     near_first = meetings.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
@@ -217,8 +224,7 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
 
     placed = (meetings.join(groups, meetings["doc_id"] == groups["id"], "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    apart = (placed.withColumn("least", F.min("component").over(meeting))
-             .withColumn("most", F.max("component").over(meeting)).where("least != most"))
+    apart = _with_totals(placed, "least != most", F.min("component").alias("least"), F.max("component").alias("most"))
     more = _linked(_across(apart, known, percent), docs, words, percent)
     groups = connected_components(links.unionByName(more)) if more.count() else groups
     return (known.join(groups, known["doc_id"] == groups["id"], "left")

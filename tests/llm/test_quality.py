@@ -103,6 +103,23 @@ def test_near_copies_equal_all_comparisons(spark, tmp_path):
     assert near_copies.near_copies(table.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_frequent_keys_are_totalled_before_the_shuffle(spark, tmp_path, monkeypatch):
+    plans, totals = [], near_copies._with_totals
+
+    def record(*args):
+        plans.append(totals(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(near_copies, "_with_totals", record)
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(60)) + f" end{i}") for i in range(9)],
+                                 "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copies(docs, str(tmp_path / "near")).collect()} == {0}
+    assert len(plans) == 2
+    for plan in plans:
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in text and "partial_" in text
+
+
 def test_leaks_survive_replaced_words(spark, texts):
     rng = random.Random(2)
     item = [f"t{rng.randrange(10**6)}" for _ in range(40)]
