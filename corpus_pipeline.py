@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.llm import decontaminate, divergence_rules, near_copies, packing, quality_ranker
 from matchlens.sources.tables import read_table
@@ -28,10 +29,22 @@ def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their 5-word shingles, keep the one with the smallest id."""
-    groups = near_copies.near_copies(docs, job_folder(spark, "near-copies"))
-    later = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share four fifths of their 5-word shingles, keep the one with the smallest id.
+
+    Rows with the same id are one document, and one of them stays.  A row without an id is
+    compared like any other, under an id made from its text that is larger than ordinary ones; so
+    of equal texts without an id one stays, and none if a document with an id has that text.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), made).alias("doc_id"), "text",
+                       F.struct(*docs.columns).alias("row"))
+    groups = near_copies.near_copies(rows, job_folder(spark, "near-copies"))
+    several = (groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+               .where("first != doc_id or n > 1").checkpoint())
+    single = rows.join(several, "doc_id", "left_anti").select("row.*")
+    repeated = (rows.join(several.where("first = doc_id").select("doc_id"), "doc_id")
+                .groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*"))
+    return single.unionByName(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
