@@ -1,7 +1,7 @@
 """Jobs over a folder of text tables: each applies one operator to its whole table.
 
 Tables are ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality), ``pages`` (page_id, url,
-html) and ``benchmark`` (item_id, text).  Jobs with tokens take their vocabulary from the folder
+html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label).  Jobs with tokens take their vocabulary from the folder
 named by ``TOKENIZER_DIR`` unless told otherwise.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import (decontaminate, divergence_rules, main_text, near_copies, packing, quality_ranker,
-                           token_counts, token_files, url_filter)
+from matchlens.llm import (decontaminate, divergence_rules, license_spans, main_text, near_copies, packing,
+                           quality_ranker, token_counts, token_files, url_filter, vector_codes, whitening)
 from matchlens.sources.tables import read_table
 from matchlens.sources.workspace import job_folder
 
@@ -21,6 +21,9 @@ from matchlens.sources.workspace import job_folder
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
+#: Up to so many labels, their totals are sent to every executor.
+BROADCAST_LABELS = 1_000_000
+
 
 def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -82,3 +85,42 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain passages of the benchmark, with the items they contain."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's leading whitened components, one row each, with how much each component explains."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(rows)
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained]) if fitted else F.lit(None).cast("array<double>")
+    return (whitening.whiten(rows, fitted)
+            .select("vec_id", F.col("deviation").cast("long").alias("deviation"),
+                    F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"),
+                    F.lit(fitted.n if fitted else None).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(fitted.identity_error if fitted else None).cast("double").alias("identity_error")))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 codebook entries, with its error and that of all vectors of its label."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.train_codebooks(rows)
+    folder = job_folder(spark, "vector-codes")
+    vector_codes.encode(rows, books).drop("embedding").write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    # Labels are summed before they meet the rows, so a frequent one is no larger than others.
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    totals = F.broadcast(totals) if totals.count() <= BROADCAST_LABELS else totals
+    return (coded.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(books.sha256() if books else None).cast("string").alias("codebooks_sha256")))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where it first and last names one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    named = F.array_join(F.array_sort(F.array_distinct("mentions.label")), ",")
+    return license_spans.find_licenses(docs).select(
+        "doc_id", "n_words", F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"), F.array_max("mentions.word").alias("last_word"),
+        named.alias("base_labels"), "labels", "score")
