@@ -94,7 +94,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     explained = F.array(*[F.lit(float(e)) for e in fitted.explained]) if fitted else F.lit(None).cast("array<double>")
     return (whitening.whiten(rows, fitted)
             .select("vec_id", F.col("deviation").cast("long").alias("deviation"),
-                    F.posexplode("whitened").alias("place", "whitened"))
+                    # An inner explode would whiten every row once more to filter it first.
+                    F.posexplode_outer("whitened").alias("place", "whitened"))
+            .where(F.col("place").isNotNull())
             .select("vec_id", (F.col("place") + 1).alias("component"),
                     F.lit(fitted.n if fitted else None).cast("long").alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("place")).alias("explained"),
