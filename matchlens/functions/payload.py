@@ -59,7 +59,7 @@ def _element_complete(e: Column) -> Column:
     return _is_excluded(e["matchDetail"]["matchEndType"]) | have_all
 
 
-STRICT = {"allowSingleQuotes": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _CODES = [GOOD, NO_MATCH_INFO, BAD, BAD, BAD, BAD]
 _REASONS = [None, None, REASON_INVALID_JSON, REASON_NOT_ARRAY, REASON_NO_END_TYPE, REASON_NO_SECTION]

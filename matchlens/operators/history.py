@@ -33,14 +33,16 @@ def typed_section(hist: DataFrame, table: str, keep_line: bool = True, check_len
     return hist.select(*cols)
 
 
-def raw_table(hist: DataFrame, table: str, keep_line: bool = False) -> DataFrame:
+def raw_table(hist: DataFrame, table: str, keep_line: bool = False, numbered: bool = False) -> DataFrame:
     """The typed raw table of a history: ``id`` (1-based rank of ``line``), matchId, fields.
 
-    ``keep_line`` keeps the history line next to the id (for pairing tables by line).
+    ``keep_line`` keeps the history line next to the id (for pairing tables by line); ``numbered``
+    says that lines are ranks already.
     """
     typed = typed_section(hist, table)
     fields = S.SECTIONS[S.HISTORY_TABLES[table]]
-    return with_line_ids(typed).select("id", *(["line"] if keep_line else []), "matchId", *fields)
+    ranked = typed.withColumn("id", F.col("line")) if numbered else with_line_ids(typed)
+    return ranked.select("id", *(["line"] if keep_line else []), "matchId", *fields)
 
 
 def row_ids(hists: dict[str, DataFrame]) -> DataFrame:

@@ -69,9 +69,26 @@ def parsed(responses: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["response_id", "slot"])
 
 
+def parsed_once(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The rows of ``parsed``, and the columns in ``keep``, for a stream of responses.
+
+    A copy of a response is dropped however late it lands.  Each response is one compact row with all its
+    participants until then, so a stream's state holds one key per response.
+    """
+    keep = keep or []
+    rows = decoded(stream, keep).select(
+        "response_id", "batch_id", "fetch_pos", "matchId", "outcome", "reason", *keep,
+        F.transform("elements", lambda e: F.struct(*P.element_fields(e))).alias("elements"))
+    slots = rows.dropDuplicates(["response_id"]).select("*", F.posexplode_outer("elements").alias("slot", "e"))
+    return (slots.where(F.col("slot").isNotNull() | (F.col("outcome") == P.BAD))
+            .withColumn("slot", F.col("slot").cast("bigint"))
+            .select("response_id", "batch_id", "fetch_pos", "matchId", "slot", *[f"e.{f}" for f in S.ALL_FIELDS],
+                    "reason", *keep))
+
+
 def readable(parsed_rows: DataFrame) -> DataFrame:
     """The participants among the rows of ``parsed``."""
-    return parsed_rows.filter(F.col("slot").isNotNull()).select(*S.PARTICIPANT_COLUMNS)
+    return parsed_rows.filter(F.col("slot").isNotNull()).drop("reason")
 
 
 def set_aside(parsed_rows: DataFrame) -> DataFrame:

@@ -1,15 +1,8 @@
-"""Dense 1-based positions in a global order, without a global window.
+"""Dense positions in a global order, without a global window.
 
-The rows are range-partitioned on the order columns and sorted within each
-partition; ``monotonically_increasing_id`` then numbers rows inside a
-partition, and a running total of the per-partition counts (one row per
-partition, so its size is bounded by the partition count we choose) is
-broadcast back as the offset of each partition.
-
-The partitioned rows are checkpointed once to the shared checkpoint folder
-before counting: range bounds come from a sample, and an input whose row
-order is not fixed (any shuffled input) could otherwise be cut differently
-when counted and when numbered, or when a lost task is recomputed.
+Rows are counted in ranges of the order that no task finds too large; a row's position is the number
+of rows in earlier ranges and its place in its own.  Counts and places come from the same written
+rows, so it doesn't matter how a run cuts them into tasks or which tasks it repeats.
 """
 
 from __future__ import annotations
@@ -17,35 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
-
-def with_positions(df: DataFrame, order_cols: list[str], name: str = "id", start: int | Column = 1,
-                   num_partitions: int | None = None) -> DataFrame:
-    """Add column ``name`` = ``start`` + rank of the row in ``order_cols`` order (ties unspecified)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_pos_part", F.spark_partition_id())
-        .withColumn("_pos_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
-    offsets = counts.select(
-        "_pos_part",
-        (F.sum("_pos_n").over(Window.orderBy("_pos_part")) - F.col("_pos_n")).alias("_pos_off"),
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_pos_part")
-        .withColumn(name, F.col("_pos_off") + F.col("_pos_idx") + (start if isinstance(start, Column) else F.lit(start)))
-        .drop("_pos_part", "_pos_idx", "_pos_off")
-    )
-
-
 #: Lines numbered by one task.
 LINE_RANGE = 1 << 18
+#: Requests of one run numbered by one task.
+FETCH_RANGE = 1 << 14
+
+
+def with_append_lines(rows: DataFrame, start: Column) -> DataFrame:
+    """Add ``line``: ``start`` and up, in the order of run, request within the run, response and slot."""
+    ranged = rows.withColumn("_range", F.floor(F.col("fetch_pos") / FETCH_RANGE))
+    counts = ranged.groupBy("batch_id", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per scheduled run.
+    runs = counts.groupBy(F.col("batch_id").alias("_run")).agg(F.sum("_n").alias("_run_n"))
+    before_run = F.sum("_run_n").over(Window.orderBy("_run")) - F.col("_run_n")
+    before_range = F.sum("_n").over(Window.partitionBy("batch_id").orderBy("_range")) - F.col("_n")
+    offsets = (counts.join(runs.select("_run", before_run.alias("_before_run")), F.col("batch_id") == F.col("_run"))
+               .select("batch_id", "_range", (F.col("_before_run") + before_range).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("batch_id", "_range").orderBy("fetch_pos", "response_id", "slot"))
+    return (ranged.withColumn("_place", place).join(offsets, ["batch_id", "_range"])
+            .select(*rows.columns, (start + F.col("_before") + F.col("_place") - 1).alias("line")))
 
 
 def with_line_ids(df: DataFrame, name: str = "id") -> DataFrame:

@@ -11,33 +11,26 @@ from matchlens.operators import listing as L
 from matchlens.operators import participants as PP
 from matchlens import schema as S
 from matchlens.operators import sql_common as Q
-from matchlens.operators.positions import with_positions
-from matchlens.sources.history_store import BAD_SCHEMA, HistoryStore
-from matchlens.sources.workspace import new_run_id
+from matchlens.operators.positions import with_append_lines
+from matchlens.sources.history_store import HistoryStore
+from matchlens.sources.workspace import new_run_id, staged
 
-APPEND_ORDER = ["batch_id", "fetch_pos", "response_id", "slot"]
 
-
-def append_rows(store: HistoryStore, rows: DataFrame, run_id: str | None = None,
-                bad: DataFrame | None = None) -> DataFrame:
-    """Give ``rows`` new lines after the history (in batch, fetch, response, slot order)
-    and append them to all four tables as one committed run; ``bad`` responses are set
-    aside with the run.  Returns the written rows."""
-    run_id = run_id or new_run_id()
-    if bad is None:
-        bad = store.spark.createDataFrame([], BAD_SCHEMA)
-    store.set_aside(bad, run_id)
-    positioned = with_positions(rows, APPEND_ORDER, "line", start=store.max_line() + F.lit(1))
-    return store.append(positioned, run_id)
+def append_parsed(store: HistoryStore, parsed: DataFrame, run_id: str, origin: str | None = None) -> DataFrame:
+    """Append the participants among written ``parsed`` rows to all four histories, recoded and on new lines
+    after the largest one, and set the bad responses aside, in one committed run.  Returns the appended rows."""
+    store.set_aside(PP.set_aside(parsed), run_id)
+    rows = PP.ingest_filter(PP.readable(parsed))
+    return store.append(with_append_lines(rows, store.max_line() + F.lit(1)), run_id, origin)
 
 
 def ingest(store: HistoryStore, responses: DataFrame, run_id: str | None = None) -> DataFrame:
     """Ingest every landed response: the kept, recoded participant rows are appended and
     the unreadable responses set aside, both in one committed run."""
-    # Both outputs, and the sample that numbering takes, read these compact rows and not the bodies.
-    parsed = PP.parsed(responses).checkpoint()
-    written = append_rows(store, PP.ingest_filter(PP.readable(parsed)), run_id, bad=PP.set_aside(parsed))
-    return written.drop("line")
+    run_id = run_id or new_run_id()
+    # Counting, numbering and both outputs read these compact rows and not the bodies.
+    with staged(PP.parsed(responses), store.staging_folder(run_id)) as parsed:
+        return append_parsed(store, parsed, run_id).drop("line")
 
 
 def run_time(batch_id: int) -> dt.datetime:

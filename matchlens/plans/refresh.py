@@ -7,6 +7,8 @@ leaves the previous raw tables and marts readable and unchanged.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from matchlens.operators import history as H
 from matchlens.operators import marts as M
 from matchlens.operators import sql_common as Q
 from matchlens.plans.concurrent import run_all
+from matchlens.sources.history_csv import numbered_history_csv
 from matchlens.sources.versioned import VersionedTables
 
 RAW_NAMES = {"hist_match_detail": "match_detail", "hist_shoot": "shoot",
@@ -25,35 +28,43 @@ class RefreshError(RuntimeError):
     pass
 
 
-def raw_with_line(hist: DataFrame, table: str) -> DataFrame:
-    """Typed raw table with ``id``; ``line`` is kept as provenance for pairing by line."""
-    return H.raw_table(hist, table, keep_line=True)
-
+def refresh(spark: SparkSession, hists: dict[str, DataFrame], out_root: str, numbered: bool = False) -> DataFrame:
+    """Load, de-duplicate and summarise the histories; returns the combined marts.
 
-def refresh(spark: SparkSession, hists: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Load, de-duplicate and summarise the histories; returns the combined marts."""
+    ``numbered`` says that lines already count from 1 without gaps, as those of files do.
+    """
     tables = VersionedTables(spark, out_root)
     version = tables.new_version()
 
     def load(table: str, short: str):
-        return lambda: tables.stage(version, f"raw_{short}", H.distinct_rows(raw_with_line(hists[table], table)))
+        raw = H.raw_table(hists[table], table, keep_line=True, numbered=numbered)
+        return lambda: tables.stage(version, f"raw_{short}", H.distinct_rows(raw))
 
     staged = run_all({table: load(table, short) for table, short in RAW_NAMES.items()})
-    raw = {table: spark.read.parquet(path) for table, path in staged.items()}
-    counted = None
-    for table, df in raw.items():
-        c = df.groupBy().count().withColumn("table", F.lit(table))
-        counted = c if counted is None else counted.unionByName(c)
-    counts = {r["table"]: r["count"] for r in counted.collect()}
+    raw_names = [f"raw_{short}" for short in RAW_NAMES.values()]
+    counts = tables.row_counts(version, raw_names)
     if len(set(counts.values())) > 1:
         raise RefreshError(f"history tables differ in row count: {counts}")
-    marts = M.four_marts(raw)
+    marts = M.four_marts({table: spark.read.parquet(path) for table, path in staged.items()})
     run_all({short: (lambda s=short, df=df: tables.stage(version, M.MART_TABLE_NAMES[s], df))
              for short, df in marts.items()})
-    names = [f"raw_{s}" for s in RAW_NAMES.values()] + [M.MART_TABLE_NAMES[s] for s in marts]
-    tables.commit(version, names)
-    staged_marts = {short: tables.read(M.MART_TABLE_NAMES[short], version) for short in marts}
-    return M.combine_marts(staged_marts)
+    tables.commit(version, raw_names + [M.MART_TABLE_NAMES[s] for s in marts])
+    return M.combine_marts({short: tables.read(M.MART_TABLE_NAMES[short], version) for short in marts})
+
+
+def refresh_from_csv(spark: SparkSession, paths: dict[str, str], out_root: str) -> DataFrame:
+    """The same refresh from headed CSV files, one file or folder of files per history."""
+    with ExitStack() as stack:
+        hists = {table: stack.enter_context(numbered_history_csv(spark, path, table)) for table, path in paths.items()}
+        return refresh(spark, hists, out_root, numbered=True)
+
+
+def refresh_versions(spark: SparkSession, out_root: str) -> DataFrame:
+    """What every committed refresh holds: row counts of its raw tables and marts, and which one readers see."""
+    raw = F.col("name").startswith("raw_")
+    return VersionedTables(spark, out_root).committed_tables().select(
+        "version", F.when(raw, "raw_data").otherwise("analytics").alias("layer"),
+        F.regexp_replace("name", "^raw_", "").alias("table_name"), "row_count", "current")
 
 
 # Reference statement (DuckDB over the landed tables) for the full cycle: the marts over

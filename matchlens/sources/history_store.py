@@ -29,6 +29,8 @@ from matchlens.sources.workspace import new_run_id
 
 PARTICIPANTS = "participants"
 BAD_SCHEMA = "response_id bigint, batch_id bigint, matchId string, reason string"
+#: ``origin`` names what a run appended where that must not be appended twice.
+COMMIT_SCHEMA = "run_id string, rows bigint, last_line bigint, origin string"
 
 
 class HistoryStore:
@@ -41,11 +43,13 @@ class HistoryStore:
 
     def committed_runs(self) -> list[str]:
         """Ids of committed runs (one small row per run)."""
+        return sorted(r[0] for r in self._commits().select("run_id").distinct().collect())
+
+    def _commits(self) -> DataFrame:
         try:
-            m = self.spark.read.parquet(f"{self.log_dir}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.log_dir}/_commits")
         except AnalysisException:
-            return []
-        return sorted(r[0] for r in m.select("run_id").distinct().collect())
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _latest_snapshot(self) -> tuple[str, set[str]] | None:
         try:
@@ -101,15 +105,29 @@ class HistoryStore:
         view = view or self.view()
         return {name: self.read(name, view) for name in HISTORY_NAMES}
 
+    def staging_folder(self, run_id: str) -> str:
+        """Where a run may keep rows until it has committed."""
+        return f"{self.log_dir}/staged/run={run_id}"
+
+    def has_appended(self, origin: str) -> bool:
+        """Whether a committed run came from ``origin``."""
+        return not self._commits().where(F.col("origin") == origin).isEmpty()
+
+    def streamed_responses(self, except_query: str) -> DataFrame | None:
+        """Ids of the responses that streams other than ``except_query`` appended or set aside."""
+        query = F.split_part("origin", F.lit("/"), F.lit(1))
+        runs = [r[0] for r in self._commits().where(query != except_query).select("run_id").collect()]
+        if not runs:
+            return None
+        return (self.spark.read.parquet(*self._run_paths(PARTICIPANTS, runs)).select("response_id")
+                .unionByName(self.spark.read.parquet(*self._run_paths("bad_responses", runs)).select("response_id")))
+
     def run_participants(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.log_dir}/{PARTICIPANTS}/run={run_id}")
 
     def last_appended_line(self) -> int | None:
         """The largest line that a committed run appended, from the commit markers alone."""
-        try:
-            return self.spark.read.parquet(f"{self.log_dir}/_commits").agg(F.max("last_line")).first()[0]
-        except AnalysisException:
-            return None
+        return self._commits().agg(F.max("last_line")).first()[0]
 
     def max_line(self) -> Column:
         """Largest line in any of the four histories, 0 when empty.
@@ -151,7 +169,7 @@ class HistoryStore:
             return self.spark.createDataFrame([], BAD_SCHEMA)
         return self.spark.read.schema(BAD_SCHEMA).parquet(*self._run_paths("bad_responses", runs))
 
-    def append(self, positioned: DataFrame, run_id: str) -> DataFrame:
+    def append(self, positioned: DataFrame, run_id: str, origin: str | None = None) -> DataFrame:
         """Append typed participant rows that already carry their new ``line``.
 
         The rows are materialised once (the run's wide participants), and the
@@ -175,6 +193,6 @@ class HistoryStore:
         taken = self.last_appended_line()
         if n and taken is not None and taken >= first:
             raise RuntimeError(f"another run has appended lines up to {taken}; run {run_id} starts at {first}: repeat it")
-        marker = self.spark.createDataFrame([(run_id, n, last)], "run_id string, rows bigint, last_line bigint")
+        marker = self.spark.createDataFrame([(run_id, n, last, origin)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.log_dir}/_commits")
         return written

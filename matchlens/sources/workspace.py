@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,3 +30,15 @@ def new_run_id() -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{shared_root(spark)}/matchlens/{job}-{new_run_id()}"
+
+
+@contextmanager
+def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``rows`` written once into the new ``folder``, which is deleted when the work with them is done."""
+    spark = rows.sparkSession
+    rows.write.mode("errorifexists").parquet(folder)
+    try:
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,11 +2,11 @@
 
 The jobs apply the same DataFrame operators as the batch jobs.  Bodies are
 parsed where they are read; re-delivered copies are then dropped among the
-compact rows (the state holds one key per row, so a copy is ignored however
+compact rows (the state holds one key per response, so a copy is ignored however
 late it arrives).
-Outputs are either an exactly-once file sink (append) or a table replaced
-per update through ``foreachBatch`` into a versioned folder keyed by the
-micro-batch id, so a replayed micro-batch rewrites the same version.
+Outputs are an exactly-once file sink (append), the histories, or a table replaced
+per update through ``foreachBatch``: each micro-batch, a replayed one too, commits a
+version of its own, and readers see the newest.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from matchlens import schema as S
 from matchlens.functions import measures as M
 from matchlens.operators import participants as PP
 from matchlens.operators import reports as R
+from matchlens.plans.ingest import append_parsed
+from matchlens.sources.history_store import HistoryStore
 from matchlens.sources.versioned import VersionedTables
+from matchlens.sources.workspace import new_run_id, staged
 
 LATE_AFTER_SECONDS = 6 * 3600
 
@@ -36,9 +39,18 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _ingest_rows(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return PP.ingest_filter(PP.readable(PP.parsed_once(stream, keep)))
+
+
+def _query_id(spark: SparkSession) -> str:
+    """Id of the running query: the same after every restart from its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def start_ingest(stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append kept participant rows to a Parquet sink, exactly once."""
-    w = PP.ingest_rows(stream).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    w = _ingest_rows(stream).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return _trigger(w, available_now).start(sink_dir)
 
 
@@ -53,9 +65,8 @@ def _versioned_sink(spark: SparkSession, root: str, name: str):
     tables = VersionedTables(spark, root)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        version = f"{epoch:012d}"
-        # A replayed micro-batch rewrites the version folder this query made for it.
-        tables.stage(version, name, batch, replace=True)
+        version = tables.new_version()
+        tables.stage(version, name, batch)
         tables.commit(version, [name])
 
     return write
@@ -63,7 +74,7 @@ def _versioned_sink(spark: SparkSession, root: str, name: str):
 
 def start_marts(stream: DataFrame, marts_root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Keep the nineteen result measures current; each update replaces the marts table."""
-    agg = PP.ingest_rows(stream).groupBy("matchResult").agg(*M.all_result_measures()) \
+    agg = _ingest_rows(stream).groupBy("matchResult").agg(*M.all_result_measures()) \
         .select("matchResult", *M.RESULT_MEASURE_COLUMNS)
     w = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
          .foreachBatch(_versioned_sink(stream.sparkSession, marts_root, "marts")))
@@ -75,7 +86,7 @@ def start_hourly_results(stream: DataFrame, root: str, checkpoint_dir: str, avai
 
     State is one row per hour of fetch time, so it grows with the calendar, not with the data.
     """
-    rows = PP.ingest_filter(PP.explode(stream, ["fetched_at", "landed_at"]))
+    rows = _ingest_rows(stream, ["fetched_at", "landed_at"])
     late = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > LATE_AFTER_SECONDS * 1_000_000
     on_time = ~late
     res = F.col("matchResult")
@@ -102,12 +113,13 @@ def start_quality_monitor(stream: DataFrame, root: str, checkpoint_dir: str, ava
     counts_dir = f"{root.rstrip('/')}/_run_counts"
 
     def update(batch: DataFrame, epoch: int) -> None:
-        R.run_counts(batch).write.mode("append").parquet(f"{counts_dir}/epoch={epoch:012d}")
+        R.run_counts(batch).write.mode("append").parquet(f"{counts_dir}/query={_query_id(spark)}/epoch={epoch}")
         # A replayed micro-batch adds the same counts under the same epoch again.
-        added = spark.read.parquet(counts_dir).dropDuplicates(["epoch", "batch_id", "matchId"])
+        added = (spark.read.parquet(counts_dir).where(F.col("query") == _query_id(spark))
+                 .dropDuplicates(["epoch", "batch_id", "matchId"]))
         counts = added.groupBy("batch_id", "matchId").agg(*[F.sum(c).alias(c) for c in R.RUN_COUNTS])
-        version = f"{epoch:012d}"
-        tables.stage(version, "quality", R.quality_report(counts), replace=True)
+        version = tables.new_version()
+        tables.stage(version, "quality", R.quality_report(counts))
         tables.commit(version, ["quality"])
 
     w = R.response_facts(stream).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(update)
@@ -143,3 +155,27 @@ def start_dedupe_ingest(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
 def admitted_participants(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The participants that ``start_dedupe_ingest`` has kept so far."""
     return first_landed(spark.read.parquet(sink_dir)).select(*S.PARTICIPANT_COLUMNS)
+
+
+def start_history_ingest(stream: DataFrame, store: HistoryStore, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Append kept participants to the four histories that the refresh reads, each response once.
+
+    A micro-batch is one committed run, so a reader sees all of it in all four histories or nothing.
+    One that is replayed after its commit is known by its number.  A stream that starts anew, without
+    its old checkpoint, reads everything again; responses that other streams appended are then left out.
+    """
+    spark = stream.sparkSession
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        origin = f"{_query_id(spark)}/{epoch}"
+        if store.has_appended(origin):
+            return
+        run_id = new_run_id()
+        others = store.streamed_responses(except_query=_query_id(spark))
+        fresh = batch if others is None else batch.join(others, "response_id", "left_anti")
+        with staged(fresh, store.staging_folder(run_id)) as parsed:
+            append_parsed(store, parsed, run_id, origin)
+
+    w = PP.parsed_once(stream).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    return _trigger(w, available_now).start()

@@ -26,10 +26,14 @@ def _num(v, as_double=False):
     return int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
+def _no_number(name):
+    raise ValueError(name)
+
+
 def classify(body):
     """(outcome, reason, elements) for one body, by the documented rules."""
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_no_number)
     except ValueError:
         return "bad", "invalid_json", None
     if not isinstance(doc, dict) or "matchInfo" not in doc:

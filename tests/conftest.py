@@ -26,6 +26,11 @@ def spark(tmp_path_factory):
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_root():
+    return DATA_ROOT
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(DATA_ROOT, "sf0.001")

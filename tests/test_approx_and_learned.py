@@ -6,7 +6,6 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import DATA_ROOT
 from matchlens import jobs
 from matchlens.operators import participants, reports
 from matchlens.sources import tables as T
@@ -52,9 +51,9 @@ def test_top_refetched_reports_every_heavy_id(spark, small_dir):
         assert abs(est - counts[mid]) <= 0.01 * counts[mid]
 
 
-def test_win_model_fits_only_first_season_and_ranks_wins(spark):
+def test_win_model_fits_only_first_season_and_ranks_wins(spark, data_root):
     # Held-out quality needs enough later-season participants: use the largest scale present.
-    data_dir = next(d for d in (os.path.join(DATA_ROOT, s) for s in ("sf0.1", "sf0.01", "sf0.001"))
+    data_dir = next(d for d in (os.path.join(data_root, s) for s in ("sf0.1", "sf0.01", "sf0.001"))
                     if os.path.isdir(d))
     scored = jobs.win_factor_model(spark, data_dir)
     first = participants.dedupe_participants(T.responses(spark, data_dir))

@@ -113,7 +113,8 @@ def test_only_one_whole_json_document_is_good(spark):
     # Made-up bodies; plain Python decides what is valid.
     good = '{"matchInfo": []}'
     bodies = [good, good + " <html>", good + good, good + ", {}", "{'matchInfo': []}", '{"error": {"name": "x"}}',
-              '{"error": 1} x', "5", '"text"', "<html>", "", '{"matchInfo": [', '{"matchInfo": 3}', '{"matchInfo": null}']
+              '{"error": 1} x', "5", '"text"', "<html>", "", '{"matchInfo": [', '{"matchInfo": 3}', '{"matchInfo": null}',
+              '{"matchInfo": [], "x": NaN}', '{"matchInfo": [], "x": -Infinity}', '{"matchInfo": [], "x": +INF}', '{"x": NaN}']
     rows = [(i, 1, i, "m", None, None, 200, b) for i, b in enumerate(bodies)]
     got = {r["response_id"]: (r["outcome"], r["reason"])
            for r in participants.outcomes(spark.createDataFrame(rows, S.RESPONSES_SCHEMA)).collect()}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from matchlens import schema as S
 from matchlens.functions import measures as M
 from matchlens.operators.participants import first_fetch
-from matchlens.operators.positions import with_positions
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -61,14 +60,6 @@ def test_first_fetch_keeps_the_earliest_fetch_per_participant(spark, rows):
     assert again.count() == len(best)
 
 
-@SETTINGS
-@given(keys=st.lists(st.integers(-10**6, 10**6), min_size=1, max_size=300, unique=True), parts=st.integers(1, 6))
-def test_positions_rank_every_row_once(spark, keys, parts):
-    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(parts)
-    got = {r["k"]: r["id"] for r in with_positions(df, ["k"], "id", num_partitions=parts).collect()}
-    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
-
-
 def test_participant_schema_lists_every_field():
     assert [f.name for f in S.participant_schema().fields] == S.PARTICIPANT_COLUMNS
 

@@ -1,13 +1,15 @@
 """Storage guarantees: all-or-nothing appends and refreshes, exact CSV round trips, bootstrap."""
 
+import csv
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import golden
 from matchlens import jobs
 from matchlens import schema as S
-from matchlens.operators import participants
-from matchlens.operators.positions import with_positions
+from matchlens.operators import participants, positions
 from matchlens.plans import refresh as R
 from matchlens.plans.bootstrap import bootstrap
 from matchlens.plans.ingest import ingest
@@ -23,10 +25,12 @@ def _responses(spark):
     return spark.createDataFrame(golden.responses_rows(), S.RESPONSES_SCHEMA)
 
 
-def test_positions_are_dense_on_shuffled_input(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k")).repartition(9)
-    got = with_positions(df, ["k"], "pos").orderBy("k").select("pos").collect()
-    assert [r[0] for r in got] == list(range(1, 5001))
+def test_appended_lines_follow_run_request_response_and_slot(spark, monkeypatch):
+    monkeypatch.setattr(positions, "FETCH_RANGE", 3)
+    rows = [(b, f, r, s) for b in (2, 1, 5) for f in range(8) for r in (9 - f, 20) for s in (0, 1)]
+    df = spark.createDataFrame(rows, "batch_id long, fetch_pos long, response_id long, slot long").repartition(5)
+    got = positions.with_append_lines(df, F.lit(100)).orderBy("line").collect()
+    assert [tuple(r) for r in got] == [(*r, 100 + i) for i, r in enumerate(sorted(rows))]
 
 
 def test_ingest_appends_aligned_lines_after_the_history(spark, small_dir, tmp_path):
@@ -164,3 +168,67 @@ def test_lines_that_another_run_took_are_not_committed_again(spark, tmp_path):
     with pytest.raises(RuntimeError, match="another run"):
         store.append(rows, "second")
     assert store.committed_runs() == ["first"]
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Files are read in pieces of 50 bytes."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_in_many_splits(spark, tmp_path, tiny_splits, line_end):
+    # Made-up values with line breaks, quotes, commas and spaces, in two files.
+    rng = random.Random(4)
+    parts = ["a", "b\nc", "\n\n", '"', ",", " ", "\r\n", "승", "x" * 70]
+    rows = [["".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(5)] for _ in range(300)]
+    for name, some in (("1.csv", rows[:290]), ("2.csv", rows[290:])):
+        with open(tmp_path / name, "w", newline="") as f:
+            writer = csv.writer(f, lineterminator=line_end)
+            writer.writerows([["matchId", "a\nheader", "x", "y", "z"], *some])
+    back = C.read_history_csv(spark, str(tmp_path), "hist_defence").orderBy("line").collect()
+    assert [list(r) for r in back] == [[i + 1, *r] for i, r in enumerate(rows)]
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+
+
+def _write_csv(folder, texts):
+    paths = {}
+    for name in S.HISTORY_TABLES:
+        paths[name] = f"{folder}/{name}.csv"
+        with open(paths[name], "w") as f:
+            f.write(texts.get(name) or ",".join(S.history_columns(name)[1:]) + "\n")
+    return paths
+
+
+def test_refresh_from_csv_refuses_bad_files_and_keeps_the_last_version(spark, small_dir, tmp_path):
+    root = str(tmp_path / "marts")
+    for name, df in histories(spark, small_dir).items():
+        C.write_history_csv(df, f"{tmp_path}/csv/{name}")
+    good = {name: f"{tmp_path}/csv/{name}" for name in S.HISTORY_TABLES}
+    first = sorted(map(str, R.refresh_from_csv(spark, good, root).collect()))
+    assert first == sorted(map(str, jobs.match_refresh(spark, small_dir).collect()))
+    header = "matchId,a,b,c,d\n"
+    for text in (header + "m,1,2,3\n", header + "m,1,2,3,4,5\n", header + "m,1,2,3,4\n", header + 'm,1,2,3,"4\n',
+                 header + "m,1,2,3,four\n", header + "\n"):
+        with pytest.raises(Exception):
+            R.refresh_from_csv(spark, _write_csv(str(tmp_path), {"hist_defence": text}), root)
+    versions = R.refresh_versions(spark, root).collect()
+    assert len(versions) == 8 and all(v.version == 1 and v.current for v in versions)
+    assert R.refresh_from_csv(spark, _write_csv(str(tmp_path), {}), root).collect() == []
+    assert sorted({(v.version, v.current) for v in R.refresh_versions(spark, root).collect()}) == [(1, False), (2, True)]
+
+
+def test_an_ingest_leaves_no_staged_rows(spark, small_dir, tmp_path):
+    ingest(HistoryStore(spark, str(tmp_path), base_dir=small_dir), _responses(spark))
+    assert list((tmp_path / "staged").iterdir()) == []
+
+
+def test_versions_of_the_same_second_keep_their_order(spark, tmp_path, monkeypatch):
+    tables = VersionedTables(spark, str(tmp_path))
+    for version in ("same-b", "same-a"):
+        tables.stage(version, "t", spark.range(len(version)))
+        tables.commit(version, ["t"])
+    assert tables.current_version() == "same-a"
