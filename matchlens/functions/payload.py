@@ -27,11 +27,14 @@ from matchlens import schema as S
 from matchlens.functions.values import payload_double, payload_long
 
 _SECTION_MAP = "map<string,string>"
-DOCUMENT_SCHEMA = (
-    "struct<matchInfo: array<struct<"
-    + ", ".join(f"`{name}`: {_SECTION_MAP}" for name in S.SECTIONS)
-    + ">>>"
-)
+
+
+def document_schema(extra: tuple[str, ...] = ()) -> str:
+    """Schema of a body; ``extra`` names element keys to read besides the sections, as text or JSON text."""
+    keys = [f"`{name}`: {_SECTION_MAP}" for name in S.SECTIONS] + [f"`{name}`: string" for name in extra]
+    return f"struct<matchInfo: array<struct<{', '.join(keys)}>>>"
+
+
 # Elements as key -> raw JSON text, for reports on element-level keys.
 ELEMENT_KEYS_SCHEMA = "struct<matchInfo: array<map<string,string>>>"
 
@@ -75,7 +78,7 @@ def is_one_document(body: Column) -> Column:
     return F.coalesce(F.size(F.from_json(_in_array(body), "array<string>", STRICT)) == 1, F.lit(False))
 
 
-def decode(responses: DataFrame) -> DataFrame:
+def decode(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``elements`` (array of section maps) to responses.
 
     Narrow: no shuffle, every other column passes through.  Each expensive
@@ -103,7 +106,7 @@ def decode(responses: DataFrame) -> DataFrame:
     reason = F.element_at(F.array(*[F.lit(x).cast("string") for x in _REASONS]), c + 1)
     return (
         responses.withColumn("_keys", F.json_object_keys("body"))
-        .withColumn("_docs", F.when(has_match_info, F.from_json(_in_array(body), f"array<{DOCUMENT_SCHEMA}>", STRICT)))
+        .withColumn("_docs", F.when(has_match_info, F.from_json(_in_array(body), f"array<{document_schema(extra)}>", STRICT)))
         .withColumn("_els", F.get("_docs", F.lit(0))["matchInfo"])
         .withColumn("_valid", F.when(has_match_info, F.coalesce(F.size("_docs") == 1, F.lit(False)))
                     .otherwise(is_one_document(body)))

@@ -72,3 +72,9 @@ def utc_floor(ts: Column, seconds: int) -> Column:
     micros = F.unix_micros(ts)
     step = seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
+def run_hour(batch_id: Column) -> Column:
+    """Hours from 1970 to the UTC hour of a scheduled run ``yyyymmddhh``."""
+    year, month, day = (F.floor(batch_id / unit).cast("int") for unit in (1_000_000, 10_000, 100))
+    return F.unix_date(F.make_date(year, month % 100, day % 100)).cast("bigint") * 24 + batch_id % 100

@@ -9,7 +9,10 @@ streams) write under the session's shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlens.operators import combinations as K
+from matchlens.operators import gaps as G
 from matchlens.operators import history as H
 from matchlens.operators import listing as L
 from matchlens.operators import marts as M
@@ -21,9 +24,15 @@ from matchlens.operators.learn import STYLE_FIELDS
 from matchlens.operators.learn import playstyle_clusters as cluster
 from matchlens.operators.learn import style_profiles
 from matchlens.operators.learn import win_factor_model as fit_and_score
+from matchlens.operators.shots import shot_map as count_shots
+from matchlens.operators.shots import shots_of
+from matchlens.operators.strength import player_strength as rate_players
+from matchlens.operators.strength import two_player_matches
 from matchlens.plans.bootstrap import bootstrap
+from matchlens.plans.cleanup import clean_histories
 from matchlens.plans.ingest import hourly_run, ingest
 from matchlens.plans.refresh import refresh
+from matchlens.plans.replay import replay
 from matchlens.plans.upsert import ParticipantTable
 from matchlens.sources import history_csv as C
 from matchlens.sources import tables as T
@@ -299,6 +308,33 @@ def win_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.win_factor_summary(winner_loser_deltas(spark, data_dir))
 
 
+def winning_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often sides win that lead in one, two or three statistics together."""
+    return K.winning_combinations(winner_loser_deltas(spark, data_dir))
+
+
+def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's results, and a strength that accounts for the opponents met."""
+    player = F.col("e")["ouid"].alias("player")
+    first = PP.first_fetch_with(T.responses(spark, data_dir), "ouid", player)
+    return rate_players(two_player_matches(first), job_folder(spark, "player-strength"))
+
+
+def shot_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shots per match result, shot result and cell of the pitch."""
+    shots = shots_of(F.col("e")["shootDetail"]).alias("shots")
+    return count_shots(PP.first_fetch_with(T.responses(spark, data_dir), "shootDetail", shots))
+
+
+# --- what the crawler missed ------------------------------------------------------
+
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.ingest_outages(T.responses(spark, data_dir))
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.refetch_queue(T.match_index(spark, data_dir), T.responses(spark, data_dir),
+                           T.read_table(spark, data_dir, "hist_match_detail"))
 
 
 # --- jobs that write ------------------------------------------------------------
@@ -349,6 +385,17 @@ def hourly_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return refresh(spark, store.read_all(), marts)
 
 
+def schedule_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the histories by every scheduled run in order; one report row per run."""
+    store = _store(spark, data_dir, "replay", store_dir)
+    return replay(store, T.match_index(spark, data_dir), T.responses(spark, data_dir))
+
+
+def history_cleanup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Remove participants appended again by later runs from all four histories; the lines that stay."""
+    return clean_histories(_store(spark, data_dir, "cleanup", store_dir))
+
+
 def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap(spark, data_dir)
 

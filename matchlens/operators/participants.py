@@ -11,7 +11,7 @@ on compact typed rows, so the shuffle never carries the raw JSON bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import schema as S
@@ -116,12 +116,12 @@ def with_match_info(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def outcomes(responses: DataFrame) -> DataFrame:
-    """One row per landed response: its outcome, the reason if bad, and its element count."""
-    dec = decoded(responses)
+def outcomes(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per landed response: its outcome, the reason if bad, its element count and the columns in ``keep``."""
+    dec = decoded(responses, keep)
     return dec.select(
         "response_id", "batch_id", "fetch_pos", "matchId", "outcome", "reason",
-        F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("participants"),
+        F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("participants"), *(keep or []),
     ).dropDuplicates(["response_id"])
 
 
@@ -163,6 +163,16 @@ def first_fetch(rows: DataFrame) -> DataFrame:
                          for c in rows.columns])
 
 
+def first_fetch_with(responses: DataFrame, key: str, value: Column) -> DataFrame:
+    """The rows of ``dedupe_participants`` with ``value`` of their element ``e``, read by its ``key`` as well."""
+    cols = responses.select("response_id", "batch_id", "fetch_pos", "matchId", "body")
+    elements = (P.decode(cols, (key,)).drop("body")
+                .select("response_id", "batch_id", "fetch_pos", "matchId", F.posexplode_outer("elements").alias("slot", "e"))
+                .where(F.col("slot").isNotNull()))
+    detail = [P.section_value(F.col("e")["matchDetail"], f).alias(f) for f in ("matchResult", "matchEndType")]
+    return first_fetch(ingest_filter(elements.select("response_id", "batch_id", "fetch_pos", "matchId", "slot", *detail, value)))
+
+
 def dedupe_participants(responses: DataFrame) -> DataFrame:
     return first_fetch(ingest_rows(responses)).select(*S.PARTICIPANT_COLUMNS)
 

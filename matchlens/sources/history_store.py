@@ -31,6 +31,7 @@ PARTICIPANTS = "participants"
 BAD_SCHEMA = "response_id bigint, batch_id bigint, matchId string, reason string"
 #: ``origin`` names what a run appended where that must not be appended twice.
 COMMIT_SCHEMA = "run_id string, rows bigint, last_line bigint, origin string"
+SNAPSHOT_SCHEMA = "number bigint, snapshot_id string, covered array<string>"
 
 
 class HistoryStore:
@@ -51,12 +52,14 @@ class HistoryStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _latest_snapshot(self) -> tuple[str, set[str]] | None:
+    def _snapshots(self) -> DataFrame:
         try:
-            m = self.spark.read.parquet(f"{self.log_dir}/_snapshots")
+            return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.log_dir}/_snapshots")
         except AnalysisException:
-            return None
-        row = m.orderBy(F.col("snapshot_id").desc()).select("snapshot_id", "covered").first()
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+
+    def _latest_snapshot(self) -> tuple[str, set[str]] | None:
+        row = self._snapshots().orderBy(F.col("number").desc()).select("snapshot_id", "covered").first()
         return None if row is None else (row[0], set(row[1]))
 
     def _base(self, name: str, snapshot: str | None) -> DataFrame | None:
@@ -109,9 +112,9 @@ class HistoryStore:
         """Where a run may keep rows until it has committed."""
         return f"{self.log_dir}/staged/run={run_id}"
 
-    def has_appended(self, origin: str) -> bool:
-        """Whether a committed run came from ``origin``."""
-        return not self._commits().where(F.col("origin") == origin).isEmpty()
+    def origins(self, prefix: str) -> list[str]:
+        """Origins of committed runs that start with ``prefix``."""
+        return [r[0] for r in self._commits().where(F.col("origin").startswith(prefix)).select("origin").collect()]
 
     def streamed_responses(self, except_query: str) -> DataFrame | None:
         """Ids of the responses that streams other than ``except_query`` appended or set aside."""
@@ -122,6 +125,13 @@ class HistoryStore:
         return (self.spark.read.parquet(*self._run_paths(PARTICIPANTS, runs)).select("response_id")
                 .unionByName(self.spark.read.parquet(*self._run_paths("bad_responses", runs)).select("response_id")))
 
+    def appended_by(self, origin: str) -> DataFrame:
+        """Participants of the committed runs whose origin starts with ``origin``."""
+        runs = [r[0] for r in self._commits().where(F.col("origin").startswith(origin)).select("run_id").collect()]
+        if not runs:
+            return self.spark.createDataFrame([], S.participant_schema())
+        return self.spark.read.parquet(*self._run_paths(PARTICIPANTS, runs))
+
     def run_participants(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.log_dir}/{PARTICIPANTS}/run={run_id}")
 
@@ -147,14 +157,18 @@ class HistoryStore:
 
     def compact(self) -> str:
         """Write the four histories as they now read into a new snapshot; returns its id."""
-        snapshot_id = new_run_id()
         view = self.view()
+        return self.replace(self.read_all(view), view)
+
+    def replace(self, tables: dict[str, DataFrame], view: tuple[str | None, list[str], list[str]]) -> str:
+        """Put ``tables``, made from the histories of ``view``, in their place, all four at once, as a
+        new snapshot.  Runs committed since stay behind them."""
+        snapshot_id = new_run_id()
         covered = view[1] + view[2]
         folder = f"{self.log_dir}/snapshot={snapshot_id}"
-        tables = self.read_all(view)
         run_all({name: (lambda n=name: tables[n].write.mode("errorifexists").parquet(f"{folder}/{n}"))
                  for name in HISTORY_NAMES})
-        marker = self.spark.createDataFrame([(snapshot_id, covered)], "snapshot_id string, covered array<string>")
+        marker = self.spark.createDataFrame([(self._snapshots().count() + 1, snapshot_id, covered)], SNAPSHOT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.log_dir}/_snapshots")
         return snapshot_id
 

@@ -169,7 +169,7 @@ def start_history_ingest(stream: DataFrame, store: HistoryStore, checkpoint_dir:
 
     def append(batch: DataFrame, epoch: int) -> None:
         origin = f"{_query_id(spark)}/{epoch}"
-        if store.has_appended(origin):
+        if origin in store.origins(origin):
             return
         run_id = new_run_id()
         others = store.streamed_responses(except_query=_query_id(spark))

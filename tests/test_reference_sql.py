@@ -4,8 +4,9 @@ import pytest
 
 import compare as C
 from matchlens import jobs
-from matchlens.operators import history, listing, marts, matches, participants, profiles, reports
-from matchlens.plans import bootstrap, upsert
+from matchlens.operators import (combinations, gaps, history, listing, marts, matches, participants, profiles, reports,
+                                 shots)
+from matchlens.plans import bootstrap, cleanup, replay, upsert
 from matchlens.plans import ingest as ingest_plan
 from matchlens.plans import refresh as refresh_plan
 from matchlens.sources import history_csv
@@ -63,6 +64,12 @@ CASES = {
     "result_label_audit": (jobs.result_label_audit, reports.RESULT_LABEL_AUDIT_SQL),
     "history_overlap": (jobs.history_overlap, reports.HISTORY_OVERLAP_SQL),
     "schema_drift_report": (jobs.schema_drift_report, reports.SCHEMA_DRIFT_REPORT_SQL),
+    "schedule_replay": (jobs.schedule_replay, replay.SCHEDULE_REPLAY_SQL),
+    "history_cleanup": (jobs.history_cleanup, cleanup.HISTORY_CLEANUP_SQL),
+    "winning_combinations": (jobs.winning_combinations, combinations.WINNING_COMBINATIONS_SQL),
+    "shot_map": (jobs.shot_map, shots.SHOT_MAP_SQL),
+    "ingest_outages": (jobs.ingest_outages, gaps.INGEST_OUTAGES_SQL),
+    "refetch_queue": (jobs.refetch_queue, gaps.REFETCH_QUEUE_SQL),
     "match_summary": (jobs.match_summary, matches.MATCH_SUMMARY_SQL),
     "result_consistency_check": (jobs.result_consistency_check, matches.RESULT_CONSISTENCY_CHECK_SQL),
     "winner_loser_deltas": (jobs.winner_loser_deltas, matches.WINNER_LOSER_DELTAS_SQL),
@@ -72,7 +79,8 @@ CASES = {
 # The odd tables exercise parsing and duplicates; these jobs read the responses.
 ODD_CASES = ["participant_explode", "payload_parse", "bad_responses", "match_ingest", "dedupe_participants", "ingest_quality_report",
              "refetch_report", "schema_drift_report", "result_label_audit", "winner_loser_deltas",
-             "history_import", "latest_matches", "hourly_match_volume", "match_refresh"]
+             "history_import", "latest_matches", "hourly_match_volume", "match_refresh",
+             "schedule_replay", "history_cleanup", "winning_combinations", "shot_map", "ingest_outages", "refetch_queue"]
 
 
 def _check(spark, data_dir, name):
