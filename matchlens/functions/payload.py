@@ -32,7 +32,7 @@ _SECTION_MAP = "map<string,string>"
 def document_schema(extra: tuple[str, ...] = ()) -> str:
     """Schema of a body; ``extra`` names element keys to read besides the sections, as text or JSON text."""
     keys = [f"`{name}`: {_SECTION_MAP}" for name in S.SECTIONS] + [f"`{name}`: string" for name in extra]
-    return f"struct<matchInfo: array<struct<{', '.join(keys)}>>>"
+    return f"struct<matchDate: string, matchInfo: array<struct<{', '.join(keys)}>>>"
 
 
 # Elements as key -> raw JSON text, for reports on element-level keys.
@@ -85,7 +85,7 @@ def decode(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     value (top-level keys, the parsed elements, the outcome code) is one
     column referenced by name, so the optimizer keeps it evaluated once per
     row; ``elements`` is NULL unless the response is good, so exploding it
-    needs no filter.
+    needs no filter.  ``match_date`` is the text of the body's ``matchDate``.
     """
     keys = F.col("_keys")
     body = F.col("body")
@@ -108,6 +108,7 @@ def decode(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         responses.withColumn("_keys", F.json_object_keys("body"))
         .withColumn("_docs", F.when(has_match_info, F.from_json(_in_array(body), f"array<{document_schema(extra)}>", STRICT)))
         .withColumn("_els", F.get("_docs", F.lit(0))["matchInfo"])
+        .withColumn("match_date", F.get("_docs", F.lit(0))["matchDate"])
         .withColumn("_valid", F.when(has_match_info, F.coalesce(F.size("_docs") == 1, F.lit(False)))
                     .otherwise(is_one_document(body)))
         .withColumn("_code", code)

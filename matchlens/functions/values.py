@@ -78,3 +78,9 @@ def run_hour(batch_id: Column) -> Column:
     """Hours from 1970 to the UTC hour of a scheduled run ``yyyymmddhh``."""
     year, month, day = (F.floor(batch_id / unit).cast("int") for unit in (1_000_000, 10_000, 100))
     return F.unix_date(F.make_date(year, month % 100, day % 100)).cast("bigint") * 24 + batch_id % 100
+
+
+def due_hour(ts: Column, minute: int) -> Column:
+    """Hours from 1970 to the first UTC hour whose given minute isn't before ``ts``."""
+    micros, step = F.unix_micros(ts) - minute * 60_000_000 - 1, 3_600_000_000
+    return ((micros - F.pmod(micros, F.lit(step))) / step).cast("bigint") + 1

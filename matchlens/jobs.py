@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import combinations as K
+from matchlens.operators import factors as W
 from matchlens.operators import gaps as G
 from matchlens.operators import history as H
 from matchlens.operators import listing as L
@@ -22,12 +23,14 @@ from matchlens.operators import profiles as PR
 from matchlens.operators import reports as R
 from matchlens.operators.learn import STYLE_FIELDS
 from matchlens.operators.learn import playstyle_clusters as cluster
+from matchlens.operators.learn import playstyle_matchups as style_matchups
 from matchlens.operators.learn import style_profiles
 from matchlens.operators.learn import win_factor_model as fit_and_score
 from matchlens.operators.shots import shot_map as count_shots
 from matchlens.operators.shots import shots_of
 from matchlens.operators.strength import player_strength as rate_players
 from matchlens.operators.strength import two_player_matches
+from matchlens.operators.timeline import mart_timeline as timeline
 from matchlens.plans.bootstrap import bootstrap
 from matchlens.plans.cleanup import clean_histories
 from matchlens.plans.ingest import hourly_run, ingest
@@ -320,6 +323,34 @@ def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_players(two_player_matches(first), job_folder(spark, "player-strength"))
 
 
+def form_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How players fare after runs of wins, draws or losses."""
+    # A side without a proper time counts as unknown, which leaves its match out.
+    player = F.when(F.col("match_date").rlike(W.MATCH_TIME), F.col("e")["ouid"]).alias("player")
+    first = PP.first_fetch_with(T.responses(spark, data_dir), "ouid", player, F.col("match_date").alias("played_at"))
+    return W.form_effect(two_player_matches(first, ("played_at",)))
+
+
+def win_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per statistic, the value that best parts winners from losers."""
+    return W.win_thresholds(dedupe_participants(spark, data_dir))
+
+
+def win_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each statistic counts for a win when the others are equal."""
+    return W.win_factor_weights(winner_loser_deltas(spark, data_dir), job_folder(spark, "factor-weights"))
+
+
+def mart_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result marts at every hourly refresh."""
+    return timeline(T.histories(spark, data_dir), T.responses(spark, data_dir))
+
+
+def playstyle_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which play style wins against which."""
+    return style_matchups(dedupe_participants(spark, data_dir))
+
+
 def shot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shots per match result, shot result and cell of the pitch."""
     shots = shots_of(F.col("e")["shootDetail"]).alias("shots")

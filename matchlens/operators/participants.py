@@ -163,14 +163,14 @@ def first_fetch(rows: DataFrame) -> DataFrame:
                          for c in rows.columns])
 
 
-def first_fetch_with(responses: DataFrame, key: str, value: Column) -> DataFrame:
-    """The rows of ``dedupe_participants`` with ``value`` of their element ``e``, read by its ``key`` as well."""
-    cols = responses.select("response_id", "batch_id", "fetch_pos", "matchId", "body")
-    elements = (P.decode(cols, (key,)).drop("body")
-                .select("response_id", "batch_id", "fetch_pos", "matchId", F.posexplode_outer("elements").alias("slot", "e"))
-                .where(F.col("slot").isNotNull()))
+def first_fetch_with(responses: DataFrame, key: str, *values: Column) -> DataFrame:
+    """The rows of ``dedupe_participants`` with ``values`` of their element ``e``, which is read with its
+    ``key`` as well, and of ``match_date``, the text of the body's match date."""
+    keys = ["response_id", "batch_id", "fetch_pos", "matchId"]
+    elements = (P.decode(responses.select(*keys, "body"), (key,))
+                .select(*keys, "match_date", F.posexplode_outer("elements").alias("slot", "e")).where(F.col("slot").isNotNull()))
     detail = [P.section_value(F.col("e")["matchDetail"], f).alias(f) for f in ("matchResult", "matchEndType")]
-    return first_fetch(ingest_filter(elements.select("response_id", "batch_id", "fetch_pos", "matchId", "slot", *detail, value)))
+    return first_fetch(ingest_filter(elements.select(*keys, "slot", *detail, *values)))
 
 
 def dedupe_participants(responses: DataFrame) -> DataFrame:

@@ -22,18 +22,20 @@ MIXED_STEPS = 3
 DAMPING = 0.7
 
 
-def two_player_matches(first: DataFrame) -> DataFrame:
-    """(player, opponent, result) for both sides of every match between two known, different players with
-    results that fit together; ``first`` holds each participant once, with ``player``."""
+def two_player_matches(first: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(matchId, player, opponent, result) for both sides of every match between two known, different players
+    with results that fit together, and each side's columns in ``keep``.  ``first`` holds each participant
+    once, with ``player``."""
+    columns = ("player", "matchResult", *keep)
     sides = first.groupBy("matchId").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.max(F.when(F.col("slot") == s, F.col(c))).alias(f"{c}_{s}") for s in (0, 1) for c in ("player", "matchResult")])
+        *[F.max(F.when(F.col("slot") == s, F.col(c))).alias(f"{c}_{s}") for s in (0, 1) for c in columns])
     results = F.concat_ws("-", "matchResult_0", "matchResult_1")
     met = sides.where((F.col("n") == 2) & (F.col("player_0") != F.col("player_1"))
                       & results.isin("win-lose", "lose-win", "draw-draw"))
-    return met.select(F.inline(F.array(*[
+    return met.select("matchId", F.inline(F.array(*[
         F.struct(F.col(f"player_{s}").alias("player"), F.col(f"player_{1 - s}").alias("opponent"),
-                 F.col(f"matchResult_{s}").alias("result")) for s in (0, 1)])))
+                 F.col(f"matchResult_{s}").alias("result"), *[F.col(f"{c}_{s}").alias(c) for c in keep]) for s in (0, 1)])))
 
 
 def _expected(difference: Column) -> Column:

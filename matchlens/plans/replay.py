@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.values import run_hour
+from matchlens.functions.values import due_hour, run_hour
 from matchlens.operators import listing as L
 from matchlens.operators import participants as PP
 from matchlens.operators import sql_common as Q
@@ -28,7 +28,7 @@ def listings_of_runs(index: DataFrame, runs: DataFrame, limit: int = L.DEFAULT_L
     first, last = hours.agg(F.min("hour"), F.max("hour")).first()
     if first is None:
         return runs.select("batch_id", F.lit(None).cast("string").alias("matchId")).limit(0)
-    seen = F.ceil((F.unix_micros("listed_at") / 60_000_000 - 5) / 60)
+    seen = due_hour(F.col("listed_at"), 5)
     best = Window.partitionBy("hour").orderBy(F.col("matchDate").desc_nulls_last(), F.col("matchId").desc())
 
     def newest(listed: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ version of its own, and readers see the newest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlens import schema as S
 from matchlens.functions import measures as M
+from matchlens.functions.payload import BAD, NO_MATCH_INFO
 from matchlens.operators import participants as PP
 from matchlens.operators import reports as R
 from matchlens.plans.ingest import append_parsed
@@ -179,3 +181,35 @@ def start_history_ingest(stream: DataFrame, store: HistoryStore, checkpoint_dir:
 
     w = PP.parsed_once(stream).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
     return _trigger(w, available_now).start()
+
+
+ALERT_COLUMNS = ["batch_id", "kind", "response_id", "matchId", "status", "landed_at"]
+
+
+def start_failure_alerts(stream: DataFrame, alerts_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append one alert per scheduled run and kind of failure, for its first failed response to be processed.
+
+    Kinds are ``bad`` (unreadable) and ``error_body`` (JSON without match data).  Alerts raised before,
+    also by a micro-batch that is replayed after a restart, aren't raised again.
+    """
+    spark = stream.sparkSession
+    kind = F.when(F.col("outcome") == BAD, "bad").when(F.col("outcome") == NO_MATCH_INFO, "error_body")
+    failed = PP.decoded(stream, ["status", "landed_at"]).withColumn("kind", kind).where("kind IS NOT NULL").select(*ALERT_COLUMNS)
+
+    def alert(batch: DataFrame, epoch: int) -> None:
+        first = F.min(F.struct("landed_at", "response_id", "matchId", "status")).alias("f")
+        new = batch.groupBy("batch_id", "kind").agg(first).select("batch_id", "kind", "f.*").select(*ALERT_COLUMNS)
+        # At most two alerts per run were raised before.
+        new.join(raised_alerts(spark, alerts_dir), ["batch_id", "kind"], "left_anti").write.mode("append").parquet(alerts_dir)
+
+    w = failed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(alert)
+    return _trigger(w, available_now).start()
+
+
+def raised_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """The alerts of ``start_failure_alerts`` so far."""
+    schema = "batch_id bigint, kind string, response_id bigint, matchId string, status bigint, landed_at timestamp"
+    try:
+        return spark.read.schema(schema).parquet(alerts_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -10,9 +10,10 @@ from matchlens import jobs
 from matchlens import schema as S
 from matchlens.operators import gaps
 from matchlens.operators.shots import shots_of
-from matchlens.plans import cleanup, ingest, replay
+from matchlens.plans import cleanup, ingest, repair, replay
 from matchlens.sources import tables as T
 from matchlens.sources.history_store import HistoryStore
+from matchlens.sources.versioned import VersionedTables
 
 
 def _lines(store):
@@ -98,3 +99,20 @@ def test_shots_lie_in_the_cell_of_their_written_decimals(spark):
     df = spark.createDataFrame([(f"[{', '.join(shots)}]",), (None,), ("{}",), ("5",)], "d string")
     got = [[tuple(s) for s in r.s or []] for r in df.select(shots_of(F.col("d")).alias("s")).collect()]
     assert got == [[(2, 3, 10), (None, 7, 2), (None, 6, 6)], [], [], []]
+
+
+def test_repair_keeps_aligned_histories_and_sets_lone_lines_aside(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(repair, "LINE_RANGE", 16)
+    aligned = T.histories(spark, small_dir)
+    kept = repair.repair_histories(spark, aligned, str(tmp_path / "a")).collect()
+    assert len(kept) == aligned["hist_pass"].count()
+    assert all(r.detail_pos == r.shoot_pos == r.pass_pos == r.defence_pos for r in kept)
+    broken = {**aligned, "hist_shoot": aligned["hist_shoot"].where("line % 7 != 0")}
+    pairs = repair.repair_histories(spark, broken, str(tmp_path / "b")).count()
+    tables = VersionedTables(spark, str(tmp_path / "b"))
+    assert {tables.read(name).count() for name in S.HISTORY_TABLES} == {pairs}
+    alone = {r["name"]: r["count"] for r in tables.read("unpaired").groupBy("name").count().collect()}
+    assert {name: df.count() - pairs for name, df in broken.items()} == {name: alone.get(name, 0) for name in S.HISTORY_TABLES}
+    again = repair.repair_histories(spark, {name: tables.read(name) for name in S.HISTORY_TABLES}, str(tmp_path / "c"))
+    assert {(r.id, r.detail_pos, r.shoot_pos, r.pass_pos, r.defence_pos) for r in again.collect()} == \
+        {(i,) * 5 for i in range(1, pairs + 1)}

@@ -4,8 +4,8 @@ import pytest
 
 import compare as C
 from matchlens import jobs
-from matchlens.operators import (combinations, gaps, history, listing, marts, matches, participants, profiles, reports,
-                                 shots)
+from matchlens.operators import (combinations, factors, gaps, history, listing, marts, matches, participants, profiles,
+                                 reports, shots, timeline)
 from matchlens.plans import bootstrap, cleanup, replay, upsert
 from matchlens.plans import ingest as ingest_plan
 from matchlens.plans import refresh as refresh_plan
@@ -67,6 +67,9 @@ CASES = {
     "schedule_replay": (jobs.schedule_replay, replay.SCHEDULE_REPLAY_SQL),
     "history_cleanup": (jobs.history_cleanup, cleanup.HISTORY_CLEANUP_SQL),
     "winning_combinations": (jobs.winning_combinations, combinations.WINNING_COMBINATIONS_SQL),
+    "form_effect": (jobs.form_effect, factors.FORM_EFFECT_SQL),
+    "win_thresholds": (jobs.win_thresholds, factors.WIN_THRESHOLDS_SQL),
+    "mart_timeline": (jobs.mart_timeline, timeline.MART_TIMELINE_SQL),
     "shot_map": (jobs.shot_map, shots.SHOT_MAP_SQL),
     "ingest_outages": (jobs.ingest_outages, gaps.INGEST_OUTAGES_SQL),
     "refetch_queue": (jobs.refetch_queue, gaps.REFETCH_QUEUE_SQL),
@@ -80,7 +83,8 @@ CASES = {
 ODD_CASES = ["participant_explode", "payload_parse", "bad_responses", "match_ingest", "dedupe_participants", "ingest_quality_report",
              "refetch_report", "schema_drift_report", "result_label_audit", "winner_loser_deltas",
              "history_import", "latest_matches", "hourly_match_volume", "match_refresh",
-             "schedule_replay", "history_cleanup", "winning_combinations", "shot_map", "ingest_outages", "refetch_queue"]
+             "schedule_replay", "history_cleanup", "winning_combinations", "shot_map", "ingest_outages", "refetch_queue",
+             "form_effect", "win_thresholds"]
 
 
 def _check(spark, data_dir, name):
