@@ -10,7 +10,7 @@ def test_weights_are_the_minimum(spark, small_dir, tmp_path):
     deltas = jobs.winner_loser_deltas(spark, small_dir)
     got = {r.field: r for r in win_factor_weights(deltas, str(tmp_path / "w")).collect()}
     columns = [f"d_{f}" for f in WEIGHT_FIELDS]
-    rows = np.array([list(r) for r in deltas.select(*columns).collect() if None not in r], "float64")
+    rows = np.array([list(r) for r in deltas.select(*columns).collect() if None not in tuple(r)], "float64")
     size = np.sqrt((rows ** 2).mean(axis=0))
     x = rows / np.where(size > 0, size, 1)
     w = np.array([got[f].weight for f in WEIGHT_FIELDS])
