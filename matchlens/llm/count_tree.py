@@ -3,6 +3,9 @@
 A set's elements are hashed into groups; the numbers per group are its point.  Two sets share
 at most the sum, over the groups, of the smaller number.  With a node's largest number per
 group in place of a point, the same sum bounds the overlap with every set below the node.
+
+Counts take one byte.  What a set has beyond 255 in its groups is its excess; two sets share at most
+the smaller excess on top of the sum.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Children of a node, and pairs tested at once.
-FANOUT, AT_ONCE = 16, 1 << 16
+FANOUT, AT_ONCE = 16, 1 << 14
 
 
 def _ordered(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -24,20 +27,21 @@ def _ordered(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    def __init__(self, points: np.ndarray, percent: int):
+    def __init__(self, points: np.ndarray, excess: np.ndarray, percent: int):
         """``points`` has a row of counts per set; two sets link from a Jaccard similarity of ``percent`` on."""
         self.percent, self.order = percent, _ordered(points, np.arange(len(points)))
-        self.points, self.sizes = points, points.sum(1)
-        self.levels = [(points[self.order], self.sizes[self.order])]
-        while len(self.levels[-1][1]) > FANOUT:
-            corners, least = self.levels[-1]
+        self.points, self.excess, self.sizes = points, excess, points.sum(1, dtype=np.int64) + excess
+        self.levels = [(points[self.order], excess[self.order], self.sizes[self.order])]
+        while len(self.levels[-1][2]) > FANOUT:
+            corners, most, least = self.levels[-1]
             starts = np.arange(0, len(least), FANOUT)
-            self.levels.append((np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts)))
+            self.levels.append((np.maximum.reduceat(corners, starts), np.maximum.reduceat(most, starts),
+                                np.minimum.reduceat(least, starts)))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of rows (the first smaller) that the bound lets through."""
         top, n = len(self.levels) - 1, len(self.points)
-        found, width = [], len(self.levels[top][1])
+        found, width = [], len(self.levels[top][2])
         step = max(1, AT_ONCE // width)
         for first in range(0, n, step):
             rows = np.arange(first, min(n, first + step))
@@ -47,22 +51,27 @@ class CountTree:
                 if level:
                     row = np.repeat(row, FANOUT)
                     node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                    there = node < len(self.levels[level - 1][1])
+                    there = node < len(self.levels[level - 1][2])
                     row, node = row[there], node[there]
             other = self.order[node]
             found.append((row[row < other], other[row < other]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
     def _close(self, level: int, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        corners, least = self.levels[level]
+        corners, most, least = self.levels[level]
         keep = np.empty(len(row), bool)
         for i in range(0, len(row), AT_ONCE):
             r, k = row[i:i + AT_ONCE], node[i:i + AT_ONCE]
-            keep[i:i + AT_ONCE] = may_link(np.minimum(self.points[r], corners[k]).sum(1), self.sizes[r], least[k],
-                                           self.percent)
+            shared = most_shared(self.points[r], corners[k], self.excess[r], most[k])
+            keep[i:i + AT_ONCE] = may_link(shared, self.sizes[r], least[k], self.percent)
         return row[keep], node[keep]
 
 
+def most_shared(left: np.ndarray, right: np.ndarray, excess: np.ndarray, other_excess: np.ndarray) -> np.ndarray:
+    """The most elements that sets with these counts can share, row by row."""
+    return np.minimum(left, right).sum(1, dtype=np.int64) + np.minimum(excess, other_excess)
+
+
 def may_link(shared: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of these sizes that share so many elements have the Jaccard similarity ``percent`` or more."""
     return (100 + percent) * shared.astype(np.int64) >= percent * (size + other)

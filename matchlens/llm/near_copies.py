@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.components import connected_components
-from matchlens.llm.count_tree import CountTree, may_link
+from matchlens.llm.count_tree import CountTree, may_link, most_shared
 from matchlens.llm.shingles import mix, shingle_sets
 
 #: Groups whose counts are a document's point.
-POINT_GROUPS = 64
+POINT_GROUPS = 256
 #: Documents of one meeting that are compared in one piece of work.
 MEETING_BLOCK = 2048
 #: Up to this number (16 bytes each) document ids are sent to every executor.
@@ -89,7 +89,9 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for s in shingle_sets(batch["text"], words):
                 n.append(len(s))
                 digest.append(xxhash.xxh3_128_digest(s.tobytes()))
-                point.append(np.diff(np.searchsorted(s, places), prepend=0, append=len(s)).astype("<u4").tobytes())
+                counts = np.diff(np.searchsorted(s, places), prepend=0, append=len(s))
+                small = np.minimum(counts, 255).astype("u1")
+                point.append(small.tobytes() + int(len(s) - small.sum(dtype=np.int64)).to_bytes(8, "little"))
                 groups.append(levels.digests(s).view(np.int64))
             ends = np.cumsum([0, *map(len, groups)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *groups])))
@@ -101,16 +103,19 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, point binary, groups array<long>")
 
 
-def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, POINT_GROUPS).astype(np.int64)
+def _points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Counts per group, one byte each, and what they leave out."""
+    rows = np.frombuffer(b"".join(column.to_pylist()), [("counts", "u1", POINT_GROUPS), ("excess", "<i8")])
+    return rows["counts"], rows["excess"]
 
 
 def _within_reach(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The pairs whose counts per group allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = _points(batch["left"]), _points(batch["right"])
-            keep = may_link(np.minimum(left, right).sum(1), left.sum(1), right.sum(1), percent)
+            (left, more), (right, other_more) = _points(batch["left"]), _points(batch["right"])
+            sizes = left.sum(1, dtype=np.int64) + more, right.sum(1, dtype=np.int64) + other_more
+            keep = may_link(most_shared(left, right, more, other_more), *sizes, percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return (pairs.join(known.select(F.col("doc_id").alias("a"), F.col("point").alias("left")), "a")
@@ -147,16 +152,18 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
 def _across(meetings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents that meet, lie in different components and may be linked.
 
-    ``meetings`` has ``key``, ``doc_id``, ``component`` and ``members``.  Large meetings are split into blocks,
-    and every two blocks of a meeting are a piece of work of their own.
+    ``meetings`` has ``key``, ``doc_id``, ``component``, ``members`` and ``first``, the smallest member.  Large
+    meetings are split into blocks, and every two blocks of a meeting are a piece of work of their own.
+    Pieces with the same smallest member mostly hold the same pairs, so they follow each other in one task.
     """
     blocks = F.ceil(F.col("members") / MEETING_BLOCK)
     block = F.pmod(F.xxhash64("doc_id"), blocks)
     pieces = (meetings.withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-              .withColumn("piece", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")))
+              .withColumn("near", F.xxhash64("first", F.least("block", "other"), F.greatest("block", "other")))
+              .withColumn("piece", F.xxhash64("key", "near"))
               .join(known.select("doc_id", "point"), "doc_id")
-              .select("piece", "doc_id", "component", "block", (F.col("block") == F.col("other")).alias("alone"),
+              .select("near", "piece", "doc_id", "component", "block", (F.col("block") == F.col("other")).alias("alone"),
                       "point"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,25 +178,36 @@ def _across(meetings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
             stop = len(piece) if batch is None else int(starts[-1])
             rest = table.slice(stop).to_batches()[0] if stop < len(piece) else None
             doc, component, own, alone = (table[c].to_numpy() for c in ("doc_id", "component", "block", "alone"))
-            points, found = _points(table["point"]), [np.empty((2, 0), np.int64)]
+            (points, excess), found = _points(table["point"]), [np.empty((2, 0), np.int64)]
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(piece)]):
                 if a >= stop or (component[a:b] == component[a]).all():
                     continue
-                i, j = (x + a for x in CountTree(points[a:b], percent).pairs())
+                i, j = (x + a for x in CountTree(points[a:b], excess[a:b], percent).pairs())
                 keep = (component[i] != component[j]) & (alone[i] | (own[i] != own[j]))
                 found.append(np.stack([np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])])[:, keep])
-            left, right = np.concatenate(found, axis=1)
+            left, right = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["a", "b"])
 
-    return (pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(search, "a long, b long").distinct())
+    return (pieces.repartition("near").sortWithinPartitions("near", "piece").mapInArrow(search, "a long, b long").distinct())
 
 
-def _with_totals(rows: DataFrame, condition: str, *totals: Column) -> DataFrame:
-    """The rows of every ``key`` whose totals meet the condition, with these totals.
+def _totals(rows: DataFrame, condition: str, *totals: Column) -> DataFrame:
+    """Totals of every ``key`` that meet the condition, aggregated before the shuffle."""
+    return rows.groupBy("key").agg(*totals).where(condition)
 
-    Totals are aggregated before the shuffle and joined back, so no task has to hold all rows of a frequent key.
-    """
-    return rows.join(rows.groupBy("key").agg(*totals).where(condition), "key")
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """Written ``rows``, to be sent to every executor if they are few; then the other side of a join stays in place."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
+
+
+def _different_meetings(meetings: DataFrame) -> DataFrame:
+    """One of all meetings with the same members.  Near copies meet on many keys, and each time they are the same pairs."""
+    member = F.xxhash64("doc_id")
+    met = meetings.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(member).alias("x"),
+                                      F.sum(member.cast("decimal(20,0)")).alias("s"))
+    return meetings.join(_sized(met.groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key")), "key", "left_semi")
 
 
 def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:
@@ -212,9 +230,11 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
     later = (linkable.select("doc_id", "digest").join(copies.drop("n"), "digest")
              .where("doc_id != first").select("doc_id", "first").distinct().checkpoint())
 
-    keys = linkable.select("doc_id", F.explode("groups").alias("key")).join(later, "doc_id", "left_anti")
-    (_with_totals(keys, "members > 1", F.count("*").alias("members"), F.min("doc_id").alias("first"))
-     .write.parquet(f"{folder}/meetings"))
+    keys = (linkable.select("doc_id", "groups").join(_sized(later.select("doc_id")), "doc_id", "left_anti")
+            .select("doc_id", F.explode("groups").alias("key")))
+    shared = _totals(keys, "members > 1", F.count("*").alias("members"), F.min("doc_id").alias("first"))
+    keys.join(_sized(shared), "key").write.parquet(f"{folder}/all-meetings")
+    _different_meetings(spark.read.parquet(f"{folder}/all-meetings")).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
     near_first = meetings.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
@@ -224,8 +244,8 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
 
     placed = (meetings.join(groups, meetings["doc_id"] == groups["id"], "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    apart = _with_totals(placed, "least != most", F.min("component").alias("least"), F.max("component").alias("most"))
-    more = _linked(_across(apart, known, percent), docs, words, percent)
+    several = _totals(placed, "least != most", F.min("component").alias("least"), F.max("component").alias("most"))
+    more = _linked(_across(placed.join(several, "key"), known, percent), docs, words, percent)
     groups = connected_components(links.unionByName(more)) if more.count() else groups
     return (known.join(groups, known["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

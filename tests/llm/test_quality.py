@@ -5,9 +5,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from matchlens.llm import decontaminate, divergence_rules, near_copies, quality_ranker
+from matchlens.llm import count_tree, decontaminate, divergence_rules, near_copies, quality_ranker
 from matchlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,14 +104,27 @@ def test_near_copies_equal_all_comparisons(spark, tmp_path):
     assert near_copies.near_copies(table.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_the_bound_never_hides_shared_elements_of_large_groups():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 600, (40, 8))
+    points = np.minimum(counts, 255).astype("u1")
+    excess = (counts - points).sum(axis=1)
+    i, j = np.triu_indices(40, 1)
+    bound = count_tree.most_shared(points[i], points[j], excess[i], excess[j])
+    assert (bound >= np.minimum(counts[i], counts[j]).sum(axis=1)).all()
+    found = set(zip(*map(np.ndarray.tolist, count_tree.CountTree(points, excess, 60).pairs())))
+    sizes = counts.sum(axis=1)
+    assert found == {p for p, may in zip(zip(i.tolist(), j.tolist()), count_tree.may_link(bound, sizes[i], sizes[j], 60)) if may}
+
+
 def test_frequent_keys_are_totalled_before_the_shuffle(spark, tmp_path, monkeypatch):
-    plans, totals = [], near_copies._with_totals
+    plans, totals = [], near_copies._totals
 
     def record(*args):
         plans.append(totals(*args))
         return plans[-1]
 
-    monkeypatch.setattr(near_copies, "_with_totals", record)
+    monkeypatch.setattr(near_copies, "_totals", record)
     docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(60)) + f" end{i}") for i in range(9)],
                                  "doc_id long, text string")
     assert {r.component_id for r in near_copies.near_copies(docs, str(tmp_path / "near")).collect()} == {0}
