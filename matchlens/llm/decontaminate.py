@@ -73,7 +73,10 @@ def find_leaks(docs: DataFrame, tests: DataFrame, window: int = 13, share: float
     hits = (_seeded(docs, "doc_id").join(seeds, "seed")
             .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("at_word")).distinct().checkpoint())
     item_words = tests.select("item_id", lower_words(F.col("text")).alias("item_words"))
-    doc_words = (docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Few documents have hits: where their ids fit everywhere, no text is shuffled to find them.
+    ids = hits.select("doc_id").distinct()
+    ids = F.broadcast(ids) if hits.count() <= BROADCAST_WINDOWS else ids
+    doc_words = (docs.join(ids, "doc_id", "left_semi")
                  .select("doc_id", lower_words(F.col("text")).alias("doc_words")))
     return (hits.join(doc_words, "doc_id").join(item_words, "item_id")
             .select("doc_id", "item_id", "at_word", F.size("item_words").alias("item_words"),

@@ -43,15 +43,24 @@ OUTSIDE_WORDS = frozenset("""ad ads adsense advert adverts advertisement adverti
     comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices
     notification pagination popup promo promotion related replies reply respond search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say where or how such a part stands, and nothing about what it is.
+PLACE_WORDS = frozenset("""area bar block bottom box button buttons center column container content global group header inner
+    item items left link links list main middle outer page panel posts right row section site slot top unit wrap wrapper""".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+#: Elements whose text belongs to an article even if all of it is a link.
+PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+
 SHORT, MANY_STOP_WORDS, MANY_LINKS = 60, 0.15, 0.5
+#: A block of this length is text in a page whose language has no known stop words.
+LONG = 200
 
 
 @dataclass
 class Block:
     outside: bool
     article: int
+    element: str = ""
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -71,8 +80,9 @@ def _is_outside(name: str, attributes: dict[str, str], in_article: bool) -> bool
     if name in ("body", "main"):
         return False
     for label in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
-        words = re.split(r"[-_]+", label)
-        if not {"with", "has", "no"} & set(words) and {words[0], words[-1]} & OUTSIDE_WORDS:
+        # The whole label has to say so: "comment-list" does, "comment-on-law" doesn't.
+        words = {w for w in re.split(r"[-_0-9]+", label) if w}
+        if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | PLACE_WORDS:
             return True
     return False
 
@@ -129,7 +139,7 @@ def blocks_of(page: str) -> list[Block]:
                 open_parts.append((name, outside, article))
             blocks.append(current)
             _, outside, article = open_parts[-1] if open_parts else ("", False, 0)
-            current, links = Block(outside, article), 0
+            current, links = Block(outside, article, "" if closing else name), 0
     add(page[at:])
     blocks.append(current)
     for block in blocks:
@@ -137,14 +147,21 @@ def blocks_of(page: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
-def decide(block: Block, has_article: bool) -> bool | None:
+def _is_sentence(text: str) -> bool:
+    """Whether a text is long enough and has as many stop words as running text."""
+    words = text.split()
+    return len(text) >= SHORT and (sum(w.lower().strip(".,;:!?\"'()") in STOP_WORDS for w in words)
+                                   >= MANY_STOP_WORDS * len(words))
+
+
+def decide(block: Block, has_article: bool, known_language: bool = True) -> bool | None:
     """The first pass: good, bad, or open."""
-    words = block.text.split()
-    if block.outside or (has_article and not block.article) or block.linked > MANY_LINKS * len(block.text):
+    linked = block.linked > MANY_LINKS * len(block.text) and not (block.article and block.element in PROSE)
+    if block.outside or (has_article and not block.article) or linked:
         return False
     if len(block.text) < SHORT:
         return None
-    if sum(w.lower().strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MANY_STOP_WORDS * len(words):
+    if _is_sentence(block.text) or (not known_language and len(block.text) >= LONG):
         return True
     return None if block.article else False
 
@@ -153,8 +170,9 @@ def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none."""
     blocks = blocks_of(page or "")
     has_article = any(b.article and not b.outside for b in blocks)
+    known_language = any(_is_sentence(b.text) for b in blocks)
     for b in blocks:
-        b.good = decide(b, has_article)
+        b.good = decide(b, has_article, known_language)
 
     def nearest(order: Iterator[int]) -> dict[int, tuple[int, bool]]:
         """For every open block, how far the last decided one lies, and its label.

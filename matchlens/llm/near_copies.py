@@ -26,6 +26,8 @@ from matchlens.llm.shingles import mix, shingle_sets
 POINT_GROUPS = 256
 #: Documents of one meeting that are compared in one piece of work.
 MEETING_BLOCK = 2048
+#: Tasks that share the meetings of one large family of near copies.
+FAMILY_SHARES = 16
 #: Up to this number (16 bytes each) document ids are sent to every executor.
 BROADCAST_IDS = 2_000_000
 
@@ -154,13 +156,14 @@ def _across(meetings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 
     ``meetings`` has ``key``, ``doc_id``, ``component``, ``members`` and ``first``, the smallest member.  Large
     meetings are split into blocks, and every two blocks of a meeting are a piece of work of their own.
-    Pieces with the same smallest member mostly hold the same pairs, so they follow each other in one task.
+    Pieces with the same smallest member mostly hold the same pairs, so they follow each other in a few tasks.
     """
     blocks = F.ceil(F.col("members") / MEETING_BLOCK)
     block = F.pmod(F.xxhash64("doc_id"), blocks)
     pieces = (meetings.withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-              .withColumn("near", F.xxhash64("first", F.least("block", "other"), F.greatest("block", "other")))
+              .withColumn("near", F.xxhash64("first", F.pmod(F.xxhash64("key"), F.lit(FAMILY_SHARES)),
+                                             F.least("block", "other"), F.greatest("block", "other")))
               .withColumn("piece", F.xxhash64("key", "near"))
               .join(known.select("doc_id", "point"), "doc_id")
               .select("near", "piece", "doc_id", "component", "block", (F.col("block") == F.col("other")).alias("alone"),

@@ -77,5 +77,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
             .agg(F.max(F.struct(F.length("rule").alias("long"), F.length("rule_host").alias("host_long"), "action",
                                 "rule")).alias("best")))
     return (parsed.join(fits, ["host", "path"], "left")
-            .select(*[parsed[c] for c in parsed.columns], F.col("best.rule").alias("rule"),
-                    F.coalesce("best.action", F.lit(default)).alias("verdict")))
+            .select(*[parsed[c] for c in parsed.columns], fits["best"]["rule"].alias("rule"),
+                    F.coalesce(fits["best"]["action"], F.lit(default)).alias("verdict")))

@@ -71,3 +71,23 @@ def test_control_strings_in_texts_come_back(spark):
     assert row.loss_texts == given[1::2]
     assert row.formatted.count("<|turn|>") == len(given) and "[INST]" not in row.formatted
     assert chat_log.conversation_digests(messages.withColumn("turn", F.col("position")).limit(0)).count() == 0
+
+
+def test_linked_and_oddly_named_parts_of_an_article_stay():
+    # Made-up pages.
+    body = "This is a paragraph of the article, and it is long enough to be read as running text of the page."
+    page = f"""<nav><a href=x>Home</a></nav><article><h1><a href=x>A linked title</a></h1><p><a href=y>{body}</a></p>
+      <div class="social-history"><p>{body} One.</p></div><section id="comment-on-law"><p>{body} Two.</p></section>
+      <div class="share-buttons"><p>{body} Three.</p></div><ul class="comment-list"><li>{body} Four.</li></ul></article>"""
+    assert main_text.main_text(page).split("\n") == ["A linked title", body, f"{body} One.", f"{body} Two."]
+
+
+def test_a_page_without_known_stop_words_keeps_its_long_blocks():
+    text = "Hosszú bekezdés egy ötödik nyelven, amelynek szavait senki sem sorolta fel. " * 4
+    assert main_text.main_text(f"<body><div><a href=x>Kezdőlap</a></div><p>{text}</p></body>") == text.strip()
+
+
+def test_url_rules_take_any_column_name(spark):
+    pages = spark.createDataFrame([("https://a.com/x", 5)], "url string, best int")
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, action string")
+    assert [tuple(r) for r in url_filter.judge_urls(pages, rules).collect()] == [("https://a.com/x", 5, "a.com", "/x", "com/", "block")]
