@@ -166,7 +166,24 @@ def test_leaks_are_found_at_every_place(spark):
     # A whole document of eight of an item's ten words.
     expected[len(docs), 10] = -2, 8
     docs.append((len(docs), " ".join(f"i10x{k}" for k in range(2, 10))))
+    # The item of eight words counts only whole and unchanged.
+    expected[len(docs), 8] = 0, 8
     docs.append((len(docs), tests[0][1]))
+    docs.append((len(docs), tests[0][1].replace("i8x3", "other")))
     leaks = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                      spark.createDataFrame(tests, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): (r.at_word, r.matched_words) for r in leaks} == expected
+
+
+def test_short_items_count_only_whole(spark):
+    docs = spark.createDataFrame([(1, "so a b c D\ne it is"), (2, "a b c d x e"), (3, "b c d e"), (4, "a b"), (5, None)],
+                                 "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "a b c d e"), (2, "c d e it is"), (3, "a b"), (4, "a b c d e f")],
+                                  "item_id long, text string")
+
+    def found(**limits):
+        return {(r.doc_id, r.item_id, r.at_word) for r in decontaminate.find_leaks(docs, tests, **limits).collect()}
+
+    assert found() == {(1, 1, 1), (1, 2, 3)}
+    assert found(least_words=2) == {(1, 1, 1), (1, 2, 3), (1, 3, 1), (2, 3, 0), (4, 3, 0)}
+    assert found(least_words=9) == set()
