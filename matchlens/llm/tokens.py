@@ -18,8 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 PIECE = re.compile(r"\s*\S+|\s+")
+WORD = re.compile(r"\S+")
 #: White space for Python's patterns, visible characters for the tokenizers.
 UNCLEAR = re.compile("[\x1c-\x1f]")
+#: Where upper and lower case can differ: marks join some small letters only, and control strings match as written.
+CASE_COUNTS = re.compile("[\u0300-\u036f]|<\\|")
+#: Characters that no token joins to a letter or digit before them.
+STOPS = ".,;:!?#*$%&"
+#: Byte-level vocabularies write bytes that are no printable Latin-1 characters as U+0100 and on, in their order.
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: Longer pieces are rare and not remembered.
 LONGEST_KEPT = 48
 
@@ -27,7 +34,7 @@ LONGEST_KEPT = 48
 class Remembered(dict):
     """A dictionary that computes missing values and forgets the older half when it is full."""
 
-    def __init__(self, compute: Callable, size: int = 600_000):
+    def __init__(self, compute: Callable, size: int = 1_200_000):
         super().__init__()
         self.compute, self.half, self.older = compute, size // 2, {}
 
@@ -44,7 +51,7 @@ class Remembered(dict):
 
 
 class Encoder:
-    """Ids of a ``tokenizers`` vocabulary, without added special tokens, as unsigned 32-bit integers."""
+    """Ids of a byte-level ``tokenizers`` vocabulary, without added special tokens, as unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -53,16 +60,29 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.pieces = Remembered(self._piece)
+        self.ignores_case = self._encode("A") == self._encode("a")
+        self.split = PIECE.findall if self._encode(" ") else WORD.findall
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """The ids of letters below U+0130 with at most one space before them, which no rule splits or composes."""
+        known = (word.lower() if self.ignores_case else word).encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [token.id for token in self.model.tokenize(known)]).tobytes()
+
     def _piece(self, piece: str) -> bytes:
-        # No token joins a letter or digit and the stop after it, so the word answers for both.  From U+0130 on,
-        # lower-casing or composing may turn a letter into one with a mark, which a token can join to the stop.
-        if len(piece) > 2 and piece[-1] in ".," and piece[-2] < "\u0130" and piece[-2].isalnum():
-            return self.pieces[piece[:-1]] + self.pieces[piece[-1]]
+        if piece[piece[0] == " ":].isalpha() and max(piece) < "\u0130":
+            return self._word(piece)
+        if piece[0] == "\n" and piece[1:].isalpha():
+            return self.pieces["\n"] + self.pieces[piece[1:]]
+        # The word answers for both.  From U+0130 on, lower-casing or composing may turn a letter into one with a mark,
+        # which a token can join to the stop.
+        word = piece.rstrip(STOPS)
+        if 0 < len(word) < len(piece) and word[-1] < "\u0130" and word[-1].isalnum():
+            return self.pieces[word] + self.pieces[piece[len(word):]]
         return self._encode(piece)
 
     def ids(self, text: str | None) -> bytes:
@@ -71,7 +91,9 @@ class Encoder:
             return b""
         if UNCLEAR.search(text):
             return self._encode(text)
-        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+        if self.ignores_case and not CASE_COUNTS.search(text):
+            text = text.encode().lower().decode()  # A to Z only
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
 
 _made: dict = {}
