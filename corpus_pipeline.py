@@ -41,8 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = near_copies.near_copies(rows, job_folder(spark, "near-copies"))
     several = (groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
                .where("first != doc_id or n > 1").checkpoint())
-    single = rows.join(several, "doc_id", "left_anti").select("row.*")
-    repeated = (rows.join(several.where("first = doc_id").select("doc_id"), "doc_id")
+    # Few ids are sent to the texts, which then stay in place.
+    single = rows.join(near_copies.sized(several.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    repeated = (rows.join(near_copies.sized(several.where("first = doc_id").select("doc_id")), "doc_id")
                 .groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*"))
     return single.unionByName(repeated)
 

@@ -10,10 +10,12 @@ the smaller excess on top of the sum.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-#: Children of a node, and pairs tested at once.
-FANOUT, AT_ONCE = 16, 1 << 14
+#: Children of a node, pairs tested at once, and the most pairs found at once.
+FANOUT, AT_ONCE, MOST_FOUND = 16, 1 << 14, 1 << 19
 
 
 def _ordered(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -40,11 +42,19 @@ class CountTree:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of rows (the first smaller) that the bound lets through."""
-        top, n = len(self.levels) - 1, len(self.points)
-        found, width = [], len(self.levels[top][2])
-        step = max(1, AT_ONCE // width)
-        for first in range(0, n, step):
-            rows = np.arange(first, min(n, first + step))
+        found = [(row[row < other], other[row < other]) for row, other in self.near(np.arange(len(self.points)))]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def near(self, searched: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The searched rows with every row that the bound lets through, themselves included.
+
+        They come in parts of bounded size, since among near copies every row is close to every other.
+        """
+        top = len(self.levels) - 1
+        width = len(self.levels[top][2])
+        step = max(1, min(AT_ONCE // width, MOST_FOUND // len(self.points)))
+        for first in range(0, len(searched), step):
+            rows = searched[first:first + step]
             row, node = np.repeat(rows, width), np.tile(np.arange(width), len(rows))
             for level in range(top, -1, -1):
                 row, node = self._close(level, row, node)
@@ -53,9 +63,7 @@ class CountTree:
                     node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                     there = node < len(self.levels[level - 1][2])
                     row, node = row[there], node[there]
-            other = self.order[node]
-            found.append((row[row < other], other[row < other]))
-        return tuple(np.concatenate(x) for x in zip(*found))
+            yield row, self.order[node]
 
     def _close(self, level: int, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         corners, most, least = self.levels[level]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from matchlens.llm.components import connected_components
 from matchlens.llm.count_tree import CountTree, may_link, most_shared
 from matchlens.llm.shingles import mix, shingle_sets
+from matchlens.sources.workspace import shuffles_dropped
 
 #: Groups whose counts are a document's point.
 POINT_GROUPS = 256
@@ -30,6 +31,8 @@ MEETING_BLOCK = 2048
 FAMILY_SHARES = 16
 #: Up to this number (16 bytes each) document ids are sent to every executor.
 BROADCAST_IDS = 2_000_000
+#: Documents whose digests a task holds at once.
+SKETCHED_AT_ONCE = 1000
 
 
 class Levels:
@@ -86,7 +89,7 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document the number of its shingles, a digest of the set, its point and the digests of its groups."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, places = Levels(percent), Levels(percent).bounds(POINT_GROUPS)
-        for batch in batches:
+        for batch in (b.slice(i, SKETCHED_AT_ONCE) for b in batches for i in range(0, len(b), SKETCHED_AT_ONCE)):
             n, digest, point, groups = [], [], [], []
             for s in shingle_sets(batch["text"], words):
                 n.append(len(s))
@@ -181,15 +184,18 @@ def _across(meetings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
             stop = len(piece) if batch is None else int(starts[-1])
             rest = table.slice(stop).to_batches()[0] if stop < len(piece) else None
             doc, component, own, alone = (table[c].to_numpy() for c in ("doc_id", "component", "block", "alone"))
-            (points, excess), found = _points(table["point"]), [np.empty((2, 0), np.int64)]
+            points, excess = _points(table["point"])
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(piece)]):
                 if a >= stop or (component[a:b] == component[a]).all():
                     continue
-                i, j = (x + a for x in CountTree(points[a:b], excess[a:b], percent).pairs())
-                keep = (component[i] != component[j]) & (alone[i] | (own[i] != own[j]))
-                found.append(np.stack([np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])])[:, keep])
-            left, right = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["a", "b"])
+                # One of any two documents in different components lies outside the largest one.
+                numbers = np.unique(component[a:b], return_inverse=True)[1]
+                outside = np.flatnonzero(numbers != np.bincount(numbers).argmax())
+                for row, other in CountTree(points[a:b], excess[a:b], percent).near(outside):
+                    i, j = row + a, other + a
+                    keep = (component[i] != component[j]) & (alone[i] | (own[i] != own[j]))
+                    i, j = doc[i[keep]], doc[j[keep]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(i, j)), pa.array(np.maximum(i, j))], ["a", "b"])
 
     return (pieces.repartition("near").sortWithinPartitions("near", "piece").mapInArrow(search, "a long, b long").distinct())
 
@@ -199,7 +205,7 @@ def _totals(rows: DataFrame, condition: str, *totals: Column) -> DataFrame:
     return rows.groupBy("key").agg(*totals).where(condition)
 
 
-def _sized(rows: DataFrame) -> DataFrame:
+def sized(rows: DataFrame) -> DataFrame:
     """Written ``rows``, to be sent to every executor if they are few; then the other side of a join stays in place."""
     rows = rows.checkpoint()
     return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
@@ -210,7 +216,7 @@ def _different_meetings(meetings: DataFrame) -> DataFrame:
     member = F.xxhash64("doc_id")
     met = meetings.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(member).alias("x"),
                                       F.sum(member.cast("decimal(20,0)")).alias("s"))
-    return meetings.join(_sized(met.groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key")), "key", "left_semi")
+    return meetings.join(sized(met.groupBy("n", "x", "s").agg(F.min("key").alias("key")).select("key")), "key", "left_semi")
 
 
 def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:
@@ -224,8 +230,16 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
     whole number) and ``text``; other columns don't matter.  ``folder``, a new one that all
     executors reach, takes intermediate tables; ``spark.checkpoint.dir`` must be set.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with shuffles_dropped(docs.sparkSession):
+        known, groups = _grouped(docs, folder, words, percent)
+    return (known.join(groups, known["doc_id"] == groups["id"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def _grouped(docs: DataFrame, folder: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sketches, and the component of every document that is linked."""
+    spark = docs.sparkSession
     sketches(docs, words, percent).write.parquet(f"{folder}/sketches")
     known = spark.read.parquet(f"{folder}/sketches")
     linkable = known.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -233,10 +247,10 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
     later = (linkable.select("doc_id", "digest").join(copies.drop("n"), "digest")
              .where("doc_id != first").select("doc_id", "first").distinct().checkpoint())
 
-    keys = (linkable.select("doc_id", "groups").join(_sized(later.select("doc_id")), "doc_id", "left_anti")
+    keys = (linkable.select("doc_id", "groups").join(sized(later.select("doc_id")), "doc_id", "left_anti")
             .select("doc_id", F.explode("groups").alias("key")))
     shared = _totals(keys, "members > 1", F.count("*").alias("members"), F.min("doc_id").alias("first"))
-    keys.join(_sized(shared), "key").write.parquet(f"{folder}/all-meetings")
+    keys.join(sized(shared), "key").write.parquet(f"{folder}/all-meetings")
     _different_meetings(spark.read.parquet(f"{folder}/all-meetings")).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
@@ -249,6 +263,4 @@ def near_copies(docs: DataFrame, folder: str, words: int = 5, percent: int = 80)
               .withColumn("component", F.coalesce("component", "doc_id")))
     several = _totals(placed, "least != most", F.min("component").alias("least"), F.max("component").alias("most"))
     more = _linked(_across(placed.join(several, "key"), known, percent), docs, words, percent)
-    groups = connected_components(links.unionByName(more)) if more.count() else groups
-    return (known.join(groups, known["doc_id"] == groups["id"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    return known, connected_components(links.unionByName(more)) if more.count() else groups

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; a longer text is worked on alone.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -117,6 +118,30 @@ def test_the_bound_never_hides_shared_elements_of_large_groups():
     assert found == {p for p, may in zip(zip(i.tolist(), j.tolist()), count_tree.may_link(bound, sizes[i], sizes[j], 60)) if may}
 
 
+def test_near_copies_are_searched_in_parts_of_bounded_memory():
+    points, excess = np.full((3000, 256), 2, "u1"), np.zeros(3000, np.int64)
+    tree = count_tree.CountTree(points, excess, 80)
+    tracemalloc.start()
+    try:
+        assert sum(len(row) for row, _ in tree.near(np.arange(3000))) == 3000 ** 2
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_shuffle_files_go_with_their_query(spark, tmp_path):
+    def shuffles():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+", disk.getAllFiles().mkString(" ")))
+
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(60)) + f" end{i}") for i in range(9)],
+                                 "doc_id long, text string")
+    before = shuffles()
+    groups = near_copies.near_copies(docs, str(tmp_path / "near"))
+    assert not shuffles() - before
+    assert groups.count() == 9
+
+
 def test_frequent_keys_are_totalled_before_the_shuffle(spark, tmp_path, monkeypatch):
     plans, totals = [], near_copies._totals
 
