@@ -20,6 +20,8 @@ from matchlens.llm.tokens import Remembered, Vocabulary
 #: Spaces and the word after them; the library writes a space as U+2581.
 PIECE = re.compile(" *[^ ]+| +")
 SPACE_MARK = "▁"
+#: Different words that a task counts before it passes their numbers on.
+COUNTED_AT_ONCE = 300_000
 
 
 def pieces_of(text: str) -> list[str]:
@@ -45,41 +47,40 @@ class PieceCounter:
         return sum(map(self.counts.__getitem__, pieces_of(text))) if text else 0
 
 
-def frequent_lengths(docs: DataFrame, model: Vocabulary, words: int, sample_rows: int) -> dict[str, int]:
-    """Token numbers of up to ``words`` frequent words, seen in about ``sample_rows`` documents."""
-    tasks = 8
-
-    def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+def frequent_lengths(docs: DataFrame, model: Vocabulary, words: int) -> dict[str, int]:
+    """Token numbers of the ``words`` most frequent words of all documents."""
+    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update(pieces_of(text))
-        found = [(p, n) for p, n in seen.most_common(words) if n > 1]
+                counts.update(pieces_of(text))
+                if len(counts) >= COUNTED_AT_ONCE:
+                    yield pd.DataFrame(counts.items(), columns=["piece", "seen"])
+                    counts.clear()
+        yield pd.DataFrame(counts.items(), columns=["piece", "seen"])
+
+    def lengths(pieces: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count = model.get()._count
-        yield pd.DataFrame([(p, n, count(p)) for p, n in found], columns=["piece", "seen", "tokens"])
+        for batch in pieces:
+            yield batch.map(count).astype("int64")
 
-    fraction = min(1.0, sample_rows / max(1, docs.count()))
-    rows = (docs.where(F.col("text").isNotNull()).select("text").sample(fraction, seed=0).coalesce(tasks)
-            .mapInPandas(top, "piece string, seen long, tokens long").collect())
-    total: Counter = Counter()
-    for row in rows:
-        total[row.piece] += row.seen
-    tokens = {row.piece: row.tokens for row in rows}
-    return {piece: tokens[piece] for piece, _ in total.most_common(words)}
+    top = (docs.where(F.col("text").isNotNull()).select("text").mapInPandas(seen, "piece string, seen long")
+           .groupBy("piece").agg(F.sum("seen").alias("seen")).where("seen > 1")
+           .orderBy(F.desc("seen"), "piece").limit(words))
+    return {r.piece: r.tokens for r in top.select("piece", F.pandas_udf(lengths, "long")("piece").alias("tokens")).collect()}
 
 
-def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, frequent_words: int = 20_000,
-                 sample_rows: int = 2_000) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, frequent_words: int = 20_000) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every document.
 
     ``model_path`` names a ``sentencepiece`` model that does not normalise texts.  Special strings
     inside texts count as the library counts them by default, as ordinary text.  A null text is
     empty and has no tokens.  Repeated rows stay; input columns named like a result column are
-    replaced.  ``frequent_words`` and ``sample_rows`` bound the table of frequent words.
+    replaced.  ``frequent_words`` is the size of the table of frequent words, which are counted over all documents.
     """
     spark = docs.sparkSession
     model = Vocabulary(spark, model_path, PieceCounter)
-    frequent = spark.sparkContext.broadcast(frequent_lengths(docs, model, frequent_words, sample_rows))
+    frequent = spark.sparkContext.broadcast(frequent_lengths(docs, model, frequent_words))
 
     def counts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = model.get()

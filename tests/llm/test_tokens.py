@@ -44,6 +44,17 @@ def test_counts_equal_the_library(spark, texts, vocabularies):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(given[r.doc_id].encode()), n, n > 100)
 
 
+def test_frequent_words_are_counted_over_all_documents(spark, vocabularies, monkeypatch):
+    monkeypatch.setattr(token_counts, "COUNTED_AT_ONCE", 50)
+    met = []
+    monkeypatch.setattr(token_counts, "frequent_lengths", lambda *args, f=token_counts.frequent_lengths: met.append(f(*args)) or met[-1])
+    # Made-up texts: 6,000 words that stand once each, and three that stand twice, far apart.
+    rows = [(i, f"once{i}" + (f" twice{i % 2500}" if i % 2500 < 3 and i < 5000 else "")) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_counts.count_tokens(docs, os.path.join(vocabularies, "piece_bpe_32k.model"))
+    assert set(met[0]) == {" twice0", " twice1", " twice2"}
+
+
 def test_token_files_read_back_in_order(spark, texts, vocabularies, tmp_path):
     path, folder = os.path.join(vocabularies, "word_bpe_49k.json"), str(tmp_path / "files")
     token_files.write_token_files(texts, path, 2, folder)
