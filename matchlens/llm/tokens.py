@@ -18,15 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 PIECE = re.compile(r"\s*\S+|\s+")
-WORD = re.compile(r"\S+")
-#: White space for Python's patterns, visible characters for the tokenizers.
-UNCLEAR = re.compile("[\x1c-\x1f]")
-#: Where upper and lower case can differ: marks join some small letters only, and control strings match as written.
-CASE_COUNTS = re.compile("[\u0300-\u036f]|<\\|")
+#: White space for Python, visible characters for the tokenizers.
+UNCLEAR = "\x1c\x1d\x1e\x1f"
+#: UTF-8 bytes of texts where upper and lower case can differ: marks (U+0300 to U+036F, which start with one of the first
+#: two) join some small letters only, and control strings match as written.
+CASE_COUNTS = (b"\xcc", b"\xcd", b"<|")
 #: Characters that no token joins to a letter or digit before them.
 STOPS = ".,;:!?#*$%&"
 #: Byte-level vocabularies write bytes that are no printable Latin-1 characters as U+0100 and on, in their order.
 BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE_SIGN = chr(BYTE_SIGNS[32])
 #: Longer pieces are rare and not remembered.
 LONGEST_KEPT = 48
 
@@ -63,18 +64,22 @@ class Encoder:
         self.model = self.tokenizer.model
         self.pieces = Remembered(self._piece)
         self.ignores_case = self._encode("A") == self._encode("a")
-        self.split = PIECE.findall if self._encode(" ") else WORD.findall
+        self.split = PIECE.findall if self._encode(" ") else str.split
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
         """The ids of letters below U+0130 with at most one space before them, which no rule splits or composes."""
-        known = (word.lower() if self.ignores_case else word).encode().decode("latin-1").translate(BYTE_SIGNS)
+        known = word.lower() if self.ignores_case else word
+        if word.isascii():
+            known = known.replace(" ", SPACE_SIGN)
+        else:
+            known = known.encode().decode("latin-1").translate(BYTE_SIGNS)
         return array("I", [token.id for token in self.model.tokenize(known)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if piece[piece[0] == " ":].isalpha() and max(piece) < "\u0130":
+        if piece[piece[0] == " ":].isalpha() and (piece.isascii() or max(piece) < "\u0130"):
             return self._word(piece)
         if piece[0] == "\n" and piece[1:].isalpha():
             return self.pieces["\n"] + self.pieces[piece[1:]]
@@ -89,11 +94,14 @@ class Encoder:
         """The ids as little-endian bytes; none for a null text."""
         if not text:
             return b""
-        if UNCLEAR.search(text):
+        if any(map(text.__contains__, UNCLEAR)):
             return self._encode(text)
-        if self.ignores_case and not CASE_COUNTS.search(text):
-            text = text.encode().lower().decode()  # A to Z only
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        if self.ignores_case:
+            data = text.encode()
+            if not any(map(data.__contains__, CASE_COUNTS)):
+                text = data.lower().decode()  # A to Z only
+        pieces = self.pieces
+        return b"".join([pieces[piece] for piece in self.split(text)])
 
 
 _made: dict = {}

@@ -2,6 +2,9 @@
 
 import os
 import random
+import re
+import time
+import timeit
 import zlib
 
 import numpy as np
@@ -31,6 +34,18 @@ def test_pieces_encode_as_the_whole_text(vocabularies, name):
         assert encoder.ids(text) == encoder._encode(text), repr(text)
 
 
+def test_known_words_cost_less_than_a_pattern_search(vocabularies):
+    with open(os.path.join(vocabularies, "word_bpe_49k.json"), "rb") as f:
+        encoder = tokens.Encoder(f.read())
+    text = "The words of this text, known by now, are only looked up. " * 1000
+    encoder.ids(text)
+    search, encode = [], []
+    for _ in range(50):  # in turns, so that a slow moment meets both
+        search.append(timeit.timeit(lambda: re.findall(r"\S+", text), time.process_time, number=1))
+        encode.append(timeit.timeit(lambda: encoder.ids(text), time.process_time, number=1))
+    assert min(encode) < 1.4 * min(search)
+
+
 def test_counts_equal_the_library(spark, texts, vocabularies):
     from sentencepiece import SentencePieceProcessor
 
